@@ -64,83 +64,72 @@ def parse_payload(payload: Column, fields: list[tuple[str, object]]) -> Column:
     return parsed
 
 
-def _is_integer_text(s: Column) -> Column:
-    return ~(s.contains(".") | s.contains("e") | s.contains("E"))
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _truncated_decimal(s: Column) -> Column:
-    """A numeric text with a fraction or exponent, truncated toward zero to DECIMAL(38,0)."""
-    x = s.try_cast(T.DecimalType(38, 18))
-    whole = (x - x % F.lit(1)).try_cast(S.AMOUNT)
-    # Too large for 18 fractional digits: any fraction is below the number's precision.
-    return F.when(x.isNotNull(), whole).otherwise(s.try_cast(S.AMOUNT))
+def _integer_text(s: str) -> str:
+    return f"(instr({s}, '.') = 0 AND instr(lower({s}), 'e') = 0)"
 
 
-def read_long(s: Column) -> Column:
-    """Text to BIGINT: integers, quoted or not; fractions truncated; else null."""
-    return F.coalesce(
-        s.try_cast(T.LongType()),
-        F.when(~_is_integer_text(s), _truncated_decimal(s).try_cast(T.LongType())),
-    )
+def _truncated(s: str) -> str:
+    """SQL: numeric text with a fraction or exponent, truncated toward zero to DECIMAL(38,0)."""
+    x = f"try_cast({s} AS DECIMAL(38,18))"
+    # Too large for 18 fractional digits: any fraction is below the number's precision.
+    return f"CASE WHEN {x} IS NOT NULL THEN try_cast({x} - {x} % 1 AS DECIMAL(38,0)) ELSE try_cast({s} AS DECIMAL(38,0)) END"
 
 
-def read_amount(s: Column) -> Column:
-    """Text to DECIMAL(38,0): integers up to 38 digits; fractions truncated; else null."""
-    return F.when(_is_integer_text(s), s.try_cast(S.AMOUNT)).otherwise(_truncated_decimal(s))
+def read_long_sql(s: str) -> str:
+    """SQL: text to BIGINT -- integers, quoted or not; fractions truncated; else null."""
+    return f"coalesce(try_cast({s} AS BIGINT), CASE WHEN NOT {_integer_text(s)} THEN try_cast({_truncated(s)} AS BIGINT) END)"
 
 
-def read_bool(s: Column) -> Column:
-    return s.try_cast(T.BooleanType())
+def read_amount_sql(s: str) -> str:
+    """SQL: text to DECIMAL(38,0) -- integers up to 38 digits; fractions truncated; else null."""
+    return f"CASE WHEN {_integer_text(s)} THEN try_cast({s} AS DECIMAL(38,0)) ELSE {_truncated(s)} END"
 
 
-def _typed(raw: Column, kind: object) -> tuple[Column, Column]:
-    """(typed value, unreadable flag) of one raw field."""
-    if kind == "text":
-        return raw, F.lit(False)
+def _typed_sql(s: str, kind: object, depth: int = 0) -> tuple[str, str]:
+    """(SQL of the typed value, SQL of the unreadable flag) of one raw field expression."""
+    if kind in ("text", "texts"):
+        return s, "false"
     if kind == "long":
-        v = read_long(raw)
+        v = read_long_sql(s)
     elif kind == "amount":
-        v = read_amount(raw)
+        v = read_amount_sql(s)
     elif kind == "bool":
-        v = read_bool(raw)
-    elif kind == "texts":
-        return raw, F.lit(False)
+        v = f"try_cast({s} AS BOOLEAN)"
     elif isinstance(kind, tuple) and kind[0] == "records":
-        sub = kind[1]
-        typed = F.transform(
-            raw,
-            lambda e: F.when(e.isNull(), F.lit(None)).otherwise(
-                F.struct(*[_typed(e.getField(n), k)[0].alias(n) for n, k in sub])
-            ),
-        )
-        bad = F.exists(
-            raw, lambda e: e.isNotNull() & _any([_typed(e.getField(n), k)[1] for n, k in sub])
-        )
-        return typed, F.coalesce(bad, F.lit(False))
+        e = f"e{depth}"
+        parts = [(n, _typed_sql(f"{e}.{_q(n)}", k, depth + 1)) for n, k in kind[1]]
+        record = "named_struct(" + ", ".join(f"'{n}', {v}" for n, (v, _) in parts) + ")"
+        value = f"transform({s}, {e} -> CASE WHEN {e} IS NULL THEN NULL ELSE {record} END)"
+        flags = " OR ".join(f"({b})" for _, (_, b) in parts if b != "false") or "false"
+        bad = f"coalesce(exists({s}, {e} -> {e} IS NOT NULL AND ({flags})), false)"
+        return value, bad
     else:
         raise ValueError(f"unknown field kind {kind!r}")
-    return v, raw.isNotNull() & v.isNull()
-
+    return v, f"({s} IS NOT NULL AND ({v}) IS NULL)"
 
-def _any(flags: list[Column]) -> Column:
-    out = F.lit(False)
-    for f in flags:
-        out = out | f
-    return out
 
+def typed_fields(parsed: str, fields: list[tuple[str, object]]) -> tuple[dict[str, Column], Column]:
+    """Typed field columns by name, and one flag: some present field is unreadable.
 
-def typed_fields(parsed: Column, fields: list[tuple[str, object]]) -> tuple[dict[str, Column], Column]:
-    """Typed field columns by name, and one flag: some present field is unreadable."""
+    ``parsed`` names the struct column produced by ``parse_payload``. Each field is
+    one SQL expression, so building the plan costs a handful of calls however
+    many fields a record has.
+    """
     cols, flags = {}, []
     for name, kind in fields:
-        raw = parsed.getField(name)
+        raw = f"{_q(parsed)}.{_q(name)}"
         if name in VARIANT_KEYS:
             # A JSON null becomes SQL null here; numbers and text become their text.
-            raw = F.try_variant_get(raw, "$", "string")
-        value, bad = _typed(raw, kind)
-        cols[name] = value
-        flags.append(bad)
-    return cols, _any(flags)
+            raw = f"try_variant_get({raw}, '$', 'string')"
+        value, bad = _typed_sql(raw, kind)
+        cols[name] = F.expr(value)
+        if bad != "false":
+            flags.append(f"({bad})")
+    return cols, F.expr(" OR ".join(flags) if flags else "false")
 
 
 def structurally_bad(parsed: Column, payload: Column) -> Column:

@@ -42,7 +42,7 @@ def decode(messages: DataFrame, chain: str) -> DataFrame:
     """
     fields = S.CHAIN_FIELDS[chain]
     p = _parsed(messages, chain)
-    typed, bad_field = J.typed_fields(F.col("_p"), fields)
+    typed, bad_field = J.typed_fields("_p", fields)
     malformed = J.structurally_bad(F.col("_p"), F.col("payload")) | bad_field
     order = S.CHAIN_TABLE_ORDER[chain]
     keep = [c for c in messages.columns if c != "payload"]
@@ -55,7 +55,7 @@ def classify(messages: DataFrame, chain: str, skew: str = DEFAULT_SKEW) -> DataF
     """Every message with ``event_time``, ``status`` and ``tx`` (typed struct, null unless readable)."""
     fields = S.CHAIN_FIELDS[chain]
     p = _parsed(messages, chain)
-    typed, bad_field = J.typed_fields(F.col("_p"), fields)
+    typed, bad_field = J.typed_fields("_p", fields)
     structural = J.structurally_bad(F.col("_p"), F.col("payload"))
     secs = ET.raw_seconds(F.col("_p"))
     has_time = ~structural & secs.isNotNull()

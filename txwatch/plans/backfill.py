@@ -3,8 +3,8 @@
 ``replay_daily_alerts`` judges every history row against the threshold that a
 refresh at the midnight starting its own UTC day would have set. The per-day
 thresholds are a small table (one row per rule and day); it is folded to one
-row per day and joined on the day, which adaptive execution turns into a
-broadcast join, so history rows are never shuffled for it. Each history row is
+row per day, materialized, and broadcast behind a row-count check
+(``joins.join_small``), so history rows are never shuffled by day. Each history row is
 then exploded only into the rules it trips.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from txwatch import schemas as S
 from txwatch.operators import rules as R
 from txwatch.operators import thresholds as TH
+from txwatch.operators.joins import join_small
 
 
 def _fold_days(daily: DataFrame, rules: Sequence[R.Rule]) -> DataFrame:
@@ -30,7 +31,7 @@ def replay_alerts(history: DataFrame, daily: DataFrame, rules: Sequence[R.Rule])
     """History rows whose metric reaches their day's threshold: ``type, day, hash, metric, threshold``."""
     rules = list(rules)
     h = history.withColumn("day", TH.utc_day(F.col("block_timestamp")))
-    joined = h.join(_fold_days(daily, rules), "day")
+    joined = join_small(h, _fold_days(daily, rules), "day")
     hits = [
         F.when(
             R.at_or_above(r, F.col(f"t{i}")),

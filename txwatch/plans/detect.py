@@ -24,6 +24,7 @@ from txwatch import schemas as S
 from txwatch.functions.encode import alert_message
 from txwatch.operators import rules as R
 from txwatch.operators import thresholds as TH
+from txwatch.operators.joins import join_small
 from txwatch.operators.validate import Dispositions
 from txwatch.plans.ingest import ingest
 
@@ -167,8 +168,9 @@ def detect_by_event_day(
 
     Thresholds come from the daily replay over the history days plus the event
     days of the messages, so the result does not depend on when the job runs.
-    The (rule, day) threshold table has one row per rule and distinct day; it is
-    joined on the day, and adaptive execution broadcasts it when it is small.
+    The per-day threshold table has one row per day of the history span; it is
+    materialized and broadcast behind a row-count check (``joins.join_small``),
+    so messages are not shuffled by day.
     """
     alert_parts, reject_parts, threshold_parts = [], [], []
     for chain, m in messages.items():
@@ -181,7 +183,7 @@ def detect_by_event_day(
         folded = daily.groupBy("day").agg(
             *[F.max(F.when(F.col("type") == r.type, F.col("threshold"))).alias(f"t{i}") for i, r in enumerate(chain_rules)]
         )
-        joined = accepted.join(folded, "day", "left")
+        joined = join_small(accepted, folded, "day", "left")
         cols = [
             (F.coalesce(F.col(f"t{i}"), F.lit(r.default).cast(S.AMOUNT)), F.lit(period_in_days), F.lit(k))
             for i, r in enumerate(chain_rules)

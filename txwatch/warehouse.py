@@ -187,17 +187,23 @@ def decode_bitcoin(spark: SparkSession, warehouse: str) -> DataFrame:
     return decode(_messages(spark, warehouse)[S.BITCOIN], S.BITCOIN).drop("chain")
 
 
-def _ingest_run(spark, warehouse) -> dict[str, DataFrame]:
-    return J.run_ingest(spark, _messages(spark, warehouse), sinks.run_dir(spark, "ingest"))
+def _ingest_run(spark, warehouse, chains=(S.ETHEREUM, S.BITCOIN)) -> dict[str, DataFrame]:
+    m = _messages(spark, warehouse)
+    return J.run_ingest(spark, {c: m[c] for c in chains}, sinks.run_dir(spark, "ingest"))
 
 
 def ingest_ethereum(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Writes the typed tables and the rejects table; returns the typed Ethereum table."""
-    return _ingest_run(spark, warehouse)[S.ETHEREUM].select("item_id", "publish_time", "event_time", *S.ETHEREUM_TABLE_ORDER)
+    """Writes the typed Ethereum table and its rejects; returns the typed table."""
+    return _ingest_run(spark, warehouse, (S.ETHEREUM,))[S.ETHEREUM].select(
+        "item_id", "publish_time", "event_time", *S.ETHEREUM_TABLE_ORDER
+    )
 
 
 def ingest_bitcoin(spark: SparkSession, warehouse: str) -> DataFrame:
-    return _ingest_run(spark, warehouse)[S.BITCOIN].select("item_id", "publish_time", "event_time", *S.BITCOIN_TABLE_ORDER)
+    """Writes the typed Bitcoin table and its rejects; returns the typed table."""
+    return _ingest_run(spark, warehouse, (S.BITCOIN,))[S.BITCOIN].select(
+        "item_id", "publish_time", "event_time", *S.BITCOIN_TABLE_ORDER
+    )
 
 
 def quarantine_bad_records(spark: SparkSession, warehouse: str) -> DataFrame:
