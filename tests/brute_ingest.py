@@ -6,7 +6,6 @@ exactly as the library documents, one message at a time.
 
 import datetime as dt
 import json
-import math
 import re
 from decimal import Decimal, InvalidOperation
 
@@ -34,10 +33,10 @@ def _integral(v, lo, hi):
         return BAD
     if isinstance(v, int):
         out = v
-    elif isinstance(v, float):
-        if not math.isfinite(v):
+    elif isinstance(v, Decimal):
+        if not v.is_finite():
             return BAD
-        out = int(Decimal(repr(v)))
+        out = int(v)  # toward zero
     elif isinstance(v, str):
         out = int(v) if INT_TEXT.match(v) else _trunc_text(v)
         if out is BAD:
@@ -54,8 +53,10 @@ def read(kind, v):
             return v
         if isinstance(v, bool):
             return "true" if v else "false"
-        if isinstance(v, (int, float)):
-            return str(v) if isinstance(v, int) else repr(v)
+        if isinstance(v, int):
+            return str(v)
+        if isinstance(v, Decimal):
+            return repr(float(v))
         return json.dumps(v, separators=(",", ":"))
     if kind == "long":
         return _integral(v, -(2**63), 2**63 - 1)
@@ -105,7 +106,7 @@ def seconds(v):
         x = 0.0
     elif isinstance(v, bool):
         x = 1.0 if v else 0.0
-    elif isinstance(v, (int, float)):
+    elif isinstance(v, (int, Decimal)):
         x = float(v)
     else:
         try:
@@ -120,7 +121,7 @@ def seconds(v):
 def classify(chain, payload, publish_time, skew=dt.timedelta(hours=12)):
     """(status, event_time, typed record or None)."""
     try:
-        obj = json.loads(payload)
+        obj = json.loads(payload, parse_float=Decimal)
     except (ValueError, TypeError):
         return S.MALFORMED, None, None
     if not isinstance(obj, dict):

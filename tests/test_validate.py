@@ -101,3 +101,14 @@ def test_assign_event_time_keeps_every_row(spark):
     rows = [("bitcoin", None, None, ""), ("bitcoin", "z", T0, '{"timestamp": 1.5}')]
     got = sorted((r.item_id or "", r.event_time) for r in I.assign_event_time(msgs(spark, rows)).collect())
     assert got == [("", None), ("z", EPOCH + dt.timedelta(seconds=1))]
+
+
+def test_fractions_and_exponents_are_truncated(spark):
+    payload = (
+        '{"block_timestamp": %d, "value": 12345678901234567890123.9, "gas_price": 1.5e20, '
+        '"gas": 1e3, "receipt_gas_used": -1.5, "transaction_index": "7"}' % SEC
+    )
+    r = I.ingest(msgs(spark, [("ethereum", "x", T0, payload)]), "ethereum").accepted.first()
+    assert (r.value, r.gas_price, r.gas, r.receipt_gas_used, r.transaction_index) == (
+        12345678901234567890123, 150000000000000000000, 1000, -1, 7
+    )

@@ -1,11 +1,11 @@
 """Decode JSON transaction payloads into typed columns, with per-field validity.
 
-Each payload is parsed exactly once, with ``from_json`` and an explicit schema
-whose leaves are all strings. Reading leaves as text keeps every number's digits
-(39-digit amounts included), keeps quoted integers, and lets each typed field
-be checked afterwards with plain column expressions, all inside whole-stage
-codegen. The two time keys are read as VARIANT so that an absent key can be told
-apart from a JSON ``null``.
+Each payload is parsed exactly once, with ``from_json`` and an explicit schema:
+text fields as strings, numeric and boolean fields as VARIANT (exact numerals,
+39-digit ones included, quoted integers kept as text), and the ``timestamp`` key
+as VARIANT so that an absent key can be told apart from a JSON ``null``. Each
+typed field is then read from its text form with one SQL expression, inside
+whole-stage code generation.
 
 Reading rules, per field kind:
 
@@ -29,14 +29,19 @@ from pyspark.sql import types as T
 from txwatch import schemas as S
 
 CORRUPT = "_corrupt_record"
-# Keys read as VARIANT, because the event-time rule depends on whether they are present.
-VARIANT_KEYS = ("timestamp", "block_timestamp")
 
 
 def _raw_type(kind: object) -> T.DataType:
-    """Type a field is read as by ``from_json``: text leaves, arrays kept."""
-    if kind in ("text", "long", "amount", "bool"):
+    """Type a field is read as by ``from_json``.
+
+    Text stays text. Numbers and booleans are read as VARIANT, which keeps a
+    numeral's exact value (a fraction of 23 digits included) and a JSON null
+    apart from an absent key; their text form is then read by the typed rules.
+    """
+    if kind == "text":
         return T.StringType()
+    if kind in ("long", "amount", "bool"):
+        return T.VariantType()
     if kind == "texts":
         return T.ArrayType(T.StringType())
     if isinstance(kind, tuple) and kind[0] == "records":
@@ -46,9 +51,7 @@ def _raw_type(kind: object) -> T.DataType:
 
 def raw_schema(fields: list[tuple[str, object]]) -> T.StructType:
     """``from_json`` schema of a transaction: text leaves, both time keys as VARIANT, corrupt marker."""
-    out = [
-        T.StructField(n, T.VariantType() if n in VARIANT_KEYS else _raw_type(k)) for n, k in fields
-    ]
+    out = [T.StructField(n, _raw_type(k)) for n, k in fields]
     out.append(T.StructField("timestamp", T.VariantType()))
     out.append(T.StructField(CORRUPT, T.StringType()))
     return T.StructType(out)
@@ -68,31 +71,33 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _integer_text(s: str) -> str:
-    return f"(instr({s}, '.') = 0 AND instr(lower({s}), 'e') = 0)"
-
-
-def _truncated(s: str) -> str:
-    """SQL: numeric text with a fraction or exponent, truncated toward zero to DECIMAL(38,0)."""
-    x = f"try_cast({s} AS DECIMAL(38,18))"
-    # Too large for 18 fractional digits: any fraction is below the number's precision.
-    return f"CASE WHEN {x} IS NOT NULL THEN try_cast({x} - {x} % 1 AS DECIMAL(38,0)) ELSE try_cast({s} AS DECIMAL(38,0)) END"
+# Integer part of a plain decimal numeral (sign, digits, optional fraction); '' when it is not one.
+PLAIN_NUMBER = r"'^\\s*([+-]?[0-9]+)(\\.[0-9]*)?\\s*$'"
 
 
 def read_long_sql(s: str) -> str:
-    """SQL: text to BIGINT -- integers, quoted or not; fractions truncated; else null."""
-    return f"coalesce(try_cast({s} AS BIGINT), CASE WHEN NOT {_integer_text(s)} THEN try_cast({_truncated(s)} AS BIGINT) END)"
+    """SQL: text to BIGINT -- integers, quoted or not; fractions and exponents truncated toward zero; else null."""
+    return f"coalesce(try_cast({s} AS BIGINT), try_cast(try_cast({s} AS DOUBLE) AS BIGINT))"
 
 
 def read_amount_sql(s: str) -> str:
-    """SQL: text to DECIMAL(38,0) -- integers up to 38 digits; fractions truncated; else null."""
-    return f"CASE WHEN {_integer_text(s)} THEN try_cast({s} AS DECIMAL(38,0)) ELSE {_truncated(s)} END"
+    """SQL: text to DECIMAL(38,0) -- integers up to 38 digits; fractions truncated toward zero; else null.
+
+    Plain numerals keep every digit; only exponent forms go through DOUBLE.
+    """
+    return (
+        f"coalesce(try_cast(regexp_extract({s}, {PLAIN_NUMBER}, 1) AS DECIMAL(38,0)), "
+        f"CASE WHEN {s} RLIKE '[eE]' THEN try_cast(try_cast({s} AS DOUBLE) AS DECIMAL(38,0)) END)"
+    )
 
 
 def _typed_sql(s: str, kind: object, depth: int = 0) -> tuple[str, str]:
     """(SQL of the typed value, SQL of the unreadable flag) of one raw field expression."""
     if kind in ("text", "texts"):
         return s, "false"
+    if kind in ("long", "amount", "bool"):
+        # The variant as text: a numeral's exact digits, a string's content; SQL null for a JSON null.
+        s = f"try_variant_get({s}, '$', 'string')"
     if kind == "long":
         v = read_long_sql(s)
     elif kind == "amount":
@@ -121,11 +126,7 @@ def typed_fields(parsed: str, fields: list[tuple[str, object]]) -> tuple[dict[st
     """
     cols, flags = {}, []
     for name, kind in fields:
-        raw = f"{_q(parsed)}.{_q(name)}"
-        if name in VARIANT_KEYS:
-            # A JSON null becomes SQL null here; numbers and text become their text.
-            raw = f"try_variant_get({raw}, '$', 'string')"
-        value, bad = _typed_sql(raw, kind)
+        value, bad = _typed_sql(f"{_q(parsed)}.{_q(name)}", kind)
         cols[name] = F.expr(value)
         if bad != "false":
             flags.append(f"({bad})")
