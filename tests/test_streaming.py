@@ -99,3 +99,32 @@ def test_thresholds_refresh_after_24_hours(spark, sf001, scratch):
     assert got[0][0] == 0 and got[1][0] > 0
     values = {r.first_batch_id: r.threshold for r in snaps.where(F.col("type") == "ethereum_anomalous_value").collect()}
     assert all(isinstance(v, Decimal) for v in values.values())
+
+
+def test_ingest_stream_equals_batch_dispositions(spark, sf001, scratch):
+    from txwatch.plans import ingest as I
+
+    root = os.path.join(scratch, "ingest")
+    SJ.run_to_end(SJ.start_ingest_stream(spark, W._sources(sf001), root))
+    streamed = sinks.read_table(spark, Outputs(root).dispositions)
+    m = W._messages(spark, sf001)
+    batch = I.dispositions(I.ingest(m[S.ETHEREUM], S.ETHEREUM)).unionByName(
+        I.dispositions(I.ingest(m[S.BITCOIN], S.BITCOIN))
+    )
+    assert rows_of(streamed) == rows_of(batch)
+    typed = sinks.read_table(spark, Outputs(root).transactions_ethereum)
+    assert typed.count() == streamed.where((F.col("chain") == "ethereum") & (F.col("status") == "accepted")).count()
+
+
+def test_supplied_stream_equals_batch(spark, sf001, scratch):
+    root = os.path.join(scratch, "supplied")
+    rule_table = spark.read.parquet(f"{sf001}/rule_thresholds.parquet")
+    SJ.run_to_end(SJ.start_supplied_stream(spark, W._sources(sf001), rule_table, root))
+    assert rows_of(_alerts(spark, root)) == rows_of(W.supplied_thresholds(spark, sf001))
+
+
+def test_dedup_stream_equals_batch(spark, sf001, scratch):
+    root = os.path.join(scratch, "dedup")
+    SJ.run_to_end(SJ.start_dedup_stream(spark, W._sources(sf001), root))
+    streamed = spark.read.parquet(Outputs(root).messages).select(*S.MESSAGE_COLUMNS)
+    assert rows_of(streamed) == rows_of(W.dedup_messages(spark, sf001))
