@@ -27,10 +27,11 @@ def test_bitcoin_month_bound_reaches_the_scan(spark, sf001):
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(block_timestamp_month,", p)
 
 
-def test_detection_parses_once_per_chain_and_broadcasts_thresholds(spark, sf001):
+def test_detection_parses_once_per_chain_and_reads_thresholds_as_a_subquery(spark, sf001):
     p = plan(W.detect_alerts(spark, sf001))
     assert len(re.findall(r"explode\(array\(from_json", p)) == 2
-    assert "BroadcastNestedLoopJoin" in p and "BroadcastExchange" in p
+    assert "Subquery" in p
+    assert "NestedLoopJoin" not in p and "CartesianProduct" not in p
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python_node not in p
     # Dedup drops repeats before the shuffle.

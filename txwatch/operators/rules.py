@@ -98,11 +98,14 @@ def at_or_above(rule: Rule, threshold: Column) -> Column:
 def attach_threshold(df: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Give every row the columns of a one-row threshold frame.
 
-    The threshold frame is a global aggregate, so it has exactly one row by
-    construction; broadcasting it is a nested-loop join against one row, and the
-    transaction side is never shuffled.
+    The frame is read once as a scalar subquery (a struct of its columns), whose
+    value Spark computes before the main query and inlines as a constant: the
+    transaction side is neither shuffled nor joined. A frame with more than one
+    row fails the query instead of multiplying rows.
     """
-    return df.crossJoin(F.broadcast(thresholds))
+    cols = thresholds.columns
+    packed = thresholds.select(F.struct(*cols).alias("_t")).scalar()
+    return df.withColumn("_t", packed).select("*", *[F.col("_t").getField(c).alias(c) for c in cols]).drop("_t")
 
 
 def value_alerts(df: DataFrame, rule: Rule, threshold) -> DataFrame:

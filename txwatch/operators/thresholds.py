@@ -228,10 +228,17 @@ def sweep(
     keys = ["type", "day"] + (["month"] if month else [])
     daily = _per_day_top(stacked, k_max, keys)
 
-    grid_rows = [(k, p, month_floor(as_of, k if month_lookback_days is None else month_lookback_days)) for k in ks for p in periods]
-    grid = spark.createDataFrame(grid_rows, "k int, p int, month_floor date")
-    # The grid is a fixed list of parameters, a few dozen rows at most.
-    cand = daily.crossJoin(F.broadcast(grid)).where(
+    # The grid is a fixed list of parameters; each kept row is repeated once per (k, P) cell.
+    cells = [
+        F.struct(
+            F.lit(k).alias("k"),
+            F.lit(p).alias("p"),
+            F.lit(month_floor(as_of, k if month_lookback_days is None else month_lookback_days)).alias("month_floor"),
+        )
+        for k in ks
+        for p in periods
+    ]
+    cand = daily.select("*", F.explode(F.array(*cells)).alias("_g")).select("*", "_g.*").drop("_g").where(
         F.col("day") > F.date_sub(F.lit(as_of_date), F.col("p"))
     )
     if month:
@@ -286,9 +293,8 @@ def replay_daily(
         F.min(utc_day(F.col("block_timestamp"))).alias("lo"), F.max(utc_day(F.col("block_timestamp"))).alias("hi")
     )
     days = span.select(F.explode(F.sequence("lo", F.date_add("hi", days_after))).alias("day"))
-    types = spark.createDataFrame([(r.type, Decimal(r.default)) for r in rules], T.StructType([
-        T.StructField("type", T.StringType()), T.StructField("default", S.AMOUNT)]))
-    targets = days.crossJoin(F.broadcast(types))
+    per_rule = [F.struct(F.lit(r.type).alias("type"), F.lit(Decimal(r.default)).cast(S.AMOUNT).alias("default")) for r in rules]
+    targets = days.select("day", F.explode(F.array(*per_rule)).alias("_r")).select("day", "_r.*")
 
     if period_in_days <= 1:
         reduced = None

@@ -6,8 +6,8 @@ from history at one instant (``learned_thresholds``), supplied by the caller, or
 one per rule and day (``detect_by_event_day``).
 
 For one threshold per rule, the frame is folded into a single row by a global
-aggregate, so it has exactly one row by construction and is broadcast; the
-transaction side is never shuffled. Each accepted row then yields zero or more
+aggregate and read as a scalar subquery, computed once and inlined as a
+constant; the transaction side is never joined or shuffled for it. Each accepted row then yields zero or more
 alerts through one ``explode`` over the rules of its chain, and only rows that
 alert are encoded to JSON.
 """
