@@ -192,12 +192,30 @@ def _stacked_metrics(history: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     return history.select(*cols, entry.alias("e")).select(*names, "e.*")
 
 
-def _per_day_top(rows: DataFrame, k: int, keys: list[str]) -> DataFrame:
-    """Top ``k`` rows of ``m`` (nulls last) per key group; a map-side WindowGroupLimit bounds the shuffle."""
+# Above this rank, the per-day top k is found in two rounds (see ``_per_day_top``).
+SALTED_TOP_K = 10
+SALT_BUCKETS = 64
+
+
+def _top_per_group(rows: DataFrame, k: int, keys: list) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(F.col("m").desc_nulls_last())
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).drop("_rn")
 
 
+def _per_day_top(rows: DataFrame, k: int, keys: list[str]) -> DataFrame:
+    """Top ``k`` rows of ``m`` (nulls last) per key group.
+
+    Spark plans ``row_number() <= k`` with a map-side ``WindowGroupLimit``, so each
+    map task ships at most ``k`` rows per group however hot the group is. For a
+    large ``k`` one more round bounds the reducers too: first the top ``k`` per
+    (group, salt) over ``SALT_BUCKETS`` salts from a hash of the row, then per group.
+    """
+    if k <= SALTED_TOP_K:
+        return _top_per_group(rows, k, keys)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("block_timestamp", "m"), F.lit(SALT_BUCKETS)))
+    return _top_per_group(_top_per_group(salted, k, keys + ["_salt"]).drop("_salt"), k, keys)
+
+
 def sweep(
     spark: SparkSession,
     history: DataFrame,
