@@ -112,7 +112,7 @@ def test_ingest_stream_equals_batch_dispositions(spark, sf001, scratch):
         I.dispositions(I.ingest(m[S.BITCOIN], S.BITCOIN))
     )
     assert rows_of(streamed) == rows_of(batch)
-    typed = sinks.read_table(spark, Outputs(root).transactions_ethereum)
+    typed = sinks.read_table(spark, Outputs(root).transactions("ethereum"))
     assert typed.count() == streamed.where((F.col("chain") == "ethereum") & (F.col("status") == "accepted")).count()
 
 
@@ -128,3 +128,20 @@ def test_dedup_stream_equals_batch(spark, sf001, scratch):
     SJ.run_to_end(SJ.start_dedup_stream(spark, W._sources(sf001), root))
     streamed = spark.read.parquet(Outputs(root).messages).select(*S.MESSAGE_COLUMNS)
     assert rows_of(streamed) == rows_of(W.dedup_messages(spark, sf001))
+
+
+def test_kafka_records_map_onto_the_message_schema(spark):
+    from txwatch.sources.messages import kafka_messages
+
+    # Made-up broker records: a payload, an id header, and a record without headers.
+    t = dt.datetime(2024, 7, 4, 1, 2, 3)
+    records = spark.createDataFrame(
+        [
+            (bytearray(b'{"hash": "0x1"}'), [("item_id", bytearray(b"abc")), ("other", bytearray(b"x"))], t),
+            (bytearray(b"{}"), None, t),
+        ],
+        "value binary, headers array<struct<key: string, value: binary>>, timestamp timestamp",
+    )
+    got = sorted((tuple(r) for r in kafka_messages(records, "ethereum").collect()), key=repr)
+    assert kafka_messages(records, "ethereum").schema.simpleString() == S.MESSAGE_SCHEMA.simpleString()
+    assert got == sorted([("ethereum", None, t, "{}"), ("ethereum", "abc", t, '{"hash": "0x1"}')], key=repr)

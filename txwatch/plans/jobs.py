@@ -17,7 +17,6 @@ each payload is parsed once per run.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -36,14 +35,47 @@ from txwatch.sources import sinks
 
 @dataclass(frozen=True)
 class Outputs:
-    """Paths of a run's tables."""
+    """Paths of the tables a run writes under one root folder."""
 
     root: str
 
-    def __getattr__(self, name: str) -> str:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return os.path.join(self.root, name) if "://" not in self.root else f"{self.root.rstrip('/')}/{name}"
+    def table(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}"
+
+    @property
+    def thresholds(self) -> str:
+        return self.table("thresholds")
+
+    @property
+    def alert_rows(self) -> str:
+        return self.table("alert_rows")
+
+    @property
+    def alerts(self) -> str:
+        return self.table("alerts")
+
+    @property
+    def audit(self) -> str:
+        return self.table("audit")
+
+    @property
+    def rejects(self) -> str:
+        return self.table("rejects")
+
+    @property
+    def dispositions(self) -> str:
+        return self.table("dispositions")
+
+    @property
+    def messages(self) -> str:
+        return self.table("messages")
+
+    @property
+    def checkpoint(self) -> str:
+        return self.table("checkpoint")
+
+    def transactions(self, chain: str) -> str:
+        return self.table(f"transactions_{chain}")
 
 
 def judge_and_write(
@@ -72,7 +104,7 @@ def judge_and_write(
             rejects = rejects.unionByName(D.overflow_rejects(d))
         reject_parts.append(rejects)
         if write_tables:
-            sinks.write_batch(d.accepted.drop("chain"), getattr(out, f"transactions_{chain}"), batch_id)
+            sinks.write_batch(d.accepted.drop("chain"), out.transactions(chain), batch_id)
     try:
         sinks.write_batch(D.union_alerts(*reject_parts), out.rejects, batch_id)
         if alert_parts:
@@ -133,13 +165,13 @@ def run_ingest(spark: SparkSession, messages: dict[str, DataFrame], out_root: st
             d = ingest(m, chain)
             d.classified.persist(StorageLevel.MEMORY_AND_DISK)
             held.append(d.classified)
-            sinks.write_batch(d.accepted.drop("chain"), getattr(out, f"transactions_{chain}"), batch_id)
+            sinks.write_batch(d.accepted.drop("chain"), out.transactions(chain), batch_id)
             rejects.append(d.rejects)
         sinks.write_batch(D.union_alerts(*rejects), out.rejects, batch_id)
     finally:
         for h in held:
             h.unpersist()
-    tables = {chain: sinks.read_table(spark, getattr(out, f"transactions_{chain}")) for chain in messages}
+    tables = {chain: sinks.read_table(spark, out.transactions(chain)) for chain in messages}
     tables["rejects"] = sinks.read_table(spark, out.rejects)
     return tables
 
