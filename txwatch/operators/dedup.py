@@ -34,18 +34,27 @@ def dedup_messages(messages: DataFrame) -> DataFrame:
     return keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*cols)
 
 
+def with_dedup_time(messages: DataFrame, horizon: str = DEFAULT_HORIZON) -> DataFrame:
+    """Watermark a message stream on publish time (arrival time when there is none).
+
+    Apply it to each source before a union: Spark then keeps the slowest
+    source's watermark, so one lagging source does not make its own messages late.
+    """
+    return messages.withColumn(
+        "_dedup_time", F.coalesce(F.col("publish_time"), F.current_timestamp())
+    ).withWatermark("_dedup_time", horizon)
+
+
 def dedup_stream(messages: DataFrame, horizon: str = DEFAULT_HORIZON) -> DataFrame:
     """Streaming form: first delivery per non-null ``(chain, item_id)`` within the horizon.
 
-    A row with a null ``publish_time`` is keyed on its arrival (processing) time,
-    and a row with a null id gets a fresh key, so it is never merged.
+    A row with a null id gets a fresh key, so it is never merged. ``messages``
+    may already carry ``with_dedup_time``; otherwise it is added here.
     """
-    cols = messages.columns
+    if "_dedup_time" not in messages.columns:
+        messages = with_dedup_time(messages, horizon)
+    cols = [c for c in messages.columns if c != "_dedup_time"]
     keyed = messages.withColumn(
         "_dedup_key", F.coalesce(F.col("item_id"), F.concat(F.lit("\u0000"), F.expr("uuid()")))
-    ).withColumn("_dedup_time", F.coalesce(F.col("publish_time"), F.current_timestamp()))
-    return (
-        keyed.withWatermark("_dedup_time", horizon)
-        .dropDuplicatesWithinWatermark(["chain", "_dedup_key"])
-        .select(*cols)
     )
+    return keyed.dropDuplicatesWithinWatermark(["chain", "_dedup_key"]).select(*cols)
