@@ -60,7 +60,7 @@ def learned_thresholds(
     return out
 
 
-def _one_row(thresholds: DataFrame, rules: Sequence[R.Rule]) -> DataFrame:
+def one_row(thresholds: DataFrame, rules: Sequence[R.Rule]) -> DataFrame:
     """Fold per-rule rows into one row of columns ``t{i}, p{i}, k{i}`` (a global aggregate: one row)."""
     aggs = []
     for i, rule in enumerate(rules):
@@ -97,7 +97,7 @@ def _alert_rows(df: DataFrame, chain: str, rules: Sequence[R.Rule], cols: list[t
 def detect_accepted(accepted: DataFrame, chain: str, thresholds: DataFrame, rules: Sequence[R.Rule] | None = None) -> DataFrame:
     """Alerts of accepted transactions of a chain against one threshold per rule."""
     rules = [r for r in (rules or R.BUILT_IN_RULES) if r.chain == chain]
-    row = _one_row(thresholds, rules)
+    row = one_row(thresholds, rules)
     joined = R.attach_threshold(accepted, row)
     cols = [(F.col(f"t{i}"), F.col(f"p{i}"), F.col(f"k{i}")) for i in range(len(rules))]
     return _alert_rows(joined, chain, rules, cols)

@@ -262,7 +262,7 @@ def alert_envelope(spark: SparkSession, warehouse: str) -> DataFrame:
     parts = []
     for chain in (S.ETHEREUM, S.BITCOIN):
         rules = R.chain_rules(chain)
-        acc = R.attach_threshold(I.ingest(m[chain], chain).accepted, D._one_row(th, rules))
+        acc = R.attach_threshold(I.ingest(m[chain], chain).accepted, D.one_row(th, rules))
         hits = [
             F.when(
                 R.at_or_above(r, F.col(f"t{i}")),
