@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txwatch import schemas as S
@@ -61,6 +61,26 @@ def replay_daily_thresholds(
     return parts[0].unionByName(parts[1])
 
 
+def threshold_changes(
+    spark: SparkSession, eth_history: DataFrame, btc_history: DataFrame, k: int = TH.DEFAULT_K, period_in_days: int = TH.DEFAULT_P
+) -> DataFrame:
+    """Per rule and day: the day's threshold, the previous day's, and the change between them.
+
+    A sudden jump shows when one large transfer starts or stops dominating the
+    window; the window ordering runs over one row per rule and day only.
+    """
+    daily = replay_daily_thresholds(spark, eth_history, btc_history, k, period_in_days)
+    w = Window.partitionBy("type").orderBy("day")
+    previous = F.lag("threshold").over(w)
+    return daily.select(
+        "type",
+        "day",
+        "threshold",
+        previous.alias("previous_threshold"),
+        (F.col("threshold") - previous).cast(S.AMOUNT).alias("change"),
+    )
+
+
 def replay_daily_alerts(
     spark: SparkSession, eth_history: DataFrame, btc_history: DataFrame, k: int = TH.DEFAULT_K, period_in_days: int = TH.DEFAULT_P
 ) -> DataFrame:
