@@ -105,7 +105,7 @@ def seconds(v):
     if v is None or isinstance(v, (dict, list)):
         x = 0.0
     elif isinstance(v, bool):
-        x = 1.0 if v else 0.0
+        x = 0.0
     elif isinstance(v, (int, Decimal)):
         x = float(v)
     else:

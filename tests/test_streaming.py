@@ -6,7 +6,6 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
 from helpers import rows_of
 from txwatch import schemas as S
 from txwatch import warehouse as W

@@ -52,6 +52,7 @@ SEC = int((T0 - EPOCH).total_seconds())
         ('{"hash": "0x1"}', S.MISSING_TIMESTAMP, None),                                 # neither key
         ('{"timestamp": null, "block_timestamp": %d}' % SEC, S.STALE, EPOCH),            # null reads as 0
         ('{"timestamp": "soon"}', S.STALE, EPOCH),                                      # text reads as 0
+        ('{"timestamp": true, "block_timestamp": %d}' % SEC, S.STALE, EPOCH),            # so does a boolean
         ('{"timestamp": "%d"}' % SEC, S.ACCEPTED, T0),                                  # quoted integer
         ('{"block_timestamp": %d.9}' % SEC, S.ACCEPTED, T0),                            # fraction truncated
         ('{"block_timestamp": %d}' % (SEC - 12 * 3600), S.ACCEPTED, T0 - dt.timedelta(hours=12)),   # exactly 12 h

@@ -23,9 +23,14 @@ def time_key(parsed: Column) -> Column:
 
 
 def raw_seconds(parsed: Column) -> Column:
-    """Seconds as DOUBLE, before the range check; null when neither key is present."""
+    """Seconds as DOUBLE, before the range check; null when neither key is present.
+
+    Numbers and numeric text are read; null, booleans, other text, objects and
+    arrays read as 0.
+    """
     key = time_key(parsed)
-    as_number = F.coalesce(F.try_variant_get(key, "$", "double"), F.lit(0.0))
+    is_boolean = F.try_variant_get(key, "$", "string").isin("true", "false")
+    as_number = F.when(is_boolean, F.lit(0.0)).otherwise(F.coalesce(F.try_variant_get(key, "$", "double"), F.lit(0.0)))
     return F.when(key.isNotNull(), as_number)
 
 

@@ -26,7 +26,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txwatch import schemas as S
 
 CORRUPT = "_corrupt_record"
 

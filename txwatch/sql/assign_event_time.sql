@@ -15,7 +15,6 @@ s AS (
   SELECT *, CASE WHEN tv IS NULL THEN NULL
                  WHEN json_type(tv) IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN CAST(tv AS DOUBLE)
                  WHEN json_type(tv) = 'VARCHAR' THEN coalesce(TRY_CAST(json_extract_string(tv, '$') AS DOUBLE), 0)
-                 WHEN json_type(tv) = 'BOOLEAN' THEN CASE WHEN CAST(tv AS BOOLEAN) THEN 1 ELSE 0 END
                  ELSE 0 END AS secs
   FROM k
 ),
