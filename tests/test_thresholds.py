@@ -136,3 +136,19 @@ def test_sweep_equals_single_thresholds(spark):
     for k in (1, 2, 5):
         for p in (1, 3, 7):
             assert got[(k, p)] == TH.rule_threshold(df, R.ETHEREUM_VALUE, as_of, k, p).first()["threshold"]
+
+
+def test_salted_top_k_equals_single_round(spark, monkeypatch):
+    rows = [(f"2024-01-{d:02d}T{h:02d}:00:00", (d * 53 + h * 17) % 101) for d in range(1, 9) for h in range(24)]
+    df = eth(spark, rows)
+    as_of = ts("2024-01-08T12:00:00")
+    plain = {
+        (r["number_of_transactions_above_threshold"], r["period_in_days"]): r["threshold"]
+        for r in TH.sweep(spark, df, [R.ETHEREUM_VALUE], as_of, [1, 5, 20], [2, 7]).collect()
+    }
+    monkeypatch.setattr(TH, "MAX_ROWS_PER_GROUP", 0)
+    salted = {
+        (r["number_of_transactions_above_threshold"], r["period_in_days"]): r["threshold"]
+        for r in TH.sweep(spark, df, [R.ETHEREUM_VALUE], as_of, [1, 5, 20], [2, 7]).collect()
+    }
+    assert salted == plain

@@ -192,8 +192,8 @@ def _stacked_metrics(history: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     return history.select(*cols, entry.alias("e")).select(*names, "e.*")
 
 
-# Above this rank, the per-day top k is found in two rounds (see ``_per_day_top``).
-SALTED_TOP_K = 10
+# When one group's reducer could receive more rows than this, the top k is found in two rounds.
+MAX_ROWS_PER_GROUP = 2_000_000
 SALT_BUCKETS = 64
 
 
@@ -206,11 +206,13 @@ def _per_day_top(rows: DataFrame, k: int, keys: list[str]) -> DataFrame:
     """Top ``k`` rows of ``m`` (nulls last) per key group.
 
     Spark plans ``row_number() <= k`` with a map-side ``WindowGroupLimit``, so each
-    map task ships at most ``k`` rows per group however hot the group is. For a
-    large ``k`` one more round bounds the reducers too: first the top ``k`` per
-    (group, salt) over ``SALT_BUCKETS`` salts from a hash of the row, then per group.
+    map task ships at most ``k`` rows per group however hot the group is, and a
+    group's reducer receives at most ``k`` x (input partitions) rows. When that
+    bound is large, one more round bounds the reducers too: first the top ``k``
+    per (group, salt) over ``SALT_BUCKETS`` salts from a hash of the row, then per
+    group.
     """
-    if k <= SALTED_TOP_K:
+    if k * rows.rdd.getNumPartitions() <= MAX_ROWS_PER_GROUP:
         return _top_per_group(rows, k, keys)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64("block_timestamp", "m"), F.lit(SALT_BUCKETS)))
     return _top_per_group(_top_per_group(salted, k, keys + ["_salt"]).drop("_salt"), k, keys)
