@@ -27,8 +27,11 @@ def _fold_days(daily: DataFrame, rules: Sequence[R.Rule]) -> DataFrame:
     )
 
 
-def replay_alerts(history: DataFrame, daily: DataFrame, rules: Sequence[R.Rule]) -> DataFrame:
-    """History rows whose metric reaches their day's threshold: ``type, day, hash, metric, threshold``."""
+def replay_alerts(history: DataFrame, daily: DataFrame, rules: Sequence[R.Rule], keep: Sequence[str] = ()) -> DataFrame:
+    """History rows whose metric reaches their day's threshold: ``type, day, hash, metric, threshold``.
+
+    Columns named in ``keep`` are carried along after ``hash``.
+    """
     rules = list(rules)
     h = history.withColumn("day", TH.utc_day(F.col("block_timestamp")))
     joined = join_small(h, _fold_days(daily, rules), "day")
@@ -39,8 +42,9 @@ def replay_alerts(history: DataFrame, daily: DataFrame, rules: Sequence[R.Rule])
         )
         for i, r in enumerate(rules)
     ]
-    return joined.select("day", "hash", F.explode(F.filter(F.array(*hits), lambda x: x.isNotNull())).alias("_h")).select(
-        F.col("_h.type").alias("type"), "day", "hash", F.col("_h.metric").alias("metric"), F.col("_h.threshold").alias("threshold")
+    return joined.select("day", "hash", *keep, F.explode(F.filter(F.array(*hits), lambda x: x.isNotNull())).alias("_h")).select(
+        F.col("_h.type").alias("type"), "day", "hash", *keep,
+        F.col("_h.metric").alias("metric"), F.col("_h.threshold").alias("threshold"),
     )
 
 
@@ -108,6 +112,26 @@ def daily_alert_counts(
     return parts[0].unionByName(parts[1])
 
 
+def ethereum_alert_senders(
+    spark: SparkSession, eth_history: DataFrame, k: int = TH.DEFAULT_K, period_in_days: int = TH.DEFAULT_P
+) -> DataFrame:
+    """Per Ethereum rule and sending address: flagged history transactions, their total, first and last day.
+
+    The flags are those of the daily replay. The aggregation combines map-side
+    first, so an address that sends a large share of all rows costs one row per
+    map task in the shuffle.
+    """
+    rules = [R.ETHEREUM_VALUE, R.ETHEREUM_GAS_COST]
+    h = eth_history.select("hash", "from_address", "block_timestamp", "value", "gas_price", "receipt_gas_used")
+    flagged = replay_alerts(h, TH.replay_daily(spark, h, rules, k, period_in_days), rules, keep=["from_address"])
+    return flagged.groupBy("type", "from_address").agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.sum("metric").cast(S.AMOUNT).alias("total"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+    )
+
+
 def flag_recent_history(eth_history: DataFrame, as_of, k: int = TH.DEFAULT_K, period_in_days: int = TH.DEFAULT_P) -> DataFrame:
     """Ethereum history rows at or after ``as_of`` whose value reaches the threshold learned before it."""
     t = TH.rule_threshold(eth_history, R.ETHEREUM_VALUE, as_of, k, period_in_days).select("threshold")

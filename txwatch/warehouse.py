@@ -156,6 +156,10 @@ def replay_daily_thresholds(spark: SparkSession, warehouse: str) -> DataFrame:
     return B.replay_daily_thresholds(spark, _eth_history(spark, warehouse), _btc_history(spark, warehouse))
 
 
+def ethereum_alert_senders(spark: SparkSession, warehouse: str) -> DataFrame:
+    return B.ethereum_alert_senders(spark, _eth_history(spark, warehouse))
+
+
 def threshold_changes(spark: SparkSession, warehouse: str) -> DataFrame:
     return B.threshold_changes(spark, _eth_history(spark, warehouse), _btc_history(spark, warehouse))
 
