@@ -1,6 +1,6 @@
 """Backfill and monitoring over history: what the detector would have flagged, day by day.
 
-``replay_daily_alerts`` judges every history row against the threshold that a
+``replay_daily_alerts`` checks every history row against the threshold that a
 refresh at the midnight starting its own UTC day would have set. The per-day
 thresholds are a small table (one row per rule and day); it is folded to one
 row per day, materialized, and broadcast behind a row-count check

@@ -115,7 +115,7 @@ def overflow_rejects(d: Dispositions) -> DataFrame:
 
 
 def detect_chain(messages: DataFrame, chain: str, thresholds: DataFrame, rules: Sequence[R.Rule] | None = None) -> Detection:
-    """Deduplicate, validate and judge the messages of one chain."""
+    """Deduplicate, validate and check the messages of one chain."""
     d = ingest(messages, chain)
     alerts = detect_accepted(d.accepted, chain, thresholds, rules)
     rejects = d.rejects
@@ -164,7 +164,7 @@ def detect_by_event_day(
     period_in_days: int = TH.DEFAULT_P,
     rules: Sequence[R.Rule] = R.BUILT_IN_RULES,
 ) -> Detection:
-    """Judge each accepted message against the threshold of its own event-time UTC day.
+    """Check each accepted message against the threshold of its own event-time UTC day.
 
     Thresholds come from the daily replay over the history days plus the event
     days of the messages, so the result does not depend on when the job runs.

@@ -2,7 +2,7 @@
 
 A run writes, under one output folder:
 
-* ``thresholds/`` -- the threshold snapshot it judged with, keyed by ``as_of``;
+* ``thresholds/`` -- the threshold snapshot it checked against, keyed by ``as_of``;
 * ``alert_rows/`` -- alert rows (chain, item_id, type, hash, event_time, message);
 * ``alerts/`` -- the alert texts alone, one text record each (the published stream);
 * ``audit/`` -- one ``'Message: ' + text`` line per alert;
@@ -78,7 +78,7 @@ class Outputs:
         return self.table(f"transactions_{chain}")
 
 
-def judge_and_write(
+def detect_and_write(
     spark: SparkSession,
     messages: dict[str, DataFrame],
     thresholds: DataFrame,
@@ -87,7 +87,7 @@ def judge_and_write(
     rules: Sequence[R.Rule] | None = None,
     write_tables: bool = False,
 ) -> DataFrame:
-    """Validate and judge messages of each chain against one threshold per rule; write every output.
+    """Validate the messages of each chain and check them against one threshold per rule; write every output.
 
     Returns the alert rows as written.
     """
@@ -132,7 +132,7 @@ def run_detect_batch(
     batch_id=None,
     month_lookback_days: int | None = None,
 ) -> DataFrame:
-    """The detector over bounded messages: learn thresholds at ``as_of``, judge, publish, audit."""
+    """The detector over bounded messages: learn thresholds at ``as_of``, flag, publish, audit."""
     out = Outputs(out_root)
     batch_id = batch_id if batch_id is not None else SN.snapshot_key(as_of)
     SN.append_snapshot(
@@ -140,7 +140,7 @@ def run_detect_batch(
     )
     thresholds = SN.read_snapshots(spark, out.thresholds).where(F.col("as_of") == F.lit(TH.to_utc(as_of)))
     chains = {c: m for c, m in messages.items()}
-    return judge_and_write(spark, chains, thresholds, out, batch_id)
+    return detect_and_write(spark, chains, thresholds, out, batch_id)
 
 
 def run_supplied_batch(
@@ -153,7 +153,7 @@ def run_supplied_batch(
 ) -> DataFrame:
     """The detector against caller-supplied thresholds: no history is read."""
     thresholds = D.supplied(spark, rule_table, [r.type for r in rules])
-    return judge_and_write(spark, messages, thresholds, Outputs(out_root), batch_id, rules)
+    return detect_and_write(spark, messages, thresholds, Outputs(out_root), batch_id, rules)
 
 
 def run_ingest(spark: SparkSession, messages: dict[str, DataFrame], out_root: str, batch_id=0) -> dict[str, DataFrame]:
