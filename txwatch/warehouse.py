@@ -41,6 +41,7 @@ P = TH.DEFAULT_P
 
 
 def table(warehouse: str, name: str) -> str:
+    """Path of a warehouse table."""
     return f"{warehouse.rstrip('/')}/{name}.parquet"
 
 
@@ -80,10 +81,12 @@ def read_messages(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def scan_ethereum_history(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Threshold columns of Ethereum history (time, value, gas price, gas used), exact and unfiltered."""
     return H.scan_ethereum_history(spark, table(warehouse, "eth_history"))
 
 
 def scan_bitcoin_history(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Threshold columns of Bitcoin history (time, month partition, input value), exact and unfiltered."""
     return H.scan_bitcoin_history(spark, table(warehouse, "btc_history"))
 
 
@@ -91,21 +94,25 @@ def scan_bitcoin_history(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def trailing_days(spark: SparkSession, warehouse: str, as_of=None, period_in_days: int = P) -> DataFrame:
+    """Ethereum history rows inside the P-calendar-day window ending at ``as_of``."""
     h = _eth_history(spark, warehouse).select("hash", "block_timestamp", "value")
     return TH.trailing_days(h, _as_of(spark, warehouse, as_of), period_in_days)
 
 
 def prune_months(spark: SparkSession, warehouse: str, as_of=None, lookback_days: int = K) -> DataFrame:
+    """Bitcoin history rows on or after the month of ``date(as_of) - lookback_days`` (by the stored month)."""
     h = _btc_history(spark, warehouse).select("hash", "block_timestamp_month", "input_value")
     return TH.prune_months(h, _as_of(spark, warehouse, as_of), lookback_days)
 
 
 def top_k(spark: SparkSession, warehouse: str, as_of=None, k: int = K, period_in_days: int = P) -> DataFrame:
+    """The k largest transfer values of the window, ranked; equal values take separate ranks."""
     w = TH.trailing_days(_eth_history(spark, warehouse), _as_of(spark, warehouse, as_of), period_in_days)
     return TH.top_k(w, "value", k)
 
 
 def kth_largest(spark: SparkSession, warehouse: str, k: int = K) -> DataFrame:
+    """The k-th largest value of all Ethereum history (10^21 wei when there is none)."""
     return TH.kth_largest(_eth_history(spark, warehouse), "value", k, Decimal(10**21))
 
 
@@ -115,10 +122,12 @@ def _threshold(spark, warehouse, rule, as_of, k, period_in_days, month_lookback_
 
 
 def ethereum_value_threshold(spark: SparkSession, warehouse: str, as_of=None, k: int = K, period_in_days: int = P) -> DataFrame:
+    """The learned value threshold at ``as_of``: the k-th largest value of the trailing window."""
     return _threshold(spark, warehouse, R.ETHEREUM_VALUE, as_of, k, period_in_days)
 
 
 def ethereum_gas_cost_threshold(spark: SparkSession, warehouse: str, as_of=None, k: int = K, period_in_days: int = P) -> DataFrame:
+    """The learned gas-cost threshold at ``as_of``: the k-th largest gas price x gas used."""
     return _threshold(spark, warehouse, R.ETHEREUM_GAS_COST, as_of, k, period_in_days)
 
 
@@ -133,6 +142,7 @@ def bitcoin_value_threshold_p_bound(spark: SparkSession, warehouse: str, as_of=N
 
 
 def threshold_sweep(spark: SparkSession, warehouse: str, as_of=None) -> DataFrame:
+    """Each rule's threshold at ``as_of`` for a grid of ranks k and window lengths P, to tune the detector."""
     return B.threshold_sweep(spark, _eth_history(spark, warehouse), _btc_history(spark, warehouse), _as_of(spark, warehouse, as_of))
 
 
@@ -145,30 +155,37 @@ def threshold_snapshot(spark: SparkSession, warehouse: str, as_of=None, table_pa
 
 
 def with_gas_cost(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every Ethereum history row with its exact gas cost (null when a factor is null or it overflows)."""
     return R.with_gas_cost(_eth_history(spark, warehouse).select("hash", "gas_price", "receipt_gas_used"))
 
 
 def flag_recent_history(spark: SparkSession, warehouse: str, as_of=None) -> DataFrame:
+    """Ethereum history rows since ``as_of`` that reach the threshold learned before it."""
     return B.flag_recent_history(_eth_history(spark, warehouse), _as_of(spark, warehouse, as_of))
 
 
 def replay_daily_thresholds(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per rule and history day, the threshold a refresh at that day's midnight would have set."""
     return B.replay_daily_thresholds(spark, _eth_history(spark, warehouse), _btc_history(spark, warehouse))
 
 
 def ethereum_alert_senders(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per Ethereum rule and sending address, the replay-flagged transfers, their total, first and last day."""
     return B.ethereum_alert_senders(spark, _eth_history(spark, warehouse))
 
 
 def threshold_changes(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per rule and day, the replayed threshold next to the previous day's and the change."""
     return B.threshold_changes(spark, _eth_history(spark, warehouse), _btc_history(spark, warehouse))
 
 
 def replay_daily_alerts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Backfill: history rows that reach the threshold in force at the start of their own day."""
     return B.replay_daily_alerts(spark, _eth_history(spark, warehouse), _btc_history(spark, warehouse))
 
 
 def daily_alert_counts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per rule and day, the day's threshold next to how many history rows it flags."""
     return B.daily_alert_counts(spark, _eth_history(spark, warehouse), _btc_history(spark, warehouse))
 
 
@@ -176,22 +193,27 @@ def daily_alert_counts(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def dedup_messages(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Both message tables without repeated deliveries (earliest published copy per id and chain)."""
     return _dedup(read_messages(spark, warehouse))
 
 
 def assign_event_time(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every message with the event time its payload gives, by key presence."""
     return I.assign_event_time(read_messages(spark, warehouse))
 
 
 def drop_stale(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Messages whose event time is known and no more than 12 hours before their publish time."""
     return I.drop_stale(I.assign_event_time(read_messages(spark, warehouse)))
 
 
 def decode_ethereum(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every Ethereum message parsed into the typed record, with a ``malformed`` flag."""
     return decode(_messages(spark, warehouse)[S.ETHEREUM], S.ETHEREUM).drop("chain")
 
 
 def decode_bitcoin(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every Bitcoin message parsed into the typed record (nested inputs and outputs), with a ``malformed`` flag."""
     return decode(_messages(spark, warehouse)[S.BITCOIN], S.BITCOIN).drop("chain")
 
 
@@ -220,6 +242,7 @@ def quarantine_bad_records(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def reject_counts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Monitoring: rejected messages per chain, reason and UTC publish day."""
     m = _messages(spark, warehouse)
     rejects = I.ingest(m[S.ETHEREUM], S.ETHEREUM).rejects.unionByName(I.ingest(m[S.BITCOIN], S.BITCOIN).rejects)
     return I.reject_counts(rejects)
@@ -233,19 +256,23 @@ def _accepted(spark, warehouse, chain) -> DataFrame:
 
 
 def ethereum_value_alerts(spark: SparkSession, warehouse: str, threshold=Decimal(10**18)) -> DataFrame:
+    """Accepted Ethereum transactions whose value reaches a fixed threshold."""
     return R.value_alerts(_accepted(spark, warehouse, S.ETHEREUM), R.ETHEREUM_VALUE, threshold).select("item_id", "hash", "value")
 
 
 def ethereum_gas_cost_alerts(spark: SparkSession, warehouse: str, threshold=Decimal(26 * 10**14)) -> DataFrame:
+    """Accepted Ethereum transactions whose exact gas cost reaches a fixed threshold, with that cost."""
     rows = R.with_gas_cost(_accepted(spark, warehouse, S.ETHEREUM))
     return R.value_alerts(rows, R.ETHEREUM_GAS_COST, threshold).select("item_id", "hash", "gas_cost")
 
 
 def bitcoin_value_alerts(spark: SparkSession, warehouse: str, threshold=Decimal(1_400_000)) -> DataFrame:
+    """Accepted Bitcoin transactions whose top-level input value reaches a fixed threshold."""
     return R.value_alerts(_accepted(spark, warehouse, S.BITCOIN), R.BITCOIN_VALUE, threshold).select("item_id", "hash", "input_value")
 
 
 def attach_threshold(spark: SparkSession, warehouse: str, as_of=None, k: int = K, period_in_days: int = P) -> DataFrame:
+    """Every accepted Ethereum transaction with the value threshold learned at ``as_of``."""
     t = _threshold(spark, warehouse, R.ETHEREUM_VALUE, as_of, k, period_in_days).select("threshold")
     return R.attach_threshold(_accepted(spark, warehouse, S.ETHEREUM), t).select("item_id", "hash", "value", "threshold")
 
@@ -295,12 +322,14 @@ def alert_envelope(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def ethereum_detect(spark: SparkSession, warehouse: str, as_of=None, k: int = K, period_in_days: int = P) -> DataFrame:
+    """Ethereum alerts (value and gas-cost rules) against thresholds learned from history at ``as_of``."""
     as_of = _as_of(spark, warehouse, as_of)
     th = D.learned_thresholds(_eth_history(spark, warehouse), None, as_of, k, period_in_days)
     return D.detect_chain(_messages(spark, warehouse)[S.ETHEREUM], S.ETHEREUM, th).alerts
 
 
 def bitcoin_detect(spark: SparkSession, warehouse: str, as_of=None, k: int = K, period_in_days: int = P) -> DataFrame:
+    """Bitcoin alerts (top-level input value) against the threshold learned from history at ``as_of``."""
     as_of = _as_of(spark, warehouse, as_of)
     th = D.learned_thresholds(None, _btc_history(spark, warehouse), as_of, k, period_in_days)
     return D.detect_chain(_messages(spark, warehouse)[S.BITCOIN], S.BITCOIN, th).alerts
@@ -335,12 +364,14 @@ def write_alerts(spark: SparkSession, warehouse: str, as_of=None) -> DataFrame:
 
 
 def alert_audit(spark: SparkSession, warehouse: str, as_of=None) -> DataFrame:
+    """Runs the detector and returns its audit table: ``'Message: '`` followed by each alert text."""
     root = sinks.run_dir(spark, "detect")
     detect_batch(spark, warehouse, as_of, root)
     return sinks.read_table(spark, J.Outputs(root).audit)
 
 
 def supplied_thresholds(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Alerts of both chains against the caller's rule table instead of learned thresholds."""
     return D.detect(_messages(spark, warehouse), _supplied_thresholds(spark, warehouse)).alerts
 
 
@@ -360,6 +391,7 @@ def custom_rule(spark: SparkSession, warehouse: str, type_name: str = "ethereum_
 
 
 def detect_by_event_day(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Alerts checked against the threshold of each message's own event day: repeatable whatever the run time."""
     histories = {S.ETHEREUM: _eth_history(spark, warehouse), S.BITCOIN: _btc_history(spark, warehouse)}
     return D.detect_by_event_day(spark, _messages(spark, warehouse), histories).alerts
 
@@ -391,10 +423,12 @@ def detect_stream(spark: SparkSession, warehouse: str, as_of=None) -> DataFrame:
 
 
 def ethereum_detect_stream(spark: SparkSession, warehouse: str, as_of=None) -> DataFrame:
+    """The Ethereum half of the continuous detector, run until its source is drained."""
     return _detect_stream(spark, warehouse, (S.ETHEREUM,), as_of, "ethereum-stream")
 
 
 def bitcoin_detect_stream(spark: SparkSession, warehouse: str, as_of=None) -> DataFrame:
+    """The Bitcoin half of the continuous detector, run until its source is drained."""
     return _detect_stream(spark, warehouse, (S.BITCOIN,), as_of, "bitcoin-stream")
 
 
@@ -408,6 +442,7 @@ def refresh_thresholds(spark: SparkSession, warehouse: str, as_of=None) -> DataF
 
 
 def supplied_thresholds_stream(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The supplied-threshold detector as a stream, run until its sources are drained."""
     root = sinks.run_dir(spark, "supplied-stream")
     rule_table = spark.read.parquet(table(warehouse, "rule_thresholds"))
     SJ.run_to_end(SJ.start_supplied_stream(spark, _sources(warehouse), rule_table, root))
@@ -422,6 +457,7 @@ def ingest_stream(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def dedup_messages_stream(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Both message streams without repeated deliveries, into a Parquet file sink."""
     root = sinks.run_dir(spark, "dedup-stream")
     SJ.run_to_end(SJ.start_dedup_stream(spark, _sources(warehouse), root))
     return spark.read.parquet(J.Outputs(root).messages).select(*S.MESSAGE_COLUMNS)
