@@ -309,9 +309,8 @@ def replay_daily(
     keys = ["type", "day"] + (["month"] if month else [])
     daily = _per_day_top(stacked, k, keys)
 
-    span = history.agg(
-        F.min(utc_day(F.col("block_timestamp"))).alias("lo"), F.max(utc_day(F.col("block_timestamp"))).alias("hi")
-    )
+    # Every history day keeps at least one row in ``daily``, so its few rows give the span.
+    span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     days = span.select(F.explode(F.sequence("lo", F.date_add("hi", days_after))).alias("day"))
     per_rule = [F.struct(F.lit(r.type).alias("type"), F.lit(Decimal(r.default)).cast(S.AMOUNT).alias("default")) for r in rules]
     targets = days.select("day", F.explode(F.array(*per_rule)).alias("_r")).select("day", "_r.*")
