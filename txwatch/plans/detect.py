@@ -156,6 +156,34 @@ def union_alerts(*alerts: DataFrame) -> DataFrame:
     return out
 
 
+def event_day_alerts(
+    spark: SparkSession,
+    accepted: DataFrame,
+    chain: str,
+    history: DataFrame,
+    k: int = TH.DEFAULT_K,
+    period_in_days: int = TH.DEFAULT_P,
+    rules: Sequence[R.Rule] = R.BUILT_IN_RULES,
+) -> tuple[DataFrame, DataFrame]:
+    """Alerts of accepted transactions of one chain against the threshold of each one's event day.
+
+    Returns the alerts and the per-day thresholds used.
+    """
+    chain_rules = [r for r in rules if r.chain == chain]
+    rows = accepted.withColumn("day", TH.utc_day(F.col("event_time")))
+    # Past the last history day plus P - 1, and before the first, every window is empty.
+    daily = TH.replay_daily(spark, history, chain_rules, k, period_in_days, days_after=period_in_days - 1)
+    folded = daily.groupBy("day").agg(
+        *[F.max(F.when(F.col("type") == r.type, F.col("threshold"))).alias(f"t{i}") for i, r in enumerate(chain_rules)]
+    )
+    joined = join_small(rows, folded, "day", "left")
+    cols = [
+        (F.coalesce(F.col(f"t{i}"), F.lit(r.default).cast(S.AMOUNT)), F.lit(period_in_days), F.lit(k))
+        for i, r in enumerate(chain_rules)
+    ]
+    return _alert_rows(joined, chain, chain_rules, cols), daily
+
+
 def detect_by_event_day(
     spark: SparkSession,
     messages: dict[str, DataFrame],
@@ -166,31 +194,20 @@ def detect_by_event_day(
 ) -> Detection:
     """Check each accepted message against the threshold of its own event-time UTC day.
 
-    Thresholds come from the daily replay over the history days plus the event
-    days of the messages, so the result does not depend on when the job runs.
-    The per-day threshold table has one row per day of the history span; it is
+    Thresholds come from the daily replay over the history days (and the P - 1
+    days after them), so the result does not depend on when the job runs. The
+    per-day threshold table has one row per day of that span; it is
     materialized and broadcast behind a row-count check (``joins.join_small``),
     so messages are not shuffled by day.
     """
     alert_parts, reject_parts, threshold_parts = [], [], []
     for chain, m in messages.items():
-        chain_rules = [r for r in rules if r.chain == chain]
         d = ingest(m, chain)
-        accepted = d.accepted.withColumn("day", TH.utc_day(F.col("event_time")))
-        # Past the last history day plus P - 1, and before the first, every window is empty.
-        daily = TH.replay_daily(spark, histories[chain], chain_rules, k, period_in_days, days_after=period_in_days - 1)
+        alerts, daily = event_day_alerts(spark, d.accepted, chain, histories[chain], k, period_in_days, rules)
+        alert_parts.append(alerts)
         threshold_parts.append(daily)
-        folded = daily.groupBy("day").agg(
-            *[F.max(F.when(F.col("type") == r.type, F.col("threshold"))).alias(f"t{i}") for i, r in enumerate(chain_rules)]
-        )
-        joined = join_small(accepted, folded, "day", "left")
-        cols = [
-            (F.coalesce(F.col(f"t{i}"), F.lit(r.default).cast(S.AMOUNT)), F.lit(period_in_days), F.lit(k))
-            for i, r in enumerate(chain_rules)
-        ]
-        alert_parts.append(_alert_rows(joined, chain, chain_rules, cols))
         rejects = d.rejects
-        if chain == S.ETHEREUM and R.ETHEREUM_GAS_COST in chain_rules:
+        if chain == S.ETHEREUM and R.ETHEREUM_GAS_COST in rules:
             rejects = rejects.unionByName(overflow_rejects(d))
         reject_parts.append(rejects)
     return Detection(union_alerts(*alert_parts), union_alerts(*reject_parts), union_alerts(*threshold_parts))

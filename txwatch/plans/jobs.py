@@ -143,6 +143,40 @@ def run_detect_batch(
     return detect_and_write(spark, chains, thresholds, out, batch_id)
 
 
+def run_detect_by_event_day(
+    spark: SparkSession,
+    messages: dict[str, DataFrame],
+    histories: dict[str, DataFrame],
+    out_root: str,
+    k: int = TH.DEFAULT_K,
+    period_in_days: int = TH.DEFAULT_P,
+    batch_id=0,
+) -> DataFrame:
+    """Event-day detection with its outputs: alert rows and texts, audit lines and rejects."""
+    out = Outputs(out_root)
+    held, alert_parts, reject_parts = [], [], []
+    try:
+        for chain, m in messages.items():
+            d = ingest(m, chain)
+            d.classified.persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(d.classified)
+            alerts, _ = D.event_day_alerts(spark, d.accepted, chain, histories[chain], k, period_in_days)
+            alert_parts.append(alerts)
+            rejects = d.rejects
+            if chain == S.ETHEREUM:
+                rejects = rejects.unionByName(D.overflow_rejects(d))
+            reject_parts.append(rejects)
+        sinks.write_batch(D.union_alerts(*reject_parts), out.rejects, batch_id)
+        sinks.write_batch(D.union_alerts(*alert_parts), out.alert_rows, batch_id)
+    finally:
+        for h in held:
+            h.unpersist()
+    written = spark.read.parquet(sinks.batch_path(out.alert_rows, batch_id)).select(*S.ALERT_COLUMNS)
+    sinks.write_alerts(written, out.alerts, batch_id)
+    sinks.alert_audit(written, out.audit, batch_id)
+    return written
+
+
 def run_supplied_batch(
     spark: SparkSession,
     messages: dict[str, DataFrame],

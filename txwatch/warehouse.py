@@ -322,17 +322,27 @@ def alert_envelope(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def ethereum_detect(spark: SparkSession, warehouse: str, as_of=None, k: int = K, period_in_days: int = P) -> DataFrame:
-    """Ethereum alerts (value and gas-cost rules) against thresholds learned from history at ``as_of``."""
+    """Ethereum alerts (value and gas-cost rules) against thresholds learned from history at ``as_of``.
+
+    Writes the alerts, audit lines, rejects (with gas-cost overflows) and the threshold snapshot.
+    """
     as_of = _as_of(spark, warehouse, as_of)
-    th = D.learned_thresholds(_eth_history(spark, warehouse), None, as_of, k, period_in_days)
-    return D.detect_chain(_messages(spark, warehouse)[S.ETHEREUM], S.ETHEREUM, th).alerts
+    return J.run_detect_batch(
+        spark, {S.ETHEREUM: _messages(spark, warehouse)[S.ETHEREUM]}, _eth_history(spark, warehouse), None,
+        sinks.run_dir(spark, "ethereum-detect"), as_of, k, period_in_days,
+    )
 
 
 def bitcoin_detect(spark: SparkSession, warehouse: str, as_of=None, k: int = K, period_in_days: int = P) -> DataFrame:
-    """Bitcoin alerts (top-level input value) against the threshold learned from history at ``as_of``."""
+    """Bitcoin alerts (top-level input value) against the threshold learned from history at ``as_of``.
+
+    Writes the alerts, audit lines, rejects and the threshold snapshot.
+    """
     as_of = _as_of(spark, warehouse, as_of)
-    th = D.learned_thresholds(None, _btc_history(spark, warehouse), as_of, k, period_in_days)
-    return D.detect_chain(_messages(spark, warehouse)[S.BITCOIN], S.BITCOIN, th).alerts
+    return J.run_detect_batch(
+        spark, {S.BITCOIN: _messages(spark, warehouse)[S.BITCOIN]}, None, _btc_history(spark, warehouse),
+        sinks.run_dir(spark, "bitcoin-detect"), as_of, k, period_in_days,
+    )
 
 
 def detect_alerts(spark: SparkSession, warehouse: str, as_of=None, k: int = K, period_in_days: int = P) -> DataFrame:
@@ -391,9 +401,12 @@ def custom_rule(spark: SparkSession, warehouse: str, type_name: str = "ethereum_
 
 
 def detect_by_event_day(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Alerts checked against the threshold of each message's own event day: repeatable whatever the run time."""
+    """Alerts checked against the threshold of each message's own event day: repeatable whatever the run time.
+
+    Writes the alerts, audit lines and rejects.
+    """
     histories = {S.ETHEREUM: _eth_history(spark, warehouse), S.BITCOIN: _btc_history(spark, warehouse)}
-    return D.detect_by_event_day(spark, _messages(spark, warehouse), histories).alerts
+    return J.run_detect_by_event_day(spark, _messages(spark, warehouse), histories, sinks.run_dir(spark, "event-day"))
 
 
 # ---- streams ------------------------------------------------------------------------------
