@@ -78,6 +78,30 @@ class Outputs:
         return self.table(f"transactions_{chain}")
 
 
+def write_outputs(
+    spark: SparkSession, out: Outputs, batch_id, alerts: Sequence[DataFrame], rejects: Sequence[DataFrame]
+) -> DataFrame:
+    """Write one batch's rejects and alert rows, then its published texts and audit lines.
+
+    The texts and audit lines are written from the alert rows as stored, so the
+    three always agree. Returns the stored alert rows.
+    """
+    sinks.write_batch(D.union_alerts(*rejects), out.rejects, batch_id)
+    rows = D.union_alerts(*alerts) if alerts else spark.createDataFrame([], S.ALERT_SCHEMA)
+    sinks.write_batch(rows, out.alert_rows, batch_id)
+    written = spark.read.parquet(sinks.batch_path(out.alert_rows, batch_id)).select(*S.ALERT_COLUMNS)
+    sinks.write_alerts(written, out.alerts, batch_id)
+    sinks.alert_audit(written, out.audit, batch_id)
+    return written
+
+
+def chain_rejects(d, chain_rules: Sequence[R.Rule]) -> DataFrame:
+    """A chain's rejects, with gas-cost overflows when the gas rule is among its rules."""
+    if any(r is R.ETHEREUM_GAS_COST for r in chain_rules):
+        return d.rejects.unionByName(D.overflow_rejects(d))
+    return d.rejects
+
+
 def detect_and_write(
     spark: SparkSession,
     messages: dict[str, DataFrame],
@@ -89,35 +113,25 @@ def detect_and_write(
 ) -> DataFrame:
     """Validate the messages of each chain and check them against one threshold per rule; write every output.
 
-    Returns the alert rows as written.
+    Each chain's classified messages are persisted once and feed its alerts,
+    rejects and (optionally) typed table. Returns the alert rows as written.
     """
     held, alert_parts, reject_parts = [], [], []
-    for chain, m in messages.items():
-        d = ingest(m, chain)
-        d.classified.persist(StorageLevel.MEMORY_AND_DISK)
-        held.append(d.classified)
-        chain_rules = [r for r in (rules or R.BUILT_IN_RULES) if r.chain == chain]
-        if chain_rules:
-            alert_parts.append(D.detect_accepted(d.accepted, chain, thresholds, chain_rules))
-        rejects = d.rejects
-        if any(r is R.ETHEREUM_GAS_COST for r in chain_rules):
-            rejects = rejects.unionByName(D.overflow_rejects(d))
-        reject_parts.append(rejects)
-        if write_tables:
-            sinks.write_batch(d.accepted.drop("chain"), out.transactions(chain), batch_id)
     try:
-        sinks.write_batch(D.union_alerts(*reject_parts), out.rejects, batch_id)
-        if alert_parts:
-            sinks.write_batch(D.union_alerts(*alert_parts), out.alert_rows, batch_id)
-        else:
-            sinks.write_batch(spark.createDataFrame([], S.ALERT_SCHEMA), out.alert_rows, batch_id)
+        for chain, m in messages.items():
+            d = ingest(m, chain)
+            d.classified.persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(d.classified)
+            chain_rules = [r for r in (rules or R.BUILT_IN_RULES) if r.chain == chain]
+            if chain_rules:
+                alert_parts.append(D.detect_accepted(d.accepted, chain, thresholds, chain_rules))
+            reject_parts.append(chain_rejects(d, chain_rules))
+            if write_tables:
+                sinks.write_batch(d.accepted.drop("chain"), out.transactions(chain), batch_id)
+        return write_outputs(spark, out, batch_id, alert_parts, reject_parts)
     finally:
         for h in held:
             h.unpersist()
-    written = spark.read.parquet(sinks.batch_path(out.alert_rows, batch_id)).select(*S.ALERT_COLUMNS)
-    sinks.write_alerts(written, out.alerts, batch_id)
-    sinks.alert_audit(written, out.audit, batch_id)
-    return written
 
 
 def run_detect_batch(
@@ -162,19 +176,11 @@ def run_detect_by_event_day(
             held.append(d.classified)
             alerts, _ = D.event_day_alerts(spark, d.accepted, chain, histories[chain], k, period_in_days)
             alert_parts.append(alerts)
-            rejects = d.rejects
-            if chain == S.ETHEREUM:
-                rejects = rejects.unionByName(D.overflow_rejects(d))
-            reject_parts.append(rejects)
-        sinks.write_batch(D.union_alerts(*reject_parts), out.rejects, batch_id)
-        sinks.write_batch(D.union_alerts(*alert_parts), out.alert_rows, batch_id)
+            reject_parts.append(chain_rejects(d, R.chain_rules(chain)))
+        return write_outputs(spark, out, batch_id, alert_parts, reject_parts)
     finally:
         for h in held:
             h.unpersist()
-    written = spark.read.parquet(sinks.batch_path(out.alert_rows, batch_id)).select(*S.ALERT_COLUMNS)
-    sinks.write_alerts(written, out.alerts, batch_id)
-    sinks.alert_audit(written, out.audit, batch_id)
-    return written
 
 
 def run_supplied_batch(
