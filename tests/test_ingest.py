@@ -60,3 +60,34 @@ def test_dispositions_and_fields_match_brute_force(spark, folder, chain):
     assert got_rows == exp_rows
     statuses = {r[3] for r in got_rows}
     assert S.ACCEPTED in statuses and S.MALFORMED in statuses
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_malformed_fields_match_brute_force(spark, folder):
+    import json
+    from collections import Counter
+    from decimal import Decimal
+
+    from brute_ingest import BAD, read, seconds
+    from txwatch import warehouse as W
+    from txwatch.operators.validate import NOT_AN_OBJECT, TIME_OUT_OF_RANGE
+
+    expected = Counter()
+    for chain, table in TABLES.items():
+        rows = [r.asDict() for r in read_messages(spark, str(data_dir() / folder / f"{table}.parquet")).collect()]
+        for r in dedup(rows):
+            try:
+                obj = json.loads(r["payload"], parse_float=Decimal)
+            except (ValueError, TypeError):
+                obj = None
+            if not isinstance(obj, dict):
+                expected[(chain, NOT_AN_OBJECT)] += 1
+                continue
+            key = obj.get("timestamp", obj.get("block_timestamp")) if ("timestamp" in obj or "block_timestamp" in obj) else None
+            if ("timestamp" in obj or "block_timestamp" in obj) and seconds(key) is None:
+                expected[(chain, TIME_OUT_OF_RANGE)] += 1
+            for name, kind in S.CHAIN_FIELDS[chain]:
+                if read(kind, obj.get(name)) is BAD:
+                    expected[(chain, name)] += 1
+    got = {(r.chain, r.field): r.messages for r in W.malformed_fields(spark, str(data_dir() / folder)).collect()}
+    assert got == dict(expected)

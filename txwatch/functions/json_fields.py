@@ -116,6 +116,16 @@ def _typed_sql(s: str, kind: object, depth: int = 0) -> tuple[str, str]:
     return v, f"({s} IS NOT NULL AND ({v}) IS NULL)"
 
 
+def field_flags(parsed: str, fields: list[tuple[str, object]]) -> dict[str, Column]:
+    """Per field, a flag that is true when the field is present but cannot be read as its type."""
+    out = {}
+    for name, kind in fields:
+        _, bad = _typed_sql(f"{_q(parsed)}.{_q(name)}", kind)
+        if bad != "false":
+            out[name] = F.expr(bad)
+    return out
+
+
 def typed_fields(parsed: str, fields: list[tuple[str, object]]) -> tuple[dict[str, Column], Column]:
     """Typed field columns by name, and one flag: some present field is unreadable.
 

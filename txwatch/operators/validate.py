@@ -73,6 +73,27 @@ def classify(messages: DataFrame, chain: str, skew: str = DEFAULT_SKEW) -> DataF
     return _barrier(decided, messages.columns, ["event_time", "status", "tx"])
 
 
+NOT_AN_OBJECT = "(not one JSON object)"
+TIME_OUT_OF_RANGE = "(event time out of range)"
+
+
+def unreadable_fields(messages: DataFrame, chain: str) -> DataFrame:
+    """One row per malformed message and cause: ``chain, item_id, field``.
+
+    The cause is each payload field that is present but unreadable, or one of
+    ``(not one JSON object)`` and ``(event time out of range)``.
+    """
+    fields = S.CHAIN_FIELDS[chain]
+    p = _parsed(messages, chain)
+    structural = J.structurally_bad(F.col("_p"), F.col("payload"))
+    secs = ET.raw_seconds(F.col("_p"))
+    out_of_range = ~structural & secs.isNotNull() & ~ET.seconds_in_range(secs)
+    causes = [F.when(structural, F.lit(NOT_AN_OBJECT)), F.when(out_of_range, F.lit(TIME_OUT_OF_RANGE))]
+    causes += [F.when(~structural & flag, F.lit(name)) for name, flag in J.field_flags("_p", fields).items()]
+    found = p.select("chain", "item_id", F.filter(F.array(*causes), lambda c: c.isNotNull()).alias("_c"))
+    return _barrier(found, ["chain", "item_id"], ["_c"]).select("chain", "item_id", F.explode("_c").alias("field"))
+
+
 def _barrier(df: DataFrame, keep: list[str], wrapped: list[str]) -> DataFrame:
     """Pass columns through a one-row ``explode``.
 

@@ -15,7 +15,7 @@ from txwatch.functions import event_time as ET
 from txwatch.functions import json_fields as J
 from txwatch.operators.dedup import dedup_messages
 from txwatch.operators.thresholds import utc_day
-from txwatch.operators.validate import DEFAULT_SKEW, Dispositions, validate
+from txwatch.operators.validate import DEFAULT_SKEW, Dispositions, unreadable_fields, validate
 
 
 def ingest(messages: DataFrame, chain: str, skew: str = DEFAULT_SKEW) -> Dispositions:
@@ -57,6 +57,17 @@ def drop_stale(timed: DataFrame, skew: str = DEFAULT_SKEW) -> DataFrame:
     return timed.where(F.col("event_time").isNotNull() & ~ET.is_stale(F.col("event_time"), F.col("publish_time"), skew))
 
 
+def malformed_fields(messages: DataFrame, chain: str) -> DataFrame:
+    """Per chain and cause, how many deduplicated messages are malformed for it.
+
+    A message with two unreadable fields counts once for each. The count is a
+    map-side combined aggregation, so a cause shared by most messages costs one
+    row per map task in the shuffle.
+    """
+    deduped = dedup_messages(messages.where(F.col("chain") == chain))
+    return unreadable_fields(deduped, chain).groupBy("chain", "field").agg(F.count(F.lit(1)).alias("messages"))
+
+
 def reject_counts(rejects: DataFrame) -> DataFrame:
     """Rejected messages per chain, reason and UTC publish day (null day for a null publish time)."""
     return rejects.groupBy("chain", "reason", utc_day(F.col("publish_time")).alias("day")).agg(

@@ -241,6 +241,12 @@ def quarantine_bad_records(spark: SparkSession, warehouse: str) -> DataFrame:
     return _ingest_run(spark, warehouse)["rejects"].select("chain", "item_id", "publish_time", "payload", "reason")
 
 
+def malformed_fields(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Monitoring: per chain and payload field, how many messages are malformed because of it."""
+    m = _messages(spark, warehouse)
+    return I.malformed_fields(m[S.ETHEREUM], S.ETHEREUM).unionByName(I.malformed_fields(m[S.BITCOIN], S.BITCOIN))
+
+
 def reject_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     """Monitoring: rejected messages per chain, reason and UTC publish day."""
     m = _messages(spark, warehouse)
