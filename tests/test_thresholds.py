@@ -152,3 +152,10 @@ def test_salted_top_k_equals_single_round(spark, monkeypatch):
         for r in TH.sweep(spark, df, [R.ETHEREUM_VALUE], as_of, [1, 5, 20], [2, 7]).collect()
     }
     assert salted == plain
+
+
+def test_lenient_replay_keeps_days_holding_only_nulls(spark):
+    rows = [("2024-02-01T01:00:00", None), ("2024-02-02T01:00:00", 5), ("2024-02-03T01:00:00", 7), ("2024-02-04T01:00:00", None)]
+    got = {r["day"]: r["threshold"] for r in TH.replay_daily(spark, eth(spark, rows), [R.ETHEREUM_VALUE], 2, 7, strict=False).collect()}
+    assert sorted(got) == [dt.date(2024, 2, d) for d in range(1, 5)]
+    assert [got[dt.date(2024, 2, d)] for d in range(1, 5)] == [10**21, 10**21, 5, 5]

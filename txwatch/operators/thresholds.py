@@ -304,13 +304,14 @@ def replay_daily(
     rules = list(rules)
     month = rules[0].month_column
     stacked = _stacked_metrics(history, rules).withColumn("day", utc_day(F.col("block_timestamp")))
-    if not strict:
-        stacked = stacked.where(F.col("m").isNotNull())
     keys = ["type", "day"] + (["month"] if month else [])
     daily = _per_day_top(stacked, k, keys)
 
     # Every history day keeps at least one row in ``daily``, so its few rows give the span.
     span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    if not strict:
+        # Nulls rank last, so the top k of the non-null values are still all kept.
+        daily = daily.where(F.col("m").isNotNull())
     days = span.select(F.explode(F.sequence("lo", F.date_add("hi", days_after))).alias("day"))
     per_rule = [F.struct(F.lit(r.type).alias("type"), F.lit(Decimal(r.default)).cast(S.AMOUNT).alias("default")) for r in rules]
     targets = days.select("day", F.explode(F.array(*per_rule)).alias("_r")).select("day", "_r.*")
