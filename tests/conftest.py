@@ -10,7 +10,7 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from txwatch.session import build_session  # noqa: E402
+from txwatch.session import build_session
 
 
 def data_dir() -> Path:
