@@ -132,12 +132,12 @@ def ethereum_gas_cost_threshold(spark: SparkSession, warehouse: str, as_of=None,
 
 
 def bitcoin_value_threshold(spark: SparkSession, warehouse: str, as_of=None, k: int = K, period_in_days: int = P) -> DataFrame:
-    """Bounded by month as the original detector does: the month of ``date(as_of) - k``."""
+    """The learned Bitcoin threshold at ``as_of`` (k-th largest input value), scan bounded by the month of ``date(as_of) - k``."""
     return _threshold(spark, warehouse, R.BITCOIN_VALUE, as_of, k, period_in_days)
 
 
 def bitcoin_value_threshold_p_bound(spark: SparkSession, warehouse: str, as_of=None, k: int = K, period_in_days: int = P) -> DataFrame:
-    """Bounded by the month of ``date(as_of) - P``, the bound the window implies."""
+    """The learned Bitcoin threshold with the month bound taken from ``date(as_of) - P``, as the window implies."""
     return _threshold(spark, warehouse, R.BITCOIN_VALUE, as_of, k, period_in_days, month_lookback_days=period_in_days)
 
 
