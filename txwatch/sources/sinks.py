@@ -59,15 +59,19 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, as in a local test, a fresh folder is created
-    and set as the checkpoint folder for this session.
+    Only a local session (``local[...]`` master, as in tests) may run without
+    one: it gets a fresh folder of its own, set as its checkpoint folder. On a
+    cluster a machine-local folder would not be seen by the executors, so a
+    missing setting is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
     current = spark.sparkContext.getCheckpointDir()
     if current:
-        return os.path.dirname(current.replace("file:", "", 1))
+        return current.rsplit("/", 1)[0]
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
     local = tempfile.mkdtemp(prefix="txwatch-")
     spark.sparkContext.setCheckpointDir(local)
     return local
