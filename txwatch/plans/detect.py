@@ -7,9 +7,9 @@ one per rule and day (``detect_by_event_day``).
 
 For one threshold per rule, the frame is folded into a single row by a global
 aggregate and read as a scalar subquery, computed once and inlined as a
-constant; the transaction side is never joined or shuffled for it. Each accepted row then yields zero or more
-alerts through one ``explode`` over the rules of its chain, and only rows that
-alert are encoded to JSON.
+constant; the transaction side is never joined or shuffled for it. Each
+accepted row then yields zero or more alerts through one ``explode`` over the
+rules of its chain, and only rows that alert are encoded to JSON.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from txwatch.plans.ingest import ingest
 
 @dataclass
 class Detection:
-    """Alerts of one chain, the rejects of that run, and the thresholds used."""
+    """Alert rows, the rejects of the same run, and the thresholds used."""
 
     alerts: DataFrame
     rejects: DataFrame
