@@ -89,6 +89,13 @@ def test_thresholds_refresh_after_24_hours(spark, sf001, scratch):
     parts[1].write.mode("append").parquet(src)
     run()
     now["t"] = start + dt.timedelta(hours=24)
+    # History grows before the next refresh: two made-up transfers of 10^30 wei on 2024-07-01.
+    big = (
+        spark.read.parquet(hist_dir).limit(2)
+        .withColumn("value", F.lit(Decimal(10**30)).cast("decimal(38,0)"))
+        .withColumn("block_timestamp", F.lit(start + dt.timedelta(hours=12)))
+    )
+    big.write.mode("append").parquet(hist_dir)
     parts[2].write.mode("append").parquet(src)
     run()
     snaps = spark.read.parquet(Outputs(root).thresholds)
@@ -97,7 +104,8 @@ def test_thresholds_refresh_after_24_hours(spark, sf001, scratch):
     assert [a for _, a in got] == [start, start + dt.timedelta(hours=24)]
     assert got[0][0] == 0 and got[1][0] > 0
     values = {r.first_batch_id: r.threshold for r in snaps.where(F.col("type") == "ethereum_anomalous_value").collect()}
-    assert all(isinstance(v, Decimal) for v in values.values())
+    # The first snapshot's window ends before the new rows; the refreshed one sees them.
+    assert values[got[0][0]] < 10**30 and values[got[1][0]] == 10**30
 
 
 def test_ingest_stream_equals_batch_dispositions(spark, sf001, scratch):
