@@ -119,3 +119,14 @@ def test_rules_ignore_status_and_coinbase(spark):
     got = D.detect_chain(_messages(spark, S.ETHEREUM, payloads), S.ETHEREUM, _thresholds(spark))
     assert got.alerts.count() == 1
     assert R.ETHEREUM_VALUE.type == "ethereum_anomalous_value"
+
+
+def test_value_boundary_is_inclusive(spark):
+    # Made-up thresholds of 10^21 wei for value; gas cost out of reach.
+    th = spark.createDataFrame(
+        [("ethereum_anomalous_value", Decimal(10**21), 7, 2), ("ethereum_anomalous_gas_cost", Decimal(10**30), 7, 2)],
+        "type string, threshold decimal(38,0), period_in_days int, number_of_transactions_above_threshold int",
+    )
+    payloads = [eth_payload(f"0xe{i}", 10**21 + d, 1, 1) for i, d in enumerate((-1, 0, 1))]
+    got = D.detect_chain(_messages(spark, S.ETHEREUM, payloads), S.ETHEREUM, th)
+    assert sorted(r.hash for r in got.alerts.collect()) == ["0xe1", "0xe2"]
