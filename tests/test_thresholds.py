@@ -159,3 +159,9 @@ def test_lenient_replay_keeps_days_holding_only_nulls(spark):
     got = {r["day"]: r["threshold"] for r in TH.replay_daily(spark, eth(spark, rows), [R.ETHEREUM_VALUE], 2, 7, strict=False).collect()}
     assert sorted(got) == [dt.date(2024, 2, d) for d in range(1, 5)]
     assert [got[dt.date(2024, 2, d)] for d in range(1, 5)] == [10**21, 10**21, 5, 5]
+
+
+def test_replay_with_one_day_windows_gives_defaults(spark):
+    rows = [("2024-02-01T01:00:00", 9), ("2024-02-02T01:00:00", 8), ("2024-02-03T01:00:00", 7)]
+    got = TH.replay_daily(spark, eth(spark, rows), [R.ETHEREUM_VALUE], 2, 1).collect()
+    assert sorted((r["day"], r["threshold"]) for r in got) == [(dt.date(2024, 2, d), 10**21) for d in (1, 2, 3)]
