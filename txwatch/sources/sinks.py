@@ -11,8 +11,8 @@ or ordering added: the same bytes a broker topic would carry.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,12 +78,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for one run of a job, inside the shared folder."""
-    base = shared_dir(spark)
-    if "://" in base and not base.startswith("file:"):
-        import uuid
-
-        return f"{base.rstrip('/')}/txwatch/{name}-{uuid.uuid4().hex}"
-    base = base.replace("file:", "", 1)
-    os.makedirs(os.path.join(base, "txwatch"), exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=os.path.join(base, "txwatch"))
+    """The path of a new folder for one run of a job, inside the shared folder; Spark creates it on the first write."""
+    return f"{shared_dir(spark).rstrip('/')}/txwatch/{name}-{uuid.uuid4().hex}"
