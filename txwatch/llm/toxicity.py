@@ -203,7 +203,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST
                 parts = parts_of(text)
                 if len(known) > 400_000:
                     known.clear()
-                for part in parts - known.keys():
+                for part in [p for p in parts if p not in known]:
                     known[part] = tuple(w for w in reader.words(part) if w in weights)
                 telling = set().union(*filter(None, map(known.__getitem__, parts)))
                 scores.append(1 / (1 + exp(-max(-30.0, min(30.0, slope * sum(weights[w] for w in sorted(telling)) + offset)))))
