@@ -24,9 +24,9 @@ from txwatch.llm.common import connected_components, in_blocks, runs, saved, sli
 from txwatch.llm.shingles import Shingler
 
 PERCENT = 80
-#: Shingles by which a class looks for others. Sets of up to ``5 * ROUTES`` shingles lose no link. For larger ones,
-#: all of these must be missing from the other set, which at a similarity of 0.8 happens about once in 100,000 pairs.
-ROUTES = 6
+#: Shingles by which a class looks for others. Sets of fewer than ``5 * ROUTES`` shingles lose no link. For larger ones,
+#: all of these must be missing from the other set, which at a similarity of 0.8 happens less than once in a billion pairs.
+ROUTES = 10
 #: Lists longer than this may be probed, not merged.
 PROBED = 256
 #: Classes that one task compares.
@@ -83,6 +83,7 @@ def links(sets: list[np.ndarray], percent: int = PERCENT) -> Iterator[tuple[int,
         return
     lists, limit = Lists(sets), 1 - percent / 100
     searched, settled, near = (np.zeros(len(sets), bool) for _ in range(3))
+    group = np.arange(len(sets))
     pending = list(range(len(sets) - 1, -1, -1))
     while pending:
         i = pending.pop()
@@ -96,8 +97,12 @@ def links(sets: list[np.ndarray], percent: int = PERCENT) -> Iterator[tuple[int,
         distance = 1 - shared / union
         reach = limit + (distance[linked].max() if linked.any() else -1)
         close = found[~linked & (found != i) & (distance <= reach + 1e-9)]
-        for j in found[linked].tolist():
+        # One link is enough for each group that this search joins to the set's own.
+        joined = np.unique(group[found[linked]])
+        joined = joined[joined != group[i]]
+        for j in joined.tolist():
             yield i, j
+        group[np.isin(group, joined)] = group[i]
         settled[found[linked]] = True
         again = close[settled[close] & ~near[close] & ~searched[close]]
         near[close] = True
