@@ -138,20 +138,14 @@ def test_sweep_equals_single_thresholds(spark):
             assert got[(k, p)] == TH.rule_threshold(df, R.ETHEREUM_VALUE, as_of, k, p).first()["threshold"]
 
 
-def test_salted_top_k_equals_single_round(spark, monkeypatch):
-    rows = [(f"2024-01-{d:02d}T{h:02d}:00:00", (d * 53 + h * 17) % 101) for d in range(1, 9) for h in range(24)]
+def test_replay_ignores_windows_after_the_last_day(spark):
+    """The last day holds one value and a null so far; only later days' windows would rank that null."""
+    rows = [("2024-02-01T01:00:00", 5), ("2024-02-01T02:00:00", 6), ("2024-02-08T01:00:00", 9), ("2024-02-08T02:00:00", None)]
     df = eth(spark, rows)
-    as_of = ts("2024-01-08T12:00:00")
-    plain = {
-        (r["number_of_transactions_above_threshold"], r["period_in_days"]): r["threshold"]
-        for r in TH.sweep(spark, df, [R.ETHEREUM_VALUE], as_of, [1, 5, 20], [2, 7]).collect()
-    }
-    monkeypatch.setattr(TH, "MAX_ROWS_PER_GROUP", 0)
-    salted = {
-        (r["number_of_transactions_above_threshold"], r["period_in_days"]): r["threshold"]
-        for r in TH.sweep(spark, df, [R.ETHEREUM_VALUE], as_of, [1, 5, 20], [2, 7]).collect()
-    }
-    assert salted == plain
+    got = {r["day"].day: r["threshold"] for r in TH.replay_daily(spark, df, [R.ETHEREUM_VALUE], 2, 7).collect()}
+    assert got == {d: TH.rule_threshold(df, R.ETHEREUM_VALUE, ts(f"2024-02-{d:02d}T00:00:00"), 2, 7).first()["threshold"] for d in range(1, 9)}
+    with pytest.raises(Exception, match="null"):
+        TH.replay_daily(spark, eth(spark, [*rows, ("2024-02-10T00:00:00", 1)]), [R.ETHEREUM_VALUE], 2, 7).collect()
 
 
 def test_lenient_replay_keeps_days_holding_only_nulls(spark):

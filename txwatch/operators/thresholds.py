@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txwatch import schemas as S
+from txwatch.operators.joins import materialize
 from txwatch.operators.rules import Rule
 
 UTC = dt.timezone.utc
@@ -192,8 +193,7 @@ def _stacked_metrics(history: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     return history.select(*cols, entry.alias("e")).select(*names, "e.*")
 
 
-# When one group's reducer could receive more rows than this, the top k is found in two rounds.
-MAX_ROWS_PER_GROUP = 2_000_000
+# Parts in which the first round ranks each group, so that no task gets all of a hot group's candidates.
 SALT_BUCKETS = 64
 
 
@@ -206,14 +206,9 @@ def _per_day_top(rows: DataFrame, k: int, keys: list[str]) -> DataFrame:
     """Top ``k`` rows of ``m`` (nulls last) per key group.
 
     Spark plans ``row_number() <= k`` with a map-side ``WindowGroupLimit``, so each
-    map task ships at most ``k`` rows per group however hot the group is, and a
-    group's reducer receives at most ``k`` x (input partitions) rows. When that
-    bound is large, one more round bounds the reducers too: first the top ``k``
-    per (group, salt) over ``SALT_BUCKETS`` salts from a hash of the row, then per
-    group.
+    map task ships at most ``k`` rows per group. The first round ranks each group in
+    ``SALT_BUCKETS`` parts by a hash of the row, the second ranks what they leave.
     """
-    if k * rows.rdd.getNumPartitions() <= MAX_ROWS_PER_GROUP:
-        return _top_per_group(rows, k, keys)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64("block_timestamp", "m"), F.lit(SALT_BUCKETS)))
     return _top_per_group(_top_per_group(salted, k, keys + ["_salt"]).drop("_salt"), k, keys)
 
@@ -305,7 +300,8 @@ def replay_daily(
     month = rules[0].month_column
     stacked = _stacked_metrics(history, rules).withColumn("day", utc_day(F.col("block_timestamp")))
     keys = ["type", "day"] + (["month"] if month else [])
-    daily = _per_day_top(stacked, k, keys)
+    # A few rows for each day, written once: the span of days and all windows are read from them.
+    daily = materialize(_per_day_top(stacked, k, keys))
 
     # Every history day keeps at least one row in ``daily``, so its few rows give the span.
     span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
@@ -325,6 +321,9 @@ def replay_daily(
             "m",
             F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", period_in_days - 1))).alias("target"),
         )
+        # Windows of days that are not asked for must not fail the job.
+        last = span.select(F.date_add("hi", days_after)).scalar()
+        fanned = fanned.where(F.col("target") <= last)
         if month:
             # Month bound as the refresh at the target's midnight would apply it.
             fanned = fanned.where(F.col("month") >= F.trunc(F.date_sub("target", k), "month"))

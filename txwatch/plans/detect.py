@@ -49,11 +49,16 @@ def learned_thresholds(
 ) -> DataFrame:
     """One row per rule: its threshold learned from its chain's history at ``as_of``."""
     frames = []
-    for rule in rules:
-        hist = eth_history if rule.chain == S.ETHEREUM else btc_history
-        if hist is None:
+    for chain, hist in ((S.ETHEREUM, eth_history), (S.BITCOIN, btc_history)):
+        own = [r for r in rules if r.chain == chain]
+        if hist is None or not own:
             continue
-        frames.append(TH.rule_threshold(hist, rule, as_of, k, period_in_days, month_lookback_days))
+        if len(own) == 1:
+            frames.append(TH.rule_threshold(hist, own[0], as_of, k, period_in_days, month_lookback_days))
+            continue
+        # One scan of the history serves all of its rules.
+        cells = TH.sweep(hist.sparkSession, hist, own, as_of, [k], [period_in_days], month_lookback_days)
+        frames.append(cells.select("type", "threshold", F.lit(TH.to_utc(as_of)).alias("as_of"), "period_in_days", "number_of_transactions_above_threshold"))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -61,12 +66,15 @@ def learned_thresholds(
 
 
 def one_row(thresholds: DataFrame, rules: Sequence[R.Rule]) -> DataFrame:
-    """Fold per-rule rows into one row of columns ``t{i}, p{i}, k{i}`` (a global aggregate: one row)."""
+    """Fold per-rule rows into one row of columns ``t{i}, p{i}, k{i}`` (a global aggregate: one row).
+
+    A rule without a threshold fails the job, as it would otherwise never alert.
+    """
     aggs = []
     for i, rule in enumerate(rules):
         hit = F.col("type") == F.lit(rule.type)
         aggs += [
-            F.max(F.when(hit, F.col("threshold"))).alias(f"t{i}"),
+            F.coalesce(F.max(F.when(hit, F.col("threshold"))), F.raise_error(F.lit(f"no threshold for {rule.type}")).cast(S.AMOUNT)).alias(f"t{i}"),
             F.max(F.when(hit, F.col("period_in_days"))).alias(f"p{i}"),
             F.max(F.when(hit, F.col("number_of_transactions_above_threshold"))).alias(f"k{i}"),
         ]
