@@ -66,6 +66,12 @@ SEC = int((T0 - EPOCH).total_seconds())
         ('{"block_timestamp": %d, "gas": "21000", "extra": {"a": [1]}}' % SEC, S.ACCEPTED, T0),
         ('{"block_timestamp": %d, "gas": "lots"}' % SEC, S.MALFORMED, T0),
         ('{"block_timestamp": %d, "gas": true}' % SEC, S.MALFORMED, T0),
+        ('{"block_timestamp": %d, "gas": "12d"}' % SEC, S.MALFORMED, T0),               # no number in JSON
+        ('{"timestamp": "NaN", "block_timestamp": %d}' % SEC, S.STALE, EPOCH),
+        ('{"block_timestamp": %d} junk' % SEC, S.MALFORMED, None),                      # text after the object
+        ('{"block_timestamp": %d}{"block_timestamp": 1}' % SEC, S.MALFORMED, None),
+        ('{"block_timestamp": %d}, {"block_timestamp": 1}' % SEC, S.MALFORMED, None),
+        ('{"block_timestamp": %d, "from_address_label": "a}{b"}' % SEC, S.ACCEPTED, T0),
         ('{"type": "transaction", "hash": "0x1", "n', S.MALFORMED, None),               # truncated
         ("", S.MALFORMED, None),
         ("null", S.MALFORMED, None),
@@ -107,9 +113,10 @@ def test_assign_event_time_keeps_every_row(spark):
 def test_fractions_and_exponents_are_truncated(spark):
     payload = (
         '{"block_timestamp": %d, "value": 12345678901234567890123.9, "gas_price": 1.5e20, '
-        '"gas": 1e3, "receipt_gas_used": -1.5, "transaction_index": "7"}' % SEC
+        '"gas": 1e3, "nonce": 3, "receipt_cumulative_gas_used": 9007199254740993.5, "receipt_gas_used": -1.5, "transaction_index": "7"}' % SEC
     )
     r = I.ingest(msgs(spark, [("ethereum", "x", T0, payload)]), "ethereum").accepted.first()
+    assert r.receipt_cumulative_gas_used == 9007199254740993
     assert (r.value, r.gas_price, r.gas, r.receipt_gas_used, r.transaction_index) == (
         12345678901234567890123, 150000000000000000000, 1000, -1, 7
     )

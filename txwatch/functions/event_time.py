@@ -17,6 +17,10 @@ from pyspark.sql import types as T
 from txwatch.schemas import MAX_EPOCH_SECONDS
 
 
+#: Names such as ``NaN`` and suffixes such as ``12d`` are text here, though Java reads them as numbers.
+NUMERAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def time_key(parsed: Column) -> Column:
     """The VARIANT of the deciding time key; SQL null only when neither key is present."""
     return F.coalesce(parsed.getField("timestamp"), parsed.getField("block_timestamp"))
@@ -29,8 +33,8 @@ def raw_seconds(parsed: Column) -> Column:
     arrays read as 0.
     """
     key = time_key(parsed)
-    is_boolean = F.try_variant_get(key, "$", "string").isin("true", "false")
-    as_number = F.when(is_boolean, F.lit(0.0)).otherwise(F.coalesce(F.try_variant_get(key, "$", "double"), F.lit(0.0)))
+    is_number = F.try_variant_get(key, "$", "string").rlike(NUMERAL)
+    as_number = F.when(is_number, F.coalesce(F.try_variant_get(key, "$", "double"), F.lit(0.0))).otherwise(F.lit(0.0))
     return F.when(key.isNotNull(), as_number)
 
 

@@ -74,9 +74,16 @@ def _q(name: str) -> str:
 PLAIN_NUMBER = r"'^\\s*([+-]?[0-9]+)(\\.[0-9]*)?\\s*$'"
 
 
+# A numeral with an exponent; Java also reads names and type suffixes (``12d``) as numbers, which JSON does not.
+WITH_EXPONENT = r"'^\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)[eE][+-]?[0-9]+\\s*$'"
+
+
 def read_long_sql(s: str) -> str:
     """SQL: text to BIGINT -- integers, quoted or not; fractions and exponents truncated toward zero; else null."""
-    return f"coalesce(try_cast({s} AS BIGINT), try_cast(try_cast({s} AS DOUBLE) AS BIGINT))"
+    return (
+        f"coalesce(try_cast(regexp_extract({s}, {PLAIN_NUMBER}, 1) AS BIGINT), "
+        f"CASE WHEN {s} RLIKE {WITH_EXPONENT} THEN try_cast(try_cast({s} AS DOUBLE) AS BIGINT) END)"
+    )
 
 
 def read_amount_sql(s: str) -> str:
@@ -86,7 +93,7 @@ def read_amount_sql(s: str) -> str:
     """
     return (
         f"coalesce(try_cast(regexp_extract({s}, {PLAIN_NUMBER}, 1) AS DECIMAL(38,0)), "
-        f"CASE WHEN {s} RLIKE '[eE]' THEN try_cast(try_cast({s} AS DOUBLE) AS DECIMAL(38,0)) END)"
+        f"CASE WHEN {s} RLIKE {WITH_EXPONENT} THEN try_cast(try_cast({s} AS DOUBLE) AS DECIMAL(38,0)) END)"
     )
 
 
@@ -143,9 +150,18 @@ def typed_fields(parsed: str, fields: list[tuple[str, object]]) -> tuple[dict[st
 
 
 def structurally_bad(parsed: Column, payload: Column) -> Column:
-    """Not one JSON object: unparsable, empty, ``null``, an array, or a shape mismatch."""
+    """Not one JSON object: unparsable, empty, ``null``, an array, a shape mismatch, or text after the object.
+
+    The parser stops at the end of the first object. Text after it shows at the
+    payload's end, unless that is another object. Where one may follow, a second,
+    shallow parse counts the objects.
+    """
+    objects = F.size(F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<struct<_ string>>"))
+    several = F.when(payload.rlike(r"\}\s*,?\s*\{"), F.coalesce(objects != 1, F.lit(True))).otherwise(F.lit(False))
     return (
         parsed.isNull()
         | parsed.getField(CORRUPT).isNotNull()
         | ~payload.rlike(r"^[ \t\r\n]*\{")
+        | ~payload.rlike(r"\}[ \t\r\n]*$")
+        | several
     )

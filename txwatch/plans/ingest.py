@@ -45,8 +45,8 @@ def assign_event_time(messages: DataFrame) -> DataFrame:
     parsed = F.from_json(
         F.col("payload"), schema, {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": J.CORRUPT}
     )
-    p = messages.select("chain", "item_id", "publish_time", F.explode(F.array(parsed)).alias("_p"))
-    bad = F.col("_p").isNull() | F.col("_p").getField(J.CORRUPT).isNotNull()
+    p = messages.select("chain", "item_id", "publish_time", "payload", F.explode(F.array(parsed)).alias("_p"))
+    bad = J.structurally_bad(F.col("_p"), F.col("payload"))
     return p.select(
         "chain", "item_id", "publish_time", F.when(~bad, ET.event_time(F.col("_p"))).alias("event_time")
     )
