@@ -1,9 +1,12 @@
 """Streaming jobs: stream equals batch, restart neither loses nor repeats, thresholds refresh on the clock."""
 
 import datetime as dt
+import json
 import os
+import time
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows_of
@@ -152,3 +155,44 @@ def test_kafka_records_map_onto_the_message_schema(spark):
     got = sorted((tuple(r) for r in kafka_messages(records, "ethereum").collect()), key=repr)
     assert kafka_messages(records, "ethereum").schema.simpleString() == S.MESSAGE_SCHEMA.simpleString()
     assert got == sorted([("ethereum", None, t, "{}"), ("ethereum", "abc", t, '{"hash": "0x1"}')], key=repr)
+
+
+def _payload(n: int, seconds: int) -> str:
+    return json.dumps({"hash": f"0x{n}", "value": 10**30, "block_timestamp": seconds})
+
+
+def _write_one(spark, folder, rows):
+    spark.createDataFrame(rows, S.MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    time.sleep(1.1)
+
+
+def test_messages_without_publish_time_cost_no_later_ones(spark, scratch):
+    """Several made-up files per source; the first holds messages without a publish time."""
+    at = dt.datetime(2024, 7, 3, 12, tzinfo=dt.timezone.utc)
+    folder, second = f"{scratch}/eth", int(at.timestamp())
+    row = lambda i, minute, n: (S.ETHEREUM, i, None if minute is None else at + dt.timedelta(minutes=minute), _payload(n, second))
+    _write_one(spark, folder, [row("a", 0, 1), row("n", None, 2)])
+    _write_one(spark, folder, [row("b", 1, 3), row("a", 2, 1)])
+    _write_one(spark, folder, [row("c", 2, 4), row("n", None, 2), row(None, 1, 5), row(None, 1, 5)])
+    _write_one(spark, folder, [row("d", 3, 6), row("a", 60 * 13, 1)])
+    SJ.run_to_end(SJ.start_dedup_stream(spark, {S.ETHEREUM: folder}, f"{scratch}/out", max_files_per_trigger=1))
+    ids = [r.item_id for r in spark.read.parquet(Outputs(f"{scratch}/out").messages).collect()]
+    assert sorted(i or "-" for i in ids) == ["-", "-", "a", "a", "b", "c", "d", "n"]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Tokyo"])
+def test_thresholds_hold_for_later_batches_in_any_time_zone(spark, scratch, zone, monkeypatch):
+    at = dt.datetime(2024, 7, 3, 12, tzinfo=dt.timezone.utc)
+    folder, history, published = f"{scratch}/eth", f"{scratch}/history", []
+    spark.createDataFrame([(at - dt.timedelta(days=1), Decimal(5), Decimal(1), 1)], "block_timestamp timestamp, value decimal(38,0), gas_price decimal(38,0), receipt_gas_used long").write.parquet(history)
+    for n in range(3):
+        _write_one(spark, folder, [(S.ETHEREUM, f"m{n}", at, _payload(n, int(at.timestamp())))])
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        q = SJ.start_detect_stream(spark, {S.ETHEREUM: folder}, {S.ETHEREUM: history}, f"{scratch}/out", clock=lambda: at, max_files_per_trigger=1, publish=lambda alerts, _: published.extend(r.hash for r in alerts.collect()))
+        SJ.run_to_end(q)
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert sorted(h for h in published) == ["0x0", "0x1", "0x2"]

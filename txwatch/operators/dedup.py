@@ -11,9 +11,11 @@ task forwards at most one row per id however hot that id is. Rows with a null
 id get a per-row key, so they spread over all reducers instead of piling into
 one task.
 
-Streaming: ``dropDuplicatesWithinWatermark`` on ``publish_time`` keeps the first
-delivery of each id and forgets an id once the watermark has passed its
-publish time by the horizon (12 hours by default), so state stays bounded.
+Streaming: each micro-batch is deduplicated in the same way, and ids that an
+earlier batch kept within the horizon (12 hours of publish time by default) are
+left out. What a batch keeps is stored under its batch id and read back from
+there, so it is also the record of ids that later batches look at. No message is
+ever dropped for being late, and a retried batch stores the same rows again.
 """
 
 from __future__ import annotations
@@ -21,6 +23,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txwatch.schemas import MESSAGE_COLUMNS
+from txwatch.sources import sinks
+
 DEFAULT_HORIZON = "12 hours"
 
 
@@ -34,27 +39,23 @@ def dedup_messages(messages: DataFrame) -> DataFrame:
     return keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*cols)
 
 
-def with_dedup_time(messages: DataFrame, horizon: str = DEFAULT_HORIZON) -> DataFrame:
-    """Watermark a message stream on publish time (arrival time when there is none).
+def keep_new(batch: DataFrame, path: str, batch_id: int, horizon: str = DEFAULT_HORIZON) -> DataFrame:
+    """Store the messages of a micro-batch that no batch before it has kept, and return them as stored.
 
-    Apply it to each source before a union: Spark then keeps the slowest
-    source's watermark, so one lagging source does not make its own messages late.
+    A message without a publish time counts as within the horizon of every
+    stored one that is read.
     """
-    return messages.withColumn(
-        "_dedup_time", F.coalesce(F.col("publish_time"), F.current_timestamp())
-    ).withWatermark("_dedup_time", horizon)
-
-
-def dedup_stream(messages: DataFrame, horizon: str = DEFAULT_HORIZON) -> DataFrame:
-    """Streaming form: first delivery per non-null ``(chain, item_id)`` within the horizon.
-
-    A row with a null id gets a fresh key, so it is never merged. ``messages``
-    may already carry ``with_dedup_time``; otherwise it is added here.
-    """
-    if "_dedup_time" not in messages.columns:
-        messages = with_dedup_time(messages, horizon)
-    cols = [c for c in messages.columns if c != "_dedup_time"]
-    keyed = messages.withColumn(
-        "_dedup_key", F.coalesce(F.col("item_id"), F.concat(F.lit("\u0000"), F.expr("uuid()")))
-    )
-    return keyed.dropDuplicatesWithinWatermark(["chain", "_dedup_key"]).select(*cols)
+    spark = batch.sparkSession
+    new = dedup_messages(batch)
+    stored = sinks.read_earlier(spark, path, batch_id)
+    if stored is not None:
+        first = batch.agg(F.unix_micros(F.min("publish_time"))).first()[0]
+        known = stored.where("item_id is not null").select(F.col("chain").alias("_chain"), F.col("item_id").alias("_id"), F.col("publish_time").alias("_time"))
+        if first is not None:
+            known = known.where(F.col("_time").isNull() | (F.col("_time") >= F.timestamp_micros(F.lit(first)) - F.expr(f"INTERVAL {horizon}")))
+        mine, theirs = F.col("publish_time"), F.col("_time")
+        apart = (mine > theirs + F.expr(f"INTERVAL {horizon}")) | (theirs > mine + F.expr(f"INTERVAL {horizon}"))
+        same = (F.col("chain") == F.col("_chain")) & (F.col("item_id") == F.col("_id")) & ~F.coalesce(apart, F.lit(False))
+        new = new.join(known, same, "left_anti")
+    sinks.write_batch(new.select(*MESSAGE_COLUMNS), path, batch_id)
+    return spark.read.parquet(sinks.batch_path(path, batch_id))

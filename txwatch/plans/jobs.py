@@ -20,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +29,7 @@ from txwatch.operators import thresholds as TH
 from txwatch.plans import detect as D
 from txwatch.plans import snapshot as SN
 from txwatch.plans.ingest import ingest
+from txwatch.operators.validate import Dispositions
 from txwatch.sources import sinks
 
 
@@ -95,6 +95,13 @@ def write_outputs(
     return written
 
 
+def stored(d: Dispositions, out: Outputs, batch_id) -> Dispositions:
+    """Write a chain's classified messages once; its alerts, rejects and typed table are read from there."""
+    path = sinks.batch_path(out.table(f"classified_{d.chain}"), batch_id)
+    d.classified.write.mode("overwrite").parquet(path)
+    return Dispositions(d.chain, d.classified.sparkSession.read.parquet(path))
+
+
 def chain_rejects(d, chain_rules: Sequence[R.Rule]) -> DataFrame:
     """A chain's rejects, with gas-cost overflows when the gas rule is among its rules."""
     if any(r is R.ETHEREUM_GAS_COST for r in chain_rules):
@@ -113,25 +120,19 @@ def detect_and_write(
 ) -> DataFrame:
     """Validate the messages of each chain and check them against one threshold per rule; write every output.
 
-    Each chain's classified messages are persisted once and feed its alerts,
+    Each chain's classified messages are written once and feed its alerts,
     rejects and (optionally) typed table. Returns the alert rows as written.
     """
-    held, alert_parts, reject_parts = [], [], []
-    try:
-        for chain, m in messages.items():
-            d = ingest(m, chain)
-            d.classified.persist(StorageLevel.MEMORY_AND_DISK)
-            held.append(d.classified)
-            chain_rules = [r for r in (rules or R.BUILT_IN_RULES) if r.chain == chain]
-            if chain_rules:
-                alert_parts.append(D.detect_accepted(d.accepted, chain, thresholds, chain_rules))
-            reject_parts.append(chain_rejects(d, chain_rules))
-            if write_tables:
-                sinks.write_batch(d.accepted.drop("chain"), out.transactions(chain), batch_id)
-        return write_outputs(spark, out, batch_id, alert_parts, reject_parts)
-    finally:
-        for h in held:
-            h.unpersist()
+    alert_parts, reject_parts = [], []
+    for chain, m in messages.items():
+        d = stored(ingest(m, chain), out, batch_id)
+        chain_rules = [r for r in (rules or R.BUILT_IN_RULES) if r.chain == chain]
+        if chain_rules:
+            alert_parts.append(D.detect_accepted(d.accepted, chain, thresholds, chain_rules))
+        reject_parts.append(chain_rejects(d, chain_rules))
+        if write_tables:
+            sinks.write_batch(d.accepted.drop("chain"), out.transactions(chain), batch_id)
+    return write_outputs(spark, out, batch_id, alert_parts, reject_parts)
 
 
 def run_detect_batch(
@@ -168,19 +169,13 @@ def run_detect_by_event_day(
 ) -> DataFrame:
     """Event-day detection with its outputs: alert rows and texts, audit lines and rejects."""
     out = Outputs(out_root)
-    held, alert_parts, reject_parts = [], [], []
-    try:
-        for chain, m in messages.items():
-            d = ingest(m, chain)
-            d.classified.persist(StorageLevel.MEMORY_AND_DISK)
-            held.append(d.classified)
-            alerts, _ = D.event_day_alerts(spark, d.accepted, chain, histories[chain], k, period_in_days)
-            alert_parts.append(alerts)
-            reject_parts.append(chain_rejects(d, R.chain_rules(chain)))
-        return write_outputs(spark, out, batch_id, alert_parts, reject_parts)
-    finally:
-        for h in held:
-            h.unpersist()
+    alert_parts, reject_parts = [], []
+    for chain, m in messages.items():
+        d = stored(ingest(m, chain), out, batch_id)
+        alerts, _ = D.event_day_alerts(spark, d.accepted, chain, histories[chain], k, period_in_days)
+        alert_parts.append(alerts)
+        reject_parts.append(chain_rejects(d, R.chain_rules(chain)))
+    return write_outputs(spark, out, batch_id, alert_parts, reject_parts)
 
 
 def run_supplied_batch(
@@ -199,18 +194,12 @@ def run_supplied_batch(
 def run_ingest(spark: SparkSession, messages: dict[str, DataFrame], out_root: str, batch_id=0) -> dict[str, DataFrame]:
     """Land messages as typed tables per chain plus one rejects table; returns the written tables."""
     out = Outputs(out_root)
-    held, rejects = [], []
-    try:
-        for chain, m in messages.items():
-            d = ingest(m, chain)
-            d.classified.persist(StorageLevel.MEMORY_AND_DISK)
-            held.append(d.classified)
-            sinks.write_batch(d.accepted.drop("chain"), out.transactions(chain), batch_id)
-            rejects.append(d.rejects)
-        sinks.write_batch(D.union_alerts(*rejects), out.rejects, batch_id)
-    finally:
-        for h in held:
-            h.unpersist()
+    rejects = []
+    for chain, m in messages.items():
+        d = stored(ingest(m, chain), out, batch_id)
+        sinks.write_batch(d.accepted.drop("chain"), out.transactions(chain), batch_id)
+        rejects.append(d.rejects)
+    sinks.write_batch(D.union_alerts(*rejects), out.rejects, batch_id)
     tables = {chain: sinks.read_table(spark, out.transactions(chain)) for chain in messages}
     tables["rejects"] = sinks.read_table(spark, out.rejects)
     return tables

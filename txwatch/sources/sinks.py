@@ -14,6 +14,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +57,16 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return df.drop("batch_id") if "batch_id" in df.columns else df
 
 
+def read_earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """What batches before ``batch_id`` wrote to a table, or None if there is no table yet."""
+    try:
+        return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 

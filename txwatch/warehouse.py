@@ -420,8 +420,8 @@ def detect_by_event_day(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def _sources(warehouse: str, chains=(S.ETHEREUM, S.BITCOIN)) -> dict[str, str]:
     names = {S.ETHEREUM: "eth_messages", S.BITCOIN: "btc_messages"}
-    # A glob, so the file source can watch a single file as well as a folder of files.
-    return {c: f"{warehouse.rstrip('/')}/{names[c]}*.parquet" for c in chains}
+    # A glob, so the file source can watch a single file as well as a folder; it matches this one name only.
+    return {c: f"{warehouse.rstrip('/')}/{names[c]}.parque[t]" for c in chains}
 
 
 def _histories(warehouse: str) -> dict[str, str]:
@@ -476,7 +476,7 @@ def ingest_stream(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def dedup_messages_stream(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Both message streams without repeated deliveries, into a Parquet file sink."""
+    """Both message streams without repeated deliveries, as a table of messages."""
     root = sinks.run_dir(spark, "dedup-stream")
     SJ.run_to_end(SJ.start_dedup_stream(spark, _sources(warehouse), root))
     return spark.read.parquet(J.Outputs(root).messages).select(*S.MESSAGE_COLUMNS)
