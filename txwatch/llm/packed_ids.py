@@ -10,6 +10,7 @@ ids before them there.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -69,11 +70,21 @@ def write_packed(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, i
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs as many tasks as there are cores.
         tokenizer = Tokenizer.from_str(model.value)
         width = bits_needed(max(tokenizer.get_vocab_size(), end_id + 1))
         end = np.array([end_id], "<u4").tobytes()
+
+        def encode(parts: list[str]) -> list[bytes]:
+            """Parts that differ in case or in a final comma or full stop are encoded once: the model folds case and sets signs apart."""
+            split = [(p[:-1], p[-1]) if p[-1:] in {",", "."} and p[-2:-1].isalpha() else (p, "") for p in parts]
+            split = [(word.lower() if word.isascii() and "<" not in word else word, sign) for word, sign in split]
+            words = list({word for word, _ in split} | {sign for _, sign in split})
+            ids = dict(zip(words, (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False))))
+            return [ids[word] + ids[sign] for word, sign in split]
+
         # No token spans white space, so the ids of a text are those of its parts.
-        cache = PartCache(lambda parts: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)])
+        cache = PartCache(encode)
         shard, frame, before, held, ids, doc_ids = TaskContext.get().partitionId(), 0, 0, 0, [], []
 
         def close() -> pa.RecordBatch:
