@@ -57,6 +57,16 @@ def slices(texts: list, most: int = 1 << 21) -> Iterator[tuple[int, int]]:
         yield begin, len(texts)
 
 
+_kept: dict[str, tuple] = {}
+
+
+def kept(kind: str, key: str, make: Callable[[], object]):
+    """What ``make`` gives, kept in this Python worker for later tasks that ask for the same ``key``; one for each kind."""
+    if kind not in _kept or _kept[kind][0] != key:
+        _kept[kind] = key, make()
+    return _kept[kind][1]
+
+
 class PartCache:
     """The packed ids of text parts met so far, kept under a fixed number of entries.
 

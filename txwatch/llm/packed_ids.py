@@ -10,6 +10,7 @@ ids before them there.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txwatch.llm.common import PartCache, shuffle_partitions, slices
+from txwatch.llm.common import PartCache, kept, shuffle_partitions, slices
 
 FRAME_IDS = 1 << 18
 FRAMES = "shard int, frame int, before long, n_ids long, width int, doc_ids array<long>, starts array<int>, payload binary"
@@ -60,7 +61,8 @@ def write_packed(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, i
     """
     spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as f:
-        model = spark.sparkContext.broadcast(f.read())
+        text = f.read()
+    model, digest = spark.sparkContext.broadcast(text), hashlib.sha256(text.encode()).hexdigest()
     ordered = (
         docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
         .repartitionByRange(shuffle_partitions(spark), "doc_id")
@@ -71,7 +73,7 @@ def write_packed(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, i
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs as many tasks as there are cores.
-        tokenizer = Tokenizer.from_str(model.value)
+        tokenizer = kept("tokenizer", digest, lambda: Tokenizer.from_str(model.value))
         width = bits_needed(max(tokenizer.get_vocab_size(), end_id + 1))
         end = np.array([end_id], "<u4").tobytes()
 
@@ -84,7 +86,7 @@ def write_packed(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, i
             return [ids[word] + ids[sign] for word, sign in split]
 
         # No token spans white space, so the ids of a text are those of its parts.
-        cache = PartCache(encode)
+        cache = kept("tokenizer's parts", digest, lambda: PartCache(encode))
         shard, frame, before, held, ids, doc_ids = TaskContext.get().partitionId(), 0, 0, 0, [], []
 
         def close() -> pa.RecordBatch:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txwatch.llm.common import PartCache, slices
+from txwatch.llm.common import PartCache, kept, slices
 
 #: How a text is split before its pieces are encoded.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -184,12 +184,13 @@ def encode_and_decode(docs: DataFrame, ranks_path: str, id_column: str = "doc_id
     spark = docs.sparkSession
     ranks = read_ranks(ranks_path)
     shared = spark.sparkContext.broadcast((ranks, last_merges(ranks)))
+    digest = hashlib.sha256(b"\n".join(sorted(ranks, key=ranks.get))).hexdigest()
     fields = [("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())] + [("token_ids", pa.list_(pa.int32()))] * with_ids
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
 
-        encoder = Encoder(*shared.value)
+        encoder = kept("encoder", digest, lambda: Encoder(*shared.value))
         pieces, irregular = regex.compile(SPLIT).findall, regex.compile(IRREGULAR).search
         vocabulary = encoder.tokens.__getitem__
 
@@ -198,7 +199,7 @@ def encode_and_decode(docs: DataFrame, ranks_path: str, id_column: str = "doc_id
             found = {piece: np.array(ids, "<u4").tobytes() for piece, ids in encoder.encode_all(set().union(*split)).items()}
             return [b"".join(map(found.__getitem__, s)) for s in split]
 
-        cache = PartCache(encode)
+        cache = kept("encoder's parts", digest, lambda: PartCache(encode))
 
         def parts(text: str) -> list[str]:
             """Parts that the pattern would never match across: words with the space before them, and line breaks."""
