@@ -70,21 +70,26 @@ def kept(kind: str, key: str, make: Callable[[], object]):
 class PartCache:
     """The packed ids of text parts met so far, kept under a fixed number of entries.
 
-    ``encode`` gets the parts that are not known yet and returns their ids as
-    bytes. When the cache is full, only the parts of the current texts stay.
+    ``split`` gives the pieces of a part, which are encoded apart; splitting a
+    piece again must give that piece alone. ``encode`` gets the pieces that are
+    not known yet and returns their ids as bytes. When the cache is full, only
+    the parts of the current texts stay.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], most: int = 400_000):
-        self.encode, self.most, self.known = encode, most, {}
+    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable[bytes]], most: int = 800_000):
+        self.split, self.encode, self.most, self.known = split, encode, most, {}
 
     def ids(self, texts: list[list[str]]) -> list[bytes]:
         """The ids of each text, given as its parts."""
-        parts = set().union(*texts) if texts else set()
+        parts = set().union(*texts)
         if len(self.known) + len(parts) > self.most:
             self.known = {p: self.known[p] for p in parts if p in self.known}
-        new = [p for p in parts if p not in self.known]
-        self.known.update(zip(new, self.encode(new)))
-        get = self.known.__getitem__
+        known = self.known
+        new = {p: self.split(p) for p in parts.difference(known)}
+        pieces = list(set().union(*new.values()).difference(known))
+        known.update(zip(pieces, self.encode(pieces)))
+        get = known.__getitem__
+        known.update([(p, b"".join(map(get, own))) for p, own in new.items()])
         return [b"".join(map(get, t)) for t in texts]
 
 

@@ -11,8 +11,10 @@ ids before them there.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -52,6 +54,17 @@ def unpack(payload: bytes, width: int, start: int, count: int) -> np.ndarray:
     return ((value >> shift) & np.uint64((1 << width) - 1)).astype(np.uint32)
 
 
+def is_plain(word: str) -> bool:
+    """Whether a word is Latin letters in lower case, which the tokenizer neither rewrites nor splits before merging."""
+    return word.isalpha() and max(word) < "\u0250" and word == word.lower()
+
+
+def for_plain_words(tokenizer: str) -> str:
+    """A tokenizer's description without the steps that leave plain words as they are."""
+    bytes_only = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+    return json.dumps(json.loads(tokenizer) | {"normalizer": None, "pre_tokenizer": bytes_only})
+
+
 def write_packed(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> None:
     """Encode each text, append ``end_id``, and write the ids in ascending order of ``id_column``.
 
@@ -74,19 +87,25 @@ def write_packed(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, i
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs as many tasks as there are cores.
         tokenizer = kept("tokenizer", digest, lambda: Tokenizer.from_str(model.value))
+        letters = kept("tokenizer of plain words", digest, lambda: Tokenizer.from_str(for_plain_words(model.value)))
         width = bits_needed(max(tokenizer.get_vocab_size(), end_id + 1))
         end = np.array([end_id], "<u4").tobytes()
 
-        def encode(parts: list[str]) -> list[bytes]:
-            """Parts that differ in case or in a final comma or full stop are encoded once: the model folds case and sets signs apart."""
-            split = [(p[:-1], p[-1]) if p[-1:] in {",", "."} and p[-2:-1].isalpha() else (p, "") for p in parts]
-            split = [(word.lower() if word.isascii() and "<" not in word else word, sign) for word, sign in split]
-            words = list({word for word, _ in split} | {sign for _, sign in split})
-            ids = dict(zip(words, (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False))))
-            return [ids[word] + ids[sign] for word, sign in split]
+        def split(part: str) -> list[str]:
+            """A word in lower case and its final comma or full stop: the model folds case and sets signs apart."""
+            word, sign = (part[:-1], [part[-1]]) if part[-1:] in {",", "."} and part[-2:-1].isalpha() else (part, [])
+            return [word.lower() if word.isascii() and "<" not in word else word, *sign]
+
+        def encode(words: list[str]) -> list[bytes]:
+            plain = [w for w in words if is_plain(w)]
+            others = list(set(words).difference(plain))
+            found = {}
+            for encoder, some in (letters, plain), (tokenizer, others):
+                found.update(zip(some, (array("I", e.ids).tobytes() for e in encoder.encode_batch_fast(some, add_special_tokens=False))))
+            return [found[w] for w in words]
 
         # No token spans white space, so the ids of a text are those of its parts.
-        cache = kept("tokenizer's parts", digest, lambda: PartCache(encode))
+        cache = kept("tokenizer's parts", digest, lambda: PartCache(split, encode))
         shard, frame, before, held, ids, doc_ids = TaskContext.get().partitionId(), 0, 0, 0, [], []
 
         def close() -> pa.RecordBatch:

@@ -22,8 +22,6 @@ from txwatch.llm.common import PartCache, kept, slices
 
 #: How a text is split before its pieces are encoded.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: White space other than a single space or line break between two words.
-IRREGULAR = r"[^\S \n]|\s\s"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -175,6 +173,12 @@ class Editable:
         return [self.encoder.ranks[self.piece]] if self.piece in self.encoder.ranks else self.encoder.back(self.last)
 
 
+def evenly_spaced(text: str) -> bool:
+    """Whether a text is words with one space or line break between each two, and without null characters."""
+    words = text.split()
+    return len(" ".join(words)) == len(text) and text.count(" ") + text.count("\n") == len(words) - 1 and "\0" not in text
+
+
 def encode_and_decode(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text", with_ids: bool = False) -> DataFrame:
     """Each document's token count, the SHA-256 of its ids (little-endian, 32 bits) and of the bytes they decode to.
 
@@ -191,21 +195,18 @@ def encode_and_decode(docs: DataFrame, ranks_path: str, id_column: str = "doc_id
         import regex
 
         encoder = kept("encoder", digest, lambda: Encoder(*shared.value))
-        pieces, irregular = regex.compile(SPLIT).findall, regex.compile(IRREGULAR).search
+        pieces = regex.compile(SPLIT).findall
         vocabulary = encoder.tokens.__getitem__
 
         def encode(texts: list[str]) -> list[bytes]:
-            split = [[piece.encode() for piece in pieces(t)] for t in texts]
-            found = {piece: np.array(ids, "<u4").tobytes() for piece, ids in encoder.encode_all(set().union(*split)).items()}
-            return [b"".join(map(found.__getitem__, s)) for s in split]
+            found = encoder.encode_all({t.encode() for t in texts})
+            return [np.array(found[t.encode()], "<u4").tobytes() for t in texts]
 
-        cache = kept("encoder's parts", digest, lambda: PartCache(encode))
+        cache = kept("encoder's parts", digest, lambda: PartCache(pieces, encode))
 
         def parts(text: str) -> list[str]:
             """Parts that the pattern would never match across: words with the space before them, and line breaks."""
-            if irregular(text) or text[:1].isspace() or text[-1:].isspace():
-                return pieces(text)
-            return text.replace("\n", " \n ").replace(" ", "\0 ").replace("\0 \n\0 ", "\0\n\0").split("\0") if "\0" not in text else pieces(text)
+            return text.replace("\n", " \n ").replace(" ", "\0 ").replace("\0 \n\0 ", "\0\n\0").split("\0") if evenly_spaced(text) else pieces(text)
 
         for batch in batches:
             names, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
