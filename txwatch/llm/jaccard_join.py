@@ -26,7 +26,7 @@ from txwatch.llm.shingles import Shingler
 PERCENT = 80
 #: Shingles by which a class looks for others. Sets of fewer than ``5 * ROUTES`` shingles lose no link. For larger ones,
 #: all of these must be missing from the other set, which at a similarity of 0.8 happens less than once in a billion pairs.
-ROUTES = 10
+ROUTES = 13
 #: Lists longer than this may be probed, not merged.
 PROBED = 256
 #: Classes that one task compares.
