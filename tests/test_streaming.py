@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from helpers import rows_of
 from txwatch import schemas as S
 from txwatch import warehouse as W
+from txwatch.__main__ import main
 from txwatch.plans import detect as D
 from txwatch.plans.jobs import Outputs
 from txwatch.sources import sinks
@@ -196,3 +197,29 @@ def test_thresholds_hold_for_later_batches_in_any_time_zone(spark, scratch, zone
         monkeypatch.undo()
         time.tzset()
     assert sorted(h for h in published) == ["0x0", "0x1", "0x2"]
+
+
+def test_latency_is_recorded_once_and_kept_on_resuming(spark, sf0001, scratch):
+    root = os.path.join(scratch, "latency")
+    as_of = W.default_as_of(spark, sf0001)
+    first = W.alert_latency(spark, sf0001, as_of, root).collect()
+    assert first and rows_of(_alerts(spark, root)) == rows_of(W.detect_alerts(spark, sf0001, as_of))
+    for r in first:
+        assert r.detected_at is not None
+        if r.publish_time is None:
+            assert r.publish_delay is None and r.detection_delay is None
+        else:
+            assert r.publish_delay == pytest.approx((r.publish_time - r.event_time).total_seconds())
+            assert r.detection_delay == pytest.approx((r.detected_at - r.publish_time).total_seconds())
+    again = W.alert_latency(spark, sf0001, as_of + dt.timedelta(hours=1), root)
+    assert sorted(map(str, again.collect())) == sorted(map(str, first))
+
+
+def test_command_starts_the_detector(spark, sf0001, scratch):
+    root = os.path.join(scratch, "command")
+    sources, histories = W._sources(sf0001), W._histories(sf0001)
+    # Thresholds are learned at the current time, where the history holds no rows, so only the defaults apply.
+    main(["--ethereum-messages", sources[S.ETHEREUM], "--ethereum-history", histories[S.ETHEREUM], "--out", root, "--once"])
+    thresholds = {r.type for r in spark.read.parquet(Outputs(root).thresholds).collect()}
+    assert {"ethereum_anomalous_value", "ethereum_anomalous_gas_cost"} <= thresholds
+    assert sinks.read_table(spark, Outputs(root).messages).count() > 0

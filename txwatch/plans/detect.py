@@ -81,10 +81,13 @@ def one_row(thresholds: DataFrame, rules: Sequence[R.Rule]) -> DataFrame:
     return thresholds.agg(*aggs)
 
 
-def _alert_rows(df: DataFrame, chain: str, rules: Sequence[R.Rule], cols: list[tuple[Column, Column, Column]]) -> DataFrame:
+def _alert_rows(
+    df: DataFrame, chain: str, rules: Sequence[R.Rule], cols: list[tuple[Column, Column, Column]], also: Sequence[str] = ()
+) -> DataFrame:
     """Zero or more alert rows per transaction: one per rule whose condition holds.
 
-    ``cols`` gives, per rule, the threshold, P and k columns available on ``df``.
+    ``cols`` gives, per rule, the threshold, P and k columns available on ``df``;
+    ``also`` names further columns of ``df`` to keep.
     """
     hits = [
         F.when(
@@ -98,17 +101,20 @@ def _alert_rows(df: DataFrame, chain: str, rules: Sequence[R.Rule], cols: list[t
         "item_id",
         "hash",
         "event_time",
+        *also,
         F.explode(F.filter(F.array(*hits), lambda h: h.isNotNull())).alias("_a"),
-    ).select("chain", "item_id", F.col("_a.type").alias("type"), "hash", "event_time", F.col("_a.message").alias("message"))
+    ).select("chain", "item_id", F.col("_a.type").alias("type"), "hash", "event_time", F.col("_a.message").alias("message"), *also)
 
 
-def detect_accepted(accepted: DataFrame, chain: str, thresholds: DataFrame, rules: Sequence[R.Rule] | None = None) -> DataFrame:
-    """Alerts of accepted transactions of a chain against one threshold per rule."""
+def detect_accepted(
+    accepted: DataFrame, chain: str, thresholds: DataFrame, rules: Sequence[R.Rule] | None = None, also: Sequence[str] = ()
+) -> DataFrame:
+    """Alerts of accepted transactions of a chain against one threshold per rule, with the columns ``also`` kept."""
     rules = [r for r in (rules or R.BUILT_IN_RULES) if r.chain == chain]
     row = one_row(thresholds, rules)
     joined = R.attach_threshold(accepted, row)
     cols = [(F.col(f"t{i}"), F.col(f"p{i}"), F.col(f"k{i}")) for i in range(len(rules))]
-    return _alert_rows(joined, chain, rules, cols)
+    return _alert_rows(joined, chain, rules, cols, also)
 
 
 def overflow_rejects(d: Dispositions) -> DataFrame:

@@ -428,27 +428,37 @@ def _histories(warehouse: str) -> dict[str, str]:
     return {S.ETHEREUM: table(warehouse, "eth_history"), S.BITCOIN: table(warehouse, "btc_history")}
 
 
-def _detect_stream(spark, warehouse, chains, as_of, name) -> DataFrame:
+def _detect_stream(spark, warehouse, chains, as_of, name, out) -> str:
+    """Run the detector until its sources are drained; returns its folder. An earlier run's folder is resumed."""
     as_of = _as_of(spark, warehouse, as_of)
-    root = sinks.run_dir(spark, name)
+    root = out or sinks.run_dir(spark, name)
     q = SJ.start_detect_stream(spark, _sources(warehouse, chains), _histories(warehouse), root, clock=lambda: as_of)
     SJ.run_to_end(q)
+    return root
+
+
+def _stream_alerts(spark, root) -> DataFrame:
     return sinks.read_table(spark, J.Outputs(root).alert_rows).select(*S.ALERT_COLUMNS)
 
 
-def detect_stream(spark: SparkSession, warehouse: str, as_of=None) -> DataFrame:
+def detect_stream(spark: SparkSession, warehouse: str, as_of=None, out: str | None = None) -> DataFrame:
     """The continuous detector run until its sources are drained, with its clock starting at ``as_of``."""
-    return _detect_stream(spark, warehouse, (S.ETHEREUM, S.BITCOIN), as_of, "detect-stream")
+    return _stream_alerts(spark, _detect_stream(spark, warehouse, (S.ETHEREUM, S.BITCOIN), as_of, "detect-stream", out))
 
 
-def ethereum_detect_stream(spark: SparkSession, warehouse: str, as_of=None) -> DataFrame:
+def ethereum_detect_stream(spark: SparkSession, warehouse: str, as_of=None, out: str | None = None) -> DataFrame:
     """The Ethereum half of the continuous detector, run until its source is drained."""
-    return _detect_stream(spark, warehouse, (S.ETHEREUM,), as_of, "ethereum-stream")
+    return _stream_alerts(spark, _detect_stream(spark, warehouse, (S.ETHEREUM,), as_of, "ethereum-stream", out))
 
 
-def bitcoin_detect_stream(spark: SparkSession, warehouse: str, as_of=None) -> DataFrame:
+def bitcoin_detect_stream(spark: SparkSession, warehouse: str, as_of=None, out: str | None = None) -> DataFrame:
     """The Bitcoin half of the continuous detector, run until its source is drained."""
-    return _detect_stream(spark, warehouse, (S.BITCOIN,), as_of, "bitcoin-stream")
+    return _stream_alerts(spark, _detect_stream(spark, warehouse, (S.BITCOIN,), as_of, "bitcoin-stream", out))
+
+
+def alert_latency(spark: SparkSession, warehouse: str, as_of=None, out: str | None = None) -> DataFrame:
+    """Monitoring: for each alert of the continuous detector, the delay of its publication and of its detection."""
+    return SJ.alert_latency(spark, _detect_stream(spark, warehouse, (S.ETHEREUM, S.BITCOIN), as_of, "alert-latency", out))
 
 
 def refresh_thresholds(spark: SparkSession, warehouse: str, as_of=None) -> DataFrame:
