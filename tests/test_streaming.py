@@ -1,5 +1,6 @@
 """Streaming jobs: stream equals batch, restart neither loses nor repeats, thresholds refresh on the clock."""
 
+import dataclasses
 import datetime as dt
 import json
 import os
@@ -13,6 +14,7 @@ from helpers import rows_of
 from txwatch import schemas as S
 from txwatch import warehouse as W
 from txwatch.__main__ import main
+from txwatch.operators.rules import ETHEREUM_VALUE
 from txwatch.plans import detect as D
 from txwatch.plans.jobs import Outputs
 from txwatch.sources import sinks
@@ -223,3 +225,15 @@ def test_command_starts_the_detector(spark, sf0001, scratch):
     thresholds = {r.type for r in spark.read.parquet(Outputs(root).thresholds).collect()}
     assert {"ethereum_anomalous_value", "ethereum_anomalous_gas_cost"} <= thresholds
     assert sinks.read_table(spark, Outputs(root).messages).count() > 0
+
+
+def test_rules_of_the_caller_learn_their_thresholds(spark, sf0001, scratch):
+    root = os.path.join(scratch, "own-rule")
+    as_of = W.default_as_of(spark, sf0001)
+    own = dataclasses.replace(ETHEREUM_VALUE, type="own_value")
+    sources = W._sources(sf0001, (S.ETHEREUM,))
+    SJ.run_to_end(SJ.start_detect_stream(spark, sources, W._histories(sf0001), root, clock=lambda: as_of, rules=[own]))
+    found = _alerts(spark, root).select("item_id", "type").collect()
+    same = W.detect_alerts(spark, sf0001, as_of).where(F.col("type") == ETHEREUM_VALUE.type).select("item_id").collect()
+    assert found and {r.type for r in found} == {"own_value"}
+    assert sorted(str(r.item_id) for r in found) == sorted(str(r.item_id) for r in same)
