@@ -2,45 +2,62 @@
 
 Texts are cut at line breaks and sentence ends. Units are compared by a digest
 of their words in lower case, so case and spacing don't matter. The earliest
-occurrence by document and position stays.
+occurrence by document and position stays. A line that was a line before goes
+whatever its length; sentences within a line go only if they are long enough together.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LINE = re.compile(r"\n*[^\n]+")
 UNIT = re.compile(r"\n*[^\n.!?]*[.!?]*")
-#: Neighbouring repeated units are removed if they have this many words together; fewer may agree by chance.
+#: Neighbouring repeated sentences are removed if they have this many words together; fewer may agree by chance.
 LEAST_WORDS = 8
 
 
-def units(docs: DataFrame) -> DataFrame:
-    """One row for each unit: ``digest, doc_id, position, start, end, words`` (code points, end exclusive)."""
-    fields = [("digest", pa.binary()), ("doc_id", pa.int64()), ("position", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32())]
+def digest(words: list[str]) -> bytes:
+    return hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()
+
+
+def units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """One row for each unit: ``digest, doc_id, position, start, end, words, line`` (code points, end exclusive).
+
+    ``line`` tells whether the unit is all of its line. A line of several units
+    with fewer than ``least_words`` words has a row of its own too, with 0 as ``words``.
+    """
+    fields = [("digest", pa.binary()), ("doc_id", pa.int64()), ("position", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32()), ("line", pa.bool_())]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                start = 0
-                for position, unit in enumerate(UNIT.findall(text)):
-                    end = start + len(unit)
-                    if words := unit.lower().split():
-                        rows.append((hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest(), doc_id, position, start, end, len(words)))
-                    start = end
+                start = position = 0
+                for line in LINE.findall(text):
+                    own = []
+                    for unit in UNIT.findall(line):
+                        end = start + len(unit)
+                        if words := unit.lower().split():
+                            own.append((words, position, start, end))
+                            position += 1
+                        start = end
+                    rows += [(digest(words), doc_id, at, begin, end, len(words), len(own) == 1) for words, at, begin, end in own]
+                    if len(own) > 1 and sum(len(words) for words, *_ in own) < least_words:
+                        rows.append((digest(line.lower().split()), doc_id, own[0][1], own[0][2], own[-1][3], 0, True))
                 if len(rows) > 100_000:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(zip(*rows), fields)], schema=pa.schema(fields))
                     rows = []
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(zip(*rows), fields)], schema=pa.schema(fields))
 
-    return docs.mapInArrow(cut, "digest binary, doc_id long, position int, start int, end int, words int")
+    return docs.mapInArrow(cut, "digest binary, doc_id long, position int, start int, end int, words int, line boolean")
 
 
 def remove_repeated_units(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
@@ -53,32 +70,40 @@ def remove_repeated_units(docs: DataFrame, id_column: str = "doc_id", text_colum
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     keyed = rows.withColumn("doc_id", F.coalesce("doc_id", F.lit(-(2**63))))
-    cut = units(keyed)
-    first = cut.groupBy("digest").agg(F.min(F.struct("doc_id", "position")).alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
-    again = cut.join(first, "digest").where(F.struct("doc_id", "position") > F.col("first"))
-    removed = again.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("position", "start", "end", "words"))).alias("again"))
+    cut, place = units(keyed, least_words), F.struct("doc_id", "position")
+    first = cut.groupBy("digest").agg(F.min(place).alias("first"), F.min(F.when(F.col("line"), place)).alias("first_line"), F.count("*").alias("n")).where("n > 1").drop("n")
+    again = cut.join(first, "digest").where(place > F.col("first")).withColumn("line", F.col("line") & (place > F.col("first_line")))
+    removed = again.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("position", "start", "end", "words", "line"))).alias("again"))
     fields = [("doc_id", pa.int64()), ("n_units", pa.int64()), ("n_removed", pa.int64()), ("removed", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), ("kept_text", pa.string())]
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for r in batch.to_pylist():
-                runs: list[list[dict]] = []
-                for unit in r["again"] or []:
+                again = r["again"] or []
+                sentences, runs = [u for u in again if u["words"]], []
+                for unit in sentences:
                     if runs and runs[-1][-1]["end"] == unit["start"]:
                         runs[-1].append(unit)
                     else:
                         runs.append([unit])
-                runs = [run for run in runs if sum(u["words"] for u in run) >= least_words and run[0]["start"] < len(r["text"])]
+                long_ = [(run[0]["start"], run[-1]["end"]) for run in runs if sum(u["words"] for u in run) >= least_words]
+                spans: list[list[int]] = []
+                for start, end in sorted(long_ + [(u["start"], u["end"]) for u in again if u["line"]]):
+                    if spans and start <= spans[-1][1]:
+                        spans[-1][1] = max(end, spans[-1][1])
+                    elif start < len(r["text"]):
+                        spans.append([start, end])
+                ends = [end for _, end in spans]
                 kept, at = [], 0
-                for run in runs:
-                    kept.append(r["text"][at : run[0]["start"]])
-                    at = run[-1]["end"]
+                for start, end in spans:
+                    kept.append(r["text"][at:start])
+                    at = end
                 out.append({
                     "doc_id": None if r["doc_id"] == -(2**63) else r["doc_id"],
                     "n_units": sum(1 for u in UNIT.findall(r["text"]) if u.strip()),
-                    "n_removed": sum(map(len, runs)),
-                    "removed": [{"start": run[0]["start"], "end": run[-1]["end"]} for run in runs],
+                    "n_removed": sum(1 for u in sentences if (i := bisect_left(ends, u["end"])) < len(spans) and spans[i][0] <= u["start"]),
+                    "removed": [{"start": start, "end": end} for start, end in spans],
                     "kept_text": "".join(kept) + r["text"][at:],
                 })
             yield pa.RecordBatch.from_pylist(out, schema=pa.schema(fields))
