@@ -72,6 +72,14 @@ SEC = int((T0 - EPOCH).total_seconds())
         ('{"block_timestamp": %d}{"block_timestamp": 1}' % SEC, S.MALFORMED, None),
         ('{"block_timestamp": %d}, {"block_timestamp": 1}' % SEC, S.MALFORMED, None),
         ('{"block_timestamp": %d, "from_address_label": "a}{b"}' % SEC, S.ACCEPTED, T0),
+        ('{"block_timestamp": %d} foo}' % SEC, S.MALFORMED, None),
+        ('{"block_timestamp": %d}}' % SEC, S.MALFORMED, None),
+        ('{"block_timestamp": %d}, "y":{}}' % SEC, S.MALFORMED, None),
+        ('{"block_timestamp": %d}, "y":{}' % SEC, S.MALFORMED, None),
+        ('{"block_timestamp": %d}], "y":[{}' % SEC, S.MALFORMED, None),
+        ('{"block_timestamp": %d, "hash": NaN}' % SEC, S.MALFORMED, None),               # no value in JSON
+        ('{"block_timestamp": %d, "value": 1e38}' % SEC, S.MALFORMED, T0),               # 39 digits
+        ('{"block_timestamp": %d, "value": 1e999999999999}' % SEC, S.MALFORMED, T0),
         ('{"type": "transaction", "hash": "0x1", "n', S.MALFORMED, None),               # truncated
         ("", S.MALFORMED, None),
         ("null", S.MALFORMED, None),
@@ -120,3 +128,25 @@ def test_fractions_and_exponents_are_truncated(spark):
     assert (r.value, r.gas_price, r.gas, r.receipt_gas_used, r.transaction_index) == (
         12345678901234567890123, 150000000000000000000, 1000, -1, 7
     )
+
+
+@pytest.mark.parametrize(
+    "numeral, value",
+    [
+        ("12345678901234567890.12345678901234567890", 12345678901234567890),
+        ("123456789012345678901e0", 123456789012345678901),
+        ("1.99999999999999999999999999999999999999999e1", 19),
+        ("-12345678901234567890129e-1", -1234567890123456789012),
+        ("1.5E+37", 15 * 10**36),
+        ("9e-1", 0),
+        ("0e99", 0),
+        ('"12e2"', 1200),
+        ("99999999999999999999999999999999999999", 10**38 - 1),
+    ],
+)
+def test_amounts_keep_every_digit(spark, numeral, value):
+    """Also beside texts that look like numerals or hold quotes, which stay as they are."""
+    label = 'a\\":1e5,\\\\'
+    payload = f'{{"from_address_label":"{label}","value":{numeral},"block_timestamp":{SEC},"hash":"0x1e5", "nonce": 7 }}'
+    r = I.ingest(msgs(spark, [("ethereum", "x", T0, payload)]), "ethereum").accepted.first()
+    assert (r.value, r.from_address_label, r.hash, r.nonce) == (value, 'a":1e5,\\', "0x1e5", "7")

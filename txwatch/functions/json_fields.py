@@ -2,16 +2,20 @@
 
 Each payload is parsed exactly once, with ``from_json`` and an explicit schema:
 text fields as strings, numeric and boolean fields as VARIANT (exact numerals,
-39-digit ones included, quoted integers kept as text), and the ``timestamp`` key
-as VARIANT so that an absent key can be told apart from a JSON ``null``. Each
-typed field is then read from its text form with one SQL expression, inside
-whole-stage code generation.
+quoted integers kept as text), and the ``timestamp`` key as VARIANT so that an
+absent key can be told apart from a JSON ``null``. Each typed field is then read
+from its text form with one SQL expression, inside whole-stage code generation.
+
+The payload is parsed as the first item of an array whose second item is an end
+mark, so the parser itself finds text after the object. Numerals that the parser
+would turn into floating point (an exponent, or more than 38 digits) are written out
+as text first, so every digit reaches the typed rules.
 
 Reading rules, per field kind:
 
 * text: the string as given; a number or boolean becomes its text.
-* long, amount: an integer, quoted or not; a fraction is truncated toward zero;
-  anything else (text, booleans, objects, 39 or more digits, values out of
+* long, amount: an integer, quoted or not; a fraction is truncated toward zero, also
+  one that an exponent leaves; anything else (text, booleans, objects, 39 or more digits, values out of
   range) makes the field unreadable.
 * bool: ``true``/``false`` (or anything Spark casts to a boolean).
 * texts, records: JSON arrays of the right shape.
@@ -48,22 +52,61 @@ def _raw_type(kind: object) -> T.DataType:
     raise ValueError(f"unknown field kind {kind!r}")
 
 
-def raw_schema(fields: list[tuple[str, object]]) -> T.StructType:
-    """``from_json`` schema of a transaction: text leaves, both time keys as VARIANT, corrupt marker."""
-    out = [T.StructField(n, _raw_type(k)) for n, k in fields]
-    out.append(T.StructField("timestamp", T.VariantType()))
-    out.append(T.StructField(CORRUPT, T.StringType()))
-    return T.StructType(out)
+def raw_fields(fields: list[tuple[str, object]]) -> list[T.StructField]:
+    """The raw fields of a transaction and the time key that its typed record does not have."""
+    return [*(T.StructField(n, _raw_type(k)) for n, k in fields), T.StructField("timestamp", T.VariantType())]
+
+
+# A value that starts with more than 38 digits or has an exponent, quoted or not: only payloads with one are rewritten.
+_LONG_VALUE = r'[:,\[]\s*-?([0-9.]{39}|[0-9]+(\.[0-9]+)?[eE])'
+# Everything up to such a numeral (strings, short numerals and other signs), or the numeral itself.
+_PIECE = r'(?s)(?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9.]{1,38}+(?![0-9.eE]))++|-?[0-9][0-9.]*+(?:[eE][+-]?[0-9]++)?|.'
+_NUMERAL = r'^(-?)([0-9]+)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$'
+#: No field takes numbers of so many digits, so longer ones need not be written out.
+MOST_DIGITS = 400
+END = "_end"
+
+
+def _plain(numeral: Column) -> Column:
+    """A numeral written without exponent, in quotes; a very large or small one as it is, in quotes."""
+    sign, whole, part, exponent = (F.regexp_extract(numeral, _NUMERAL, i) for i in range(1, 5))
+    digits, places = F.concat(whole, part), F.length(whole) + exponent.cast("double")
+    zeros = F.repeat(F.lit("0"), (-places).cast("int"))
+    moved = (
+        F.when(places > 0, F.concat(F.rpad(F.substr(digits, F.lit(1), places.cast("int")), places.cast("int"), "0"), F.lit("."), F.substr(digits, places.cast("int") + 1)))
+        .otherwise(F.concat(F.lit("0."), zeros, digits))
+    )
+    written = F.when((exponent != "") & (F.abs(places) <= MOST_DIGITS), F.concat(sign, F.regexp_replace(moved, r"\.$", ""))).otherwise(numeral)
+    return F.concat(F.lit('"'), written, F.lit('"'))
+
+
+def exact_numerals(payload: Column) -> Column:
+    """The payload with numerals that the parser would round written as text."""
+    pieces = F.regexp_extract_all(payload, F.lit(_PIECE), F.lit(0))
+    rewritten = F.array_join(F.transform(pieces, lambda p: F.when(p.rlike(_NUMERAL), _plain(p)).otherwise(p)), "")
+    return F.when(payload.rlike(_LONG_VALUE), rewritten).otherwise(payload)
 
 
-def parse_payload(payload: Column, fields: list[tuple[str, object]]) -> Column:
-    """One parse of the payload into a struct of raw fields plus the two time keys."""
-    parsed = F.from_json(
-        payload,
-        raw_schema(fields),
-        {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "mode": "PERMISSIVE"},
+def parse_payload(payload: Column, fields: list[T.StructField]) -> Column:
+    """One parse of the payload: read it with ``parsed_record`` and ``not_one_object``."""
+    item = T.StructType([*fields, T.StructField(END, T.StringType())])
+    schema = T.StructType([T.StructField("items", T.ArrayType(item)), T.StructField(CORRUPT, T.StringType())])
+    wrapped = F.concat(F.lit('{"items":['), exact_numerals(payload), F.lit(f',{{"{END}":""}}]}}'))
+    return F.from_json(
+        wrapped, schema, {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
     )
-    return parsed
+
+
+def parsed_record(parsed: Column) -> Column:
+    """The raw fields of a parsed payload."""
+    return parsed.getField("items")[0]
+
+
+def not_one_object(parsed: Column) -> Column:
+    """Not one JSON object: unparsable, empty, ``null``, an array, several objects, other text around it, or a field of another shape."""
+    items = parsed.getField("items")
+    one = parsed.getField(CORRUPT).isNull() & (F.size(items) == 2) & items[0].isNotNull() & items[1].getField(END).isNotNull()
+    return ~F.coalesce(one, F.lit(False))
 
 
 def _q(name: str) -> str:
@@ -73,27 +116,18 @@ def _q(name: str) -> str:
 # Integer part of a plain decimal numeral (sign, digits, optional fraction); '' when it is not one.
 PLAIN_NUMBER = r"'^\\s*([+-]?[0-9]+)(\\.[0-9]*)?\\s*$'"
 
-
-# A numeral with an exponent; Java also reads names and type suffixes (``12d``) as numbers, which JSON does not.
+# A text with an exponent; Java also reads names and type suffixes (``12d``) as numbers, which JSON does not.
 WITH_EXPONENT = r"'^\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)[eE][+-]?[0-9]+\\s*$'"
 
 
-def read_long_sql(s: str) -> str:
-    """SQL: text to BIGINT -- integers, quoted or not; fractions and exponents truncated toward zero; else null."""
-    return (
-        f"coalesce(try_cast(regexp_extract({s}, {PLAIN_NUMBER}, 1) AS BIGINT), "
-        f"CASE WHEN {s} RLIKE {WITH_EXPONENT} THEN try_cast(try_cast({s} AS DOUBLE) AS BIGINT) END)"
-    )
-
-
-def read_amount_sql(s: str) -> str:
-    """SQL: text to DECIMAL(38,0) -- integers up to 38 digits; fractions truncated toward zero; else null.
+def _whole_sql(s: str, type_name: str) -> str:
+    """SQL: text to an integer type; fractions truncated toward zero, anything else null.
 
-    Plain numerals keep every digit; only exponent forms go through DOUBLE.
+    Only a text with an exponent goes through DOUBLE; numerals come without one.
     """
     return (
-        f"coalesce(try_cast(regexp_extract({s}, {PLAIN_NUMBER}, 1) AS DECIMAL(38,0)), "
-        f"CASE WHEN {s} RLIKE {WITH_EXPONENT} THEN try_cast(try_cast({s} AS DOUBLE) AS DECIMAL(38,0)) END)"
+        f"coalesce(try_cast(regexp_extract({s}, {PLAIN_NUMBER}, 1) AS {type_name}), "
+        f"CASE WHEN {s} RLIKE {WITH_EXPONENT} THEN try_cast(try_cast({s} AS DOUBLE) AS {type_name}) END)"
     )
 
 
@@ -105,9 +139,9 @@ def _typed_sql(s: str, kind: object, depth: int = 0) -> tuple[str, str]:
         # The variant as text: a numeral's exact digits, a string's content; SQL null for a JSON null.
         s = f"try_variant_get({s}, '$', 'string')"
     if kind == "long":
-        v = read_long_sql(s)
+        v = _whole_sql(s, "BIGINT")
     elif kind == "amount":
-        v = read_amount_sql(s)
+        v = _whole_sql(s, "DECIMAL(38,0)")
     elif kind == "bool":
         v = f"try_cast({s} AS BOOLEAN)"
     elif isinstance(kind, tuple) and kind[0] == "records":
@@ -136,7 +170,7 @@ def field_flags(parsed: str, fields: list[tuple[str, object]]) -> dict[str, Colu
 def typed_fields(parsed: str, fields: list[tuple[str, object]]) -> tuple[dict[str, Column], Column]:
     """Typed field columns by name, and one flag: some present field is unreadable.
 
-    ``parsed`` names the struct column produced by ``parse_payload``. Each field is
+    ``parsed`` names the column of ``parsed_record``. Each field is
     one SQL expression, so building the plan costs a handful of calls however
     many fields a record has.
     """
@@ -147,21 +181,3 @@ def typed_fields(parsed: str, fields: list[tuple[str, object]]) -> tuple[dict[st
         if bad != "false":
             flags.append(f"({bad})")
     return cols, F.expr(" OR ".join(flags) if flags else "false")
-
-
-def structurally_bad(parsed: Column, payload: Column) -> Column:
-    """Not one JSON object: unparsable, empty, ``null``, an array, a shape mismatch, or text after the object.
-
-    The parser stops at the end of the first object. Text after it shows at the
-    payload's end, unless that is another object. Where one may follow, a second,
-    shallow parse counts the objects.
-    """
-    objects = F.size(F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<struct<_ string>>"))
-    several = F.when(payload.rlike(r"\}\s*,?\s*\{"), F.coalesce(objects != 1, F.lit(True))).otherwise(F.lit(False))
-    return (
-        parsed.isNull()
-        | parsed.getField(CORRUPT).isNotNull()
-        | ~payload.rlike(r"^[ \t\r\n]*\{")
-        | ~payload.rlike(r"\}[ \t\r\n]*$")
-        | several
-    )

@@ -28,11 +28,10 @@ DEFAULT_SKEW = "12 hours"
 
 
 def _parsed(messages: DataFrame, chain: str) -> DataFrame:
-    fields = S.CHAIN_FIELDS[chain]
-    return messages.select(
-        *messages.columns,
-        F.explode(F.array(J.parse_payload(F.col("payload"), fields))).alias("_p"),
-    )
+    """Messages with their raw payload fields ``_p`` and a flag ``_bad`` for payloads that are not one JSON object."""
+    parsed = J.parse_payload(F.col("payload"), J.raw_fields(S.CHAIN_FIELDS[chain]))
+    p = messages.select(*messages.columns, F.explode(F.array(parsed)).alias("_j"))
+    return p.select(*messages.columns, J.parsed_record(F.col("_j")).alias("_p"), J.not_one_object(F.col("_j")).alias("_bad"))
 
 
 def decode(messages: DataFrame, chain: str) -> DataFrame:
@@ -43,7 +42,7 @@ def decode(messages: DataFrame, chain: str) -> DataFrame:
     fields = S.CHAIN_FIELDS[chain]
     p = _parsed(messages, chain)
     typed, bad_field = J.typed_fields("_p", fields)
-    malformed = J.structurally_bad(F.col("_p"), F.col("payload")) | bad_field
+    malformed = F.col("_bad") | bad_field
     order = S.CHAIN_TABLE_ORDER[chain]
     keep = [c for c in messages.columns if c != "payload"]
     tx = F.when(~malformed, F.struct(*[typed[n].alias(n) for n in order]))
@@ -56,7 +55,7 @@ def classify(messages: DataFrame, chain: str, skew: str = DEFAULT_SKEW) -> DataF
     fields = S.CHAIN_FIELDS[chain]
     p = _parsed(messages, chain)
     typed, bad_field = J.typed_fields("_p", fields)
-    structural = J.structurally_bad(F.col("_p"), F.col("payload"))
+    structural = F.col("_bad")
     secs = ET.raw_seconds(F.col("_p"))
     has_time = ~structural & secs.isNotNull()
     in_range = ET.seconds_in_range(secs)
@@ -85,7 +84,7 @@ def unreadable_fields(messages: DataFrame, chain: str) -> DataFrame:
     """
     fields = S.CHAIN_FIELDS[chain]
     p = _parsed(messages, chain)
-    structural = J.structurally_bad(F.col("_p"), F.col("payload"))
+    structural = F.col("_bad")
     secs = ET.raw_seconds(F.col("_p"))
     out_of_range = ~structural & secs.isNotNull() & ~ET.seconds_in_range(secs)
     causes = [F.when(structural, F.lit(NOT_AN_OBJECT)), F.when(out_of_range, F.lit(TIME_OUT_OF_RANGE))]

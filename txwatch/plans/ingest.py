@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txwatch.functions import event_time as ET
 from txwatch.functions import json_fields as J
@@ -23,11 +24,6 @@ def ingest(messages: DataFrame, chain: str, skew: str = DEFAULT_SKEW) -> Disposi
     return validate(dedup_messages(messages.where(F.col("chain") == chain)), chain, skew)
 
 
-def ingested_table(d: Dispositions) -> DataFrame:
-    """Accepted rows as the typed table: ``item_id, publish_time, event_time`` and the payload fields."""
-    return d.accepted.drop("chain")
-
-
 def dispositions(d: Dispositions) -> DataFrame:
     """One row per remaining message: ``chain, item_id, publish_time, event_time, hash, status``."""
     return d.classified.select(
@@ -38,18 +34,13 @@ def dispositions(d: Dispositions) -> DataFrame:
 def assign_event_time(messages: DataFrame) -> DataFrame:
     """Every message with its payload event time (null when there is none): ``chain, item_id, publish_time, event_time``.
 
-    Only the two time keys are read. Both are VARIANT, so no value can fail to
-    read and the corrupt marker flags exactly the payloads that are not one JSON object.
+    Only the two time keys are read. Both are VARIANT, so no value of theirs can fail to read.
     """
-    schema = f"timestamp variant, block_timestamp variant, {J.CORRUPT} string"
-    parsed = F.from_json(
-        F.col("payload"), schema, {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": J.CORRUPT}
-    )
-    p = messages.select("chain", "item_id", "publish_time", "payload", F.explode(F.array(parsed)).alias("_p"))
-    bad = J.structurally_bad(F.col("_p"), F.col("payload"))
-    return p.select(
-        "chain", "item_id", "publish_time", F.when(~bad, ET.event_time(F.col("_p"))).alias("event_time")
-    )
+    keys = [T.StructField(name, T.VariantType()) for name in ("timestamp", "block_timestamp")]
+    parsed = F.explode(F.array(J.parse_payload(F.col("payload"), keys))).alias("_j")
+    p = messages.select("chain", "item_id", "publish_time", parsed)
+    event = F.when(~J.not_one_object(F.col("_j")), ET.event_time(J.parsed_record(F.col("_j"))))
+    return p.select("chain", "item_id", "publish_time", event.alias("event_time"))
 
 
 def drop_stale(timed: DataFrame, skew: str = DEFAULT_SKEW) -> DataFrame:
