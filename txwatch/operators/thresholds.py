@@ -12,10 +12,13 @@ window is empty. A null among the top ``k`` (fewer than ``k`` non-null values an
 at least one null) fails the job, as the detector cannot tell what the
 threshold should be.
 
-Three plans, one per question:
+Each rule is bounded by its own month column, or not at all, whatever rules share
+the scan. Four plans, one per question:
 
 * one threshold: ``TakeOrderedAndProject`` keeps ``k`` rows per partition and
   merges ``k`` x partitions rows on one task; nothing else is shuffled;
+* several rules of one history at one instant (``rule_thresholds``): one scan, the top
+  ``k`` of each rule with a map-side ``WindowGroupLimit``;
 * a grid of (k, P) at one instant (``sweep``): one scan of the widest window,
   top ``k_max`` per (rule, day) with a map-side ``WindowGroupLimit``, then the
   grid over those few rows;
@@ -103,21 +106,23 @@ def _truncate(col: Column, dtype: T.DataType) -> Column:
     return F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d)).cast(S.AMOUNT)
 
 
-def _reduce_top(top: DataFrame, default: Decimal | None, strict: bool, group: list[str] | None = None) -> DataFrame:
-    """Reduce the (up to k) top rows of column ``m`` to the threshold, per group.
+def _reduce_top(top: DataFrame, group: list[str]) -> DataFrame:
+    """Per group of (up to k) top rows ``m``: the smallest as ``kth``, null if a null is among them (``unknown``)."""
+    unknown = F.bool_or(F.col("m").isNull())
+    kth = _truncate(F.min("m"), top.schema["m"].dataType)
+    return top.groupBy(*group).agg(F.when(~unknown, kth).alias("kth"), unknown.alias("unknown"))
 
-    Without groups the result has exactly one row, even over no rows, and an
-    empty input gives ``default``.
-    """
-    dtype = top.schema["m"].dataType
-    aggs = [F.min("m").alias("kth"), F.count_if(F.col("m").isNull()).alias("nulls")]
-    agg = top.groupBy(*group).agg(*aggs) if group else top.agg(*aggs)
-    value = _truncate(F.col("kth"), dtype)
-    if default is not None:
-        value = F.coalesce(value, F.lit(Decimal(default)).cast(S.AMOUNT))
-    if strict:
-        value = F.when(F.col("nulls") > 0, F.raise_error(F.lit(NULL_IN_TOP_K))).otherwise(value)
-    return agg.select(*(group or []), value.cast(S.AMOUNT).alias("threshold"))
+
+def _known(value: Column, unknown: Column) -> Column:
+    """``value``, where a null that ranks among the top k fails the job."""
+    return F.when(unknown, F.raise_error(F.lit(NULL_IN_TOP_K)).cast(S.AMOUNT)).otherwise(value)
+
+
+def _threshold_of(top: DataFrame, default, strict: bool) -> DataFrame:
+    """One row ``threshold`` from the top rows of one rule, also if there are none."""
+    kth = _truncate(F.min("m"), top.schema["m"].dataType)
+    value = F.coalesce(kth, F.lit(Decimal(default)).cast(S.AMOUNT))
+    return top.agg((_known(value, F.count_if(F.col("m").isNull()) > 0) if strict else value).alias("threshold"))
 
 
 def kth_largest(df: DataFrame, metric: Column | str, k: int = DEFAULT_K, default=Decimal(10**21), strict: bool = True) -> DataFrame:
@@ -131,7 +136,7 @@ def kth_largest(df: DataFrame, metric: Column | str, k: int = DEFAULT_K, default
     if not strict:
         rows = rows.where(F.col("m").isNotNull())
     top = rows.orderBy(F.col("m").desc_nulls_last()).limit(k)
-    return _reduce_top(top, default, strict).select(F.col("threshold").alias("kth_value"))
+    return _threshold_of(top, default, strict).select(F.col("threshold").alias("kth_value"))
 
 
 def top_k(df: DataFrame, metric: Column | str, k: int = DEFAULT_K) -> DataFrame:
@@ -173,7 +178,7 @@ def rule_threshold(
     if not strict:
         rows = rows.where(F.col("m").isNotNull())
     top = rows.orderBy(F.col("m").desc_nulls_last()).limit(k)
-    return _reduce_top(top, rule.default, strict).select(
+    return _threshold_of(top, rule.default, strict).select(
         F.lit(rule.type).alias("type"),
         "threshold",
         F.lit(to_utc(as_of)).alias("as_of"),
@@ -183,14 +188,49 @@ def rule_threshold(
 
 
 def _stacked_metrics(history: DataFrame, rules: Iterable[Rule]) -> DataFrame:
-    """One row per (history row, rule): ``type, block_timestamp, [month,] m``; one scan for all rules."""
-    rules = list(rules)
-    month = rules[0].month_column
-    entries = [F.struct(F.lit(r.type).alias("type"), r.metric_col().alias("m")) for r in rules]
-    cols = [F.col("block_timestamp")] + ([F.col(month).alias("month")] if month else [])
-    names = ["block_timestamp"] + (["month"] if month else [])
-    entry = entries[0] if len(entries) == 1 else F.explode(F.array(*entries))
-    return history.select(*cols, entry.alias("e")).select(*names, "e.*")
+    """One row per (history row, rule): ``type, block_timestamp, month, m``; one scan for all rules.
+
+    ``month`` is the value of the rule's own month column, null for a rule without one.
+    """
+    entries = [
+        F.struct(
+            F.lit(r.type).alias("type"),
+            (F.col(r.month_column) if r.month_column else F.lit(None)).cast("date").alias("month"),
+            r.metric_col().alias("m"),
+        )
+        for r in rules
+    ]
+    return history.select("block_timestamp", F.explode(F.array(*entries)).alias("e")).select("block_timestamp", "e.*")
+
+
+def _prune_scan(history: DataFrame, rules: Iterable[Rule], as_of, lookback_days: int) -> DataFrame:
+    """Skip months that no rule looks at, where all rules are bounded by the same column."""
+    columns = {r.month_column for r in rules}
+    month = columns.pop() if len(columns) == 1 else None
+    return prune_months(history, as_of, lookback_days, month) if month else history
+
+
+def rule_thresholds(
+    history: DataFrame, rules: Iterable[Rule], as_of, k: int = DEFAULT_K, period_in_days: int = DEFAULT_P, month_lookback_days: int | None = None
+) -> DataFrame:
+    """The thresholds of several rules of one history, in one scan, with the columns of ``rule_threshold``."""
+    rules, lookback = list(rules), k if month_lookback_days is None else month_lookback_days
+    rows = _stacked_metrics(_prune_scan(trailing_days(history, as_of, period_in_days), rules, as_of, lookback), rules)
+    rows = rows.where(F.col("month").isNull() | (F.col("month") >= F.lit(month_floor(as_of, lookback))))
+    top = _top_per_group(rows.select("type", "m"), k, ["type"])
+    own = [F.col("type") == r.type for r in rules]
+    # One row, also over no rows: each rule's smallest top metric, and whether a null is among them.
+    folded = top.agg(*[F.struct(F.min(F.when(o, F.col("m"))).alias("kth"), F.count_if(o & F.col("m").isNull()).alias("nulls")).alias(f"r{i}") for i, o in enumerate(own)])
+    found = [
+        F.struct(F.lit(r.type).alias("type"), _known(F.coalesce(f"r{i}.kth", F.lit(Decimal(r.default)).cast(S.AMOUNT)), F.col(f"r{i}.nulls") > 0).alias("threshold"))
+        for i, r in enumerate(rules)
+    ]
+    return folded.select(F.explode(F.array(*found)).alias("e")).select(
+        "e.*",
+        F.lit(to_utc(as_of)).alias("as_of"),
+        F.lit(period_in_days).cast("int").alias("period_in_days"),
+        F.lit(k).cast("int").alias("number_of_transactions_above_threshold"),
+    )
 
 
 # Parts in which the first round ranks each group, so that no task gets all of a hot group's candidates.
@@ -221,27 +261,18 @@ def sweep(
     ks: Iterable[int],
     periods: Iterable[int],
     month_lookback_days: int | None = None,
-    strict: bool = True,
 ) -> DataFrame:
     """Thresholds of rules sharing one history table, for every (k, P) in a grid, in one scan.
 
     Columns: ``type, number_of_transactions_above_threshold, period_in_days, threshold``.
+    A threshold is null where a null ranks among the window's top k.
     """
     rules = list(rules)
     ks, periods = sorted(set(ks)), sorted(set(periods))
     k_max, p_max = ks[-1], periods[-1]
     as_of = to_utc(as_of)
-    as_of_date = as_of.date()
-    month = rules[0].month_column
-    rows = trailing_days(history, as_of, p_max)
-    if month:
-        loosest = max(ks) if month_lookback_days is None else month_lookback_days
-        rows = prune_months(rows, as_of, loosest, month)
-    stacked = _stacked_metrics(rows, rules).withColumn("day", utc_day(F.col("block_timestamp")))
-    if not strict:
-        stacked = stacked.where(F.col("m").isNotNull())
-    keys = ["type", "day"] + (["month"] if month else [])
-    daily = _per_day_top(stacked, k_max, keys)
+    rows = _prune_scan(trailing_days(history, as_of, p_max), rules, as_of, k_max if month_lookback_days is None else month_lookback_days)
+    daily = _per_day_top(_stacked_metrics(rows, rules).withColumn("day", utc_day(F.col("block_timestamp"))), k_max, ["type", "day", "month"])
 
     # The grid is a fixed list of parameters; each kept row is repeated once per (k, P) cell.
     cells = [
@@ -254,13 +285,11 @@ def sweep(
         for p in periods
     ]
     cand = daily.select("*", F.explode(F.array(*cells)).alias("_g")).select("*", "_g.*").drop("_g").where(
-        F.col("day") > F.date_sub(F.lit(as_of_date), F.col("p"))
+        (F.col("day") > F.date_sub(F.lit(as_of.date()), F.col("p"))) & (F.col("month").isNull() | (F.col("month") >= F.col("month_floor")))
     )
-    if month:
-        cand = cand.where(F.col("month") >= F.col("month_floor"))
     w = Window.partitionBy("type", "k", "p").orderBy(F.col("m").desc_nulls_last())
     top = cand.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= F.col("k"))
-    reduced = _reduce_top(top.select("type", "k", "p", "m"), None, strict, ["type", "k", "p"])
+    reduced = _reduce_top(top.select("type", "k", "p", "m"), ["type", "k", "p"])
     defaults = spark.createDataFrame(
         [(r.type, k, p, Decimal(r.default)) for r in rules for k in ks for p in periods],
         T.StructType([
@@ -269,11 +298,11 @@ def sweep(
         ]),
     )
     # Every (rule, k, P) cell appears; an empty window takes the rule's default.
-    return defaults.join(reduced.withColumnRenamed("threshold", "t"), ["type", "k", "p"], "left").select(
+    return defaults.join(reduced, ["type", "k", "p"], "left").select(
         "type",
         F.col("k").alias("number_of_transactions_above_threshold"),
         F.col("p").alias("period_in_days"),
-        F.coalesce("t", "default").alias("threshold"),
+        F.when(F.col("unknown").isNull(), F.col("default")).otherwise(F.col("kth")).alias("threshold"),
     )
 
 
@@ -285,6 +314,7 @@ def replay_daily(
     period_in_days: int = DEFAULT_P,
     days_after: int = 0,
     strict: bool = True,
+    keep_unknown: bool = False,
 ) -> DataFrame:
     """Per rule and day D, the threshold a refresh at D 00:00 UTC would have set: ``type, day, threshold``.
 
@@ -295,13 +325,14 @@ def replay_daily(
     ``P - 1`` days and ranked again there; P = 1 leaves every window empty.
     History rules with a month partition column are bounded by month as at each
     midnight, with a lookback of ``k`` days.
+
+    A day whose window has a null among its top k fails the job. With ``keep_unknown``
+    its threshold is null instead; without ``strict`` nulls are ignored.
     """
     rules = list(rules)
-    month = rules[0].month_column
     stacked = _stacked_metrics(history, rules).withColumn("day", utc_day(F.col("block_timestamp")))
-    keys = ["type", "day"] + (["month"] if month else [])
     # A few rows for each day, written once: the span of days and all windows are read from them.
-    daily = materialize(_per_day_top(stacked, k, keys))
+    daily = materialize(_per_day_top(stacked, k, ["type", "day", "month"]))
 
     # Every history day keeps at least one row in ``daily``, so its few rows give the span.
     span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
@@ -311,29 +342,15 @@ def replay_daily(
     days = span.select(F.explode(F.sequence("lo", F.date_add("hi", days_after))).alias("day"))
     per_rule = [F.struct(F.lit(r.type).alias("type"), F.lit(Decimal(r.default)).cast(S.AMOUNT).alias("default")) for r in rules]
     targets = days.select("day", F.explode(F.array(*per_rule)).alias("_r")).select("day", "_r.*")
-
     if period_in_days <= 1:
-        reduced = None
-    else:
-        fanned = daily.select(
-            "type",
-            *(["month"] if month else []),
-            "m",
-            F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", period_in_days - 1))).alias("target"),
-        )
-        # Windows of days that are not asked for must not fail the job.
-        last = span.select(F.date_add("hi", days_after)).scalar()
-        fanned = fanned.where(F.col("target") <= last)
-        if month:
-            # Month bound as the refresh at the target's midnight would apply it.
-            fanned = fanned.where(F.col("month") >= F.trunc(F.date_sub("target", k), "month"))
-        w = Window.partitionBy("type", "target").orderBy(F.col("m").desc_nulls_last())
-        top = fanned.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
-        reduced = _reduce_top(
-            top.select("type", F.col("target").alias("day"), "m"), None, strict, ["type", "day"]
-        )
-    if reduced is None:
         return targets.select("type", "day", F.col("default").alias("threshold"))
-    return targets.join(reduced.withColumnRenamed("threshold", "t"), ["type", "day"], "left").select(
-        "type", "day", F.coalesce("t", "default").cast(S.AMOUNT).alias("threshold")
-    )
+
+    target = F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", period_in_days - 1))).alias("target")
+    # The month bound is that of a refresh at the target's midnight.
+    fanned = daily.select("type", "month", "m", target).where(F.col("month").isNull() | (F.col("month") >= F.trunc(F.date_sub("target", k), "month")))
+    top = _top_per_group(fanned.select("type", F.col("target").alias("day"), "m"), k, ["type", "day"])
+    found = targets.join(_reduce_top(top, ["type", "day"]), ["type", "day"], "left")
+    threshold = F.when(F.col("unknown").isNull(), F.col("default")).otherwise(F.col("kth"))
+    if not keep_unknown:
+        threshold = _known(threshold, F.coalesce("unknown", F.lit(False)))
+    return found.select("type", "day", threshold.alias("threshold"))

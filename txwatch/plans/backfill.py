@@ -126,7 +126,7 @@ def ethereum_alert_senders(
     flagged = replay_alerts(h, TH.replay_daily(spark, h, rules, k, period_in_days), rules, keep=["from_address"])
     return flagged.groupBy("type", "from_address").agg(
         F.count(F.lit(1)).alias("alerts"),
-        F.sum("metric").cast(S.AMOUNT).alias("total"),
+        F.try_sum("metric").cast(S.AMOUNT).alias("total"),
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
     )
@@ -147,7 +147,10 @@ def threshold_sweep(
     ks: Sequence[int] = (1, 2, 5, 10, 50, 100),
     periods: Sequence[int] = (1, 3, 7, 14, 30),
 ) -> DataFrame:
-    """Each rule's threshold at ``as_of`` for every rank k and window length P of a grid."""
+    """Each rule's threshold at ``as_of`` for every rank k and window length P of a grid.
+
+    It is null where the single threshold would fail for a null among the top k.
+    """
     parts = [TH.sweep(spark, h, rules, as_of, ks, periods) for h, rules in _history_frames(eth_history, btc_history)]
     return parts[0].unionByName(parts[1])
 

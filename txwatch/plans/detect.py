@@ -57,8 +57,7 @@ def learned_thresholds(
             frames.append(TH.rule_threshold(hist, own[0], as_of, k, period_in_days, month_lookback_days))
             continue
         # One scan of the history serves all of its rules.
-        cells = TH.sweep(hist.sparkSession, hist, own, as_of, [k], [period_in_days], month_lookback_days)
-        frames.append(cells.select("type", "threshold", F.lit(TH.to_utc(as_of)).alias("as_of"), "period_in_days", "number_of_transactions_above_threshold"))
+        frames.append(TH.rule_thresholds(hist, own, as_of, k, period_in_days, month_lookback_days))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -186,15 +185,18 @@ def event_day_alerts(
     chain_rules = [r for r in rules if r.chain == chain]
     rows = accepted.withColumn("day", TH.utc_day(F.col("event_time")))
     # Past the last history day plus P - 1, and before the first, every window is empty.
-    daily = TH.replay_daily(spark, history, chain_rules, k, period_in_days, days_after=period_in_days - 1)
+    daily = TH.replay_daily(spark, history, chain_rules, k, period_in_days, days_after=period_in_days - 1, keep_unknown=True)
     folded = daily.groupBy("day").agg(
-        *[F.max(F.when(F.col("type") == r.type, F.col("threshold"))).alias(f"t{i}") for i, r in enumerate(chain_rules)]
+        *[F.max(F.when(F.col("type") == r.type, F.col("threshold"))).alias(f"t{i}") for i, r in enumerate(chain_rules)], F.lit(True).alias("replayed")
     )
     joined = join_small(rows, folded, "day", "left")
-    cols = [
-        (F.coalesce(F.col(f"t{i}"), F.lit(r.default).cast(S.AMOUNT)), F.lit(period_in_days), F.lit(k))
-        for i, r in enumerate(chain_rules)
-    ]
+
+    def threshold(i: int, rule: R.Rule) -> Column:
+        # Only a message that needs an unknown threshold fails the job.
+        unknown = F.raise_error(F.lit(TH.NULL_IN_TOP_K)).cast(S.AMOUNT)
+        return F.when(F.col("replayed").isNull(), F.lit(rule.default).cast(S.AMOUNT)).otherwise(F.coalesce(F.col(f"t{i}"), unknown))
+
+    cols = [(threshold(i, r), F.lit(period_in_days), F.lit(k)) for i, r in enumerate(chain_rules)]
     return _alert_rows(joined, chain, chain_rules, cols), daily
 
 

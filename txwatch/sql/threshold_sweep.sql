@@ -1,4 +1,4 @@
--- Each rule's threshold at as_of for k in {1,2,5,10,50,100} and P in {1,3,7,14,30}.
+-- Each rule's threshold at as_of for k in {1,2,5,10,50,100} and P in {1,3,7,14,30}; null where a null ranks among the top k.
 WITH params AS (
   -- as_of: UTC midnight starting the day of the earliest message
   SELECT date_trunc('day', min(publish_time AT TIME ZONE 'UTC')) AS as_of
@@ -37,5 +37,5 @@ kth AS (
   FROM ranked GROUP BY type, k, p
 )
 SELECT c.type, CAST(c.k AS INTEGER) AS number_of_transactions_above_threshold, CAST(c.p AS INTEGER) AS period_in_days,
-       CAST(CASE WHEN t.nulls > 0 THEN error('null among the top k') ELSE coalesce(t.kth, c.dflt) END AS DECIMAL(38,0)) AS threshold
+       CAST(CASE WHEN t.nulls > 0 THEN NULL ELSE coalesce(t.kth, c.dflt) END AS DECIMAL(38,0)) AS threshold
 FROM cells c LEFT JOIN kth t USING (type, k, p)
