@@ -11,22 +11,27 @@ task forwards at most one row per id however hot that id is. Rows with a null
 id get a per-row key, so they spread over all reducers instead of piling into
 one task.
 
-Streaming: each micro-batch is deduplicated in the same way, and ids that an
-earlier batch kept within the horizon (12 hours of publish time by default) are
-left out. What a batch keeps is stored under its batch id and read back from
-there, so it is also the record of ids that later batches look at. No message is
-ever dropped for being late, and a retried batch stores the same rows again.
+Streaming: each micro-batch is deduplicated in the same way and compared with the
+record of seen ids: chain, id, publish time and batch, in one folder for each hour of
+publish time. A batch reads only the folders within the horizon (12 hours by default)
+of its own messages, so its cost stays level however long the stream has run. A
+message published later than a seen copy is left out; one published earlier takes its
+place, and the record of replaced rows tells readers which stored row no longer
+counts. No message is ever dropped for being late, and a retried batch decides the
+same again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txwatch.schemas import MESSAGE_COLUMNS
 from txwatch.sources import sinks
 
-DEFAULT_HORIZON = "12 hours"
+DEFAULT_HORIZON = dt.timedelta(hours=12)
+NO_HOUR = -1
 
 
 def dedup_messages(messages: DataFrame) -> DataFrame:
@@ -35,27 +40,45 @@ def dedup_messages(messages: DataFrame) -> DataFrame:
     keyed = messages.withColumn(
         "_row_key", F.when(F.col("item_id").isNull(), F.monotonically_increasing_id())
     )
-    w = Window.partitionBy("chain", "item_id", "_row_key").orderBy(F.col("publish_time").asc_nulls_last())
+    # Of copies published at once the first payload counts, so that a retried batch keeps the same one.
+    w = Window.partitionBy("chain", "item_id", "_row_key").orderBy(F.col("publish_time").asc_nulls_last(), "payload")
     return keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*cols)
 
 
-def keep_new(batch: DataFrame, path: str, batch_id: int, horizon: str = DEFAULT_HORIZON) -> DataFrame:
-    """Store the messages of a micro-batch that no batch before it has kept, and return them as stored.
+def _hour(time: Column) -> Column:
+    return F.floor(F.unix_seconds(time) / 3600)
+
+
+def keep_new(batch: DataFrame, seen_path: str, replaced_path: str, batch_id: int, horizon: dt.timedelta = DEFAULT_HORIZON) -> tuple[DataFrame, DataFrame | None]:
+    """The messages of a micro-batch that no earlier copy precedes, and the seen copies that they replace.
 
-    A message without a publish time counts as within the horizon of every
-    stored one that is read.
+    Records both under the batch id: ids under ``seen_path``, replaced rows (``of_batch,
+    chain, item_id``) under ``replaced_path``; the latter are None if there are none.
+    The messages are persisted; the caller releases them. A message without a publish
+    time comes after all copies with one, and is filed with its batch's latest hour.
     """
     spark = batch.sparkSession
-    new = dedup_messages(batch)
-    stored = sinks.read_earlier(spark, path, batch_id)
+    new = dedup_messages(batch).persist()
+    # One value for each hour of publish time that the batch spans.
+    hours = sorted(r[0] for r in new.select(_hour(F.col("publish_time")).alias("h")).distinct().collect() if r[0] is not None)
+    reach = -(-horizon // dt.timedelta(hours=1))
+    near = sorted({h + d for h in hours for d in range(-reach, reach + 1)} | {NO_HOUR})
+    stored = sinks.read_if_any(spark, f"{seen_path}/hour={{{','.join(map(str, near))}}}", seen_path)
+    kept, replaced = new, None
     if stored is not None:
-        first = batch.agg(F.unix_micros(F.min("publish_time"))).first()[0]
-        known = stored.where("item_id is not null").select(F.col("chain").alias("_chain"), F.col("item_id").alias("_id"), F.col("publish_time").alias("_time"))
-        if first is not None:
-            known = known.where(F.col("_time").isNull() | (F.col("_time") >= F.timestamp_micros(F.lit(first)) - F.expr(f"INTERVAL {horizon}")))
-        mine, theirs = F.col("publish_time"), F.col("_time")
-        apart = (mine > theirs + F.expr(f"INTERVAL {horizon}")) | (theirs > mine + F.expr(f"INTERVAL {horizon}"))
-        same = (F.col("chain") == F.col("_chain")) & (F.col("item_id") == F.col("_id")) & ~F.coalesce(apart, F.lit(False))
-        new = new.join(known, same, "left_anti")
-    sinks.write_batch(new.select(*MESSAGE_COLUMNS), path, batch_id)
-    return spark.read.parquet(sinks.batch_path(path, batch_id))
+        seen = stored.where(F.col("batch_id") < batch_id).select(
+            F.col("chain").alias("_chain"), F.col("item_id").alias("_id"), F.col("publish_time").alias("_time"), F.col("batch_id").alias("of_batch")
+        )
+        mine, theirs, limit = F.col("publish_time"), F.col("_time"), F.lit(horizon)
+        apart = F.coalesce((mine > theirs + limit) | (theirs > mine + limit), F.lit(False))
+        same = (F.col("chain") == F.col("_chain")) & (F.col("item_id") == F.col("_id")) & ~apart
+        kept = new.join(seen, same & (mine.isNull() | F.coalesce(theirs <= mine, F.lit(False))), "left_anti").persist()
+        replaced = seen.join(kept, same, "left_semi").select("of_batch", F.col("_chain").alias("chain"), F.col("_id").alias("item_id"))
+        sinks.write_batch(replaced, replaced_path, batch_id)
+        replaced = spark.read.parquet(sinks.batch_path(replaced_path, batch_id))
+        if replaced.isEmpty():
+            replaced = None
+    filed = F.coalesce(_hour(F.col("publish_time")), F.lit(hours[-1] if hours else NO_HOUR))
+    ids = kept.where("item_id is not null").select("chain", "item_id", "publish_time", filed.alias("hour"), F.lit(batch_id).alias("batch_id"))
+    ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch_id").parquet(seen_path)
+    return kept, replaced

@@ -72,7 +72,6 @@ BITCOIN_VALUE = Rule(
     month_column="block_timestamp_month",
 )
 BUILT_IN_RULES = (ETHEREUM_VALUE, ETHEREUM_GAS_COST, BITCOIN_VALUE)
-RULES_BY_TYPE = {r.type: r for r in BUILT_IN_RULES}
 
 
 def chain_rules(chain: str, rules=BUILT_IN_RULES) -> list[Rule]:

@@ -35,9 +35,10 @@ from txwatch.sources import sinks
 
 @dataclass(frozen=True)
 class Outputs:
-    """Paths of the tables a run writes under one root folder."""
+    """Paths of the tables a run writes under one root folder; alert texts may have a folder of their own."""
 
     root: str
+    destination: str | None = None
 
     def table(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -52,7 +53,7 @@ class Outputs:
 
     @property
     def alerts(self) -> str:
-        return self.table("alerts")
+        return self.destination or self.table("alerts")
 
     @property
     def audit(self) -> str:
@@ -70,6 +71,18 @@ class Outputs:
     def messages(self) -> str:
         return self.table("messages")
 
+    @property
+    def seen(self) -> str:
+        return self.table("seen_ids")
+
+    @property
+    def replaced(self) -> str:
+        return self.table("replaced")
+
+    @property
+    def delivered(self) -> str:
+        return self.table("delivered")
+
     @property
     def checkpoint(self) -> str:
         return self.table("checkpoint")
@@ -79,17 +92,20 @@ class Outputs:
 
 
 def write_outputs(
-    spark: SparkSession, out: Outputs, batch_id, alerts: Sequence[DataFrame], rejects: Sequence[DataFrame]
+    spark: SparkSession, out: Outputs, batch_id, alerts: Sequence[DataFrame], rejects: Sequence[DataFrame], sent: DataFrame | None = None
 ) -> DataFrame:
     """Write one batch's rejects and alert rows, then its published texts and audit lines.
 
     The texts and audit lines are written from the alert rows as stored, so the
-    three always agree. Returns the stored alert rows.
+    three always agree. Alerts of ``sent`` (``chain, item_id, message``) have been
+    published before and are not published again. Returns the published alert rows.
     """
     sinks.write_batch(D.union_alerts(*rejects), out.rejects, batch_id)
     rows = D.union_alerts(*alerts) if alerts else spark.createDataFrame([], S.ALERT_SCHEMA)
     sinks.write_batch(rows, out.alert_rows, batch_id)
     written = spark.read.parquet(sinks.batch_path(out.alert_rows, batch_id)).select(*S.ALERT_COLUMNS)
+    if sent is not None:
+        written = written.join(sent, ["chain", "item_id", "message"], "left_anti").select(*S.ALERT_COLUMNS)
     sinks.write_alerts(written, out.alerts, batch_id)
     sinks.alert_audit(written, out.audit, batch_id)
     return written
@@ -178,19 +194,6 @@ def run_detect_by_event_day(
     return write_outputs(spark, out, batch_id, alert_parts, reject_parts)
 
 
-def run_supplied_batch(
-    spark: SparkSession,
-    messages: dict[str, DataFrame],
-    rule_table: DataFrame,
-    out_root: str,
-    batch_id=0,
-    rules: Sequence[R.Rule] = R.BUILT_IN_RULES,
-) -> DataFrame:
-    """The detector against caller-supplied thresholds: no history is read."""
-    thresholds = D.supplied(spark, rule_table, [r.type for r in rules])
-    return detect_and_write(spark, messages, thresholds, Outputs(out_root), batch_id, rules)
-
-
 def run_ingest(spark: SparkSession, messages: dict[str, DataFrame], out_root: str, batch_id=0) -> dict[str, DataFrame]:
     """Land messages as typed tables per chain plus one rejects table; returns the written tables."""
     out = Outputs(out_root)

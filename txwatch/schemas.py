@@ -149,9 +149,14 @@ def record_type(fields: list[tuple[str, object]], order: list[str] | None = None
     return T.StructType([T.StructField(n, spark_type(kinds[n])) for n in names])
 
 
-def transaction_schema(chain: str) -> T.StructType:
-    """Typed transaction table schema of a chain, in declaration order."""
-    return record_type(CHAIN_FIELDS[chain], CHAIN_TABLE_ORDER[chain])
+def accepted_schema(chain: str) -> T.StructType:
+    """Schema of a chain's typed table: the message's id and times, and the transaction in declaration order."""
+    return T.StructType([
+        T.StructField("item_id", T.StringType()),
+        T.StructField("publish_time", T.TimestampType()),
+        T.StructField("event_time", T.TimestampType()),
+        *record_type(CHAIN_FIELDS[chain], CHAIN_TABLE_ORDER[chain]).fields,
+    ])
 
 
 # Reject reasons, in the order they are tested: the first that applies is reported.
@@ -184,12 +189,13 @@ REJECT_SCHEMA = T.StructType(
     ]
 )
 
-THRESHOLD_SCHEMA = T.StructType(
+DISPOSITION_SCHEMA = T.StructType(
     [
-        T.StructField("type", T.StringType()),
-        T.StructField("as_of", T.TimestampType()),
-        T.StructField("threshold", AMOUNT),
-        T.StructField("period_in_days", T.IntegerType()),
-        T.StructField("number_of_transactions_above_threshold", T.IntegerType()),
+        T.StructField("chain", T.StringType()),
+        T.StructField("item_id", T.StringType()),
+        T.StructField("publish_time", T.TimestampType()),
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("hash", T.StringType()),
+        T.StructField("status", T.StringType()),
     ]
 )

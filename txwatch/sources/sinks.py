@@ -57,16 +57,32 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return df.drop("batch_id") if "batch_id" in df.columns else df
 
 
-def read_earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """What batches before ``batch_id`` wrote to a table, or None if there is no table yet."""
+def read_if_any(spark: SparkSession, path: str, base: str | None = None) -> DataFrame | None:
+    """A Parquet table, or None if nothing is stored at ``path``; below ``base``, folder names give columns."""
     try:
-        return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+        reader = spark.read.option("basePath", base) if base else spark.read
+        return reader.parquet(path)
     except AnalysisException as e:
         if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
 
+def read_current(spark: SparkSession, path: str, replaced_path: str, chain: str | None = None) -> DataFrame:
+    """A table written by a stream, without rows whose message was replaced by an earlier published copy.
+
+    ``chain`` is that of all rows, for a table without such a column. What was
+    replaced is a small part of the table: messages that came out of order.
+    """
+    rows = spark.read.parquet(path)
+    replaced = read_if_any(spark, replaced_path)
+    if replaced is not None:
+        gone = replaced.select(*[F.col(c).alias(f"_{c}") for c in ("of_batch", "chain", "item_id")]).distinct()
+        own = F.lit(chain) if chain else F.col("chain")
+        rows = rows.join(gone, (F.col("batch_id") == F.col("_of_batch")) & (own == F.col("_chain")) & (F.col("item_id") == F.col("_item_id")), "left_anti")
+    return rows.drop("batch_id")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 

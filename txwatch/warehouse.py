@@ -438,7 +438,7 @@ def _detect_stream(spark, warehouse, chains, as_of, name, out) -> str:
 
 
 def _stream_alerts(spark, root) -> DataFrame:
-    return sinks.read_table(spark, J.Outputs(root).alert_rows).select(*S.ALERT_COLUMNS)
+    return SJ.alert_rows(spark, root).select(*S.ALERT_COLUMNS)
 
 
 def detect_stream(spark: SparkSession, warehouse: str, as_of=None, out: str | None = None) -> DataFrame:
@@ -475,18 +475,18 @@ def supplied_thresholds_stream(spark: SparkSession, warehouse: str) -> DataFrame
     root = sinks.run_dir(spark, "supplied-stream")
     rule_table = spark.read.parquet(table(warehouse, "rule_thresholds"))
     SJ.run_to_end(SJ.start_supplied_stream(spark, _sources(warehouse), rule_table, root))
-    return sinks.read_table(spark, J.Outputs(root).alert_rows).select(*S.ALERT_COLUMNS)
+    return _stream_alerts(spark, root)
 
 
 def ingest_stream(spark: SparkSession, warehouse: str) -> DataFrame:
     """Lands both streams; returns one disposition per remaining message."""
     root = sinks.run_dir(spark, "ingest-stream")
     SJ.run_to_end(SJ.start_ingest_stream(spark, _sources(warehouse), root))
-    return sinks.read_table(spark, J.Outputs(root).dispositions)
+    return sinks.read_current(spark, J.Outputs(root).dispositions, J.Outputs(root).replaced)
 
 
 def dedup_messages_stream(spark: SparkSession, warehouse: str) -> DataFrame:
     """Both message streams without repeated deliveries, as a table of messages."""
     root = sinks.run_dir(spark, "dedup-stream")
     SJ.run_to_end(SJ.start_dedup_stream(spark, _sources(warehouse), root))
-    return spark.read.parquet(J.Outputs(root).messages).select(*S.MESSAGE_COLUMNS)
+    return sinks.read_current(spark, J.Outputs(root).messages, J.Outputs(root).replaced).select(*S.MESSAGE_COLUMNS)
