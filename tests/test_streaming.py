@@ -5,25 +5,34 @@ import datetime as dt
 import json
 import os
 import time
+from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+import brute_detect as brute
 from helpers import rows_of
 from txwatch import schemas as S
 from txwatch import warehouse as W
 from txwatch.__main__ import main
+from txwatch.operators.dedup import keep_new
 from txwatch.operators.rules import ETHEREUM_VALUE
 from txwatch.plans import detect as D
+from txwatch.plans import ingest as I
 from txwatch.plans.jobs import Outputs
 from txwatch.sources import sinks
-from txwatch.sources.messages import read_messages
+from txwatch.sources.messages import read_messages, stream_messages
 from txwatch.streaming import jobs as SJ
 
 UTC = dt.timezone.utc
 
 
+def _alerts_now(spark, root):
+    return SJ.alert_rows(spark, root).select(*S.ALERT_COLUMNS)
+
+
 def _alerts(spark, root):
     return sinks.read_table(spark, Outputs(root).alert_rows).select(*S.ALERT_COLUMNS)
 
@@ -115,8 +124,6 @@ def test_thresholds_refresh_after_24_hours(spark, sf001, scratch):
 
 
 def test_ingest_stream_equals_batch_dispositions(spark, sf001, scratch):
-    from txwatch.plans import ingest as I
-
     root = os.path.join(scratch, "ingest")
     SJ.run_to_end(SJ.start_ingest_stream(spark, W._sources(sf001), root))
     streamed = sinks.read_table(spark, Outputs(root).dispositions)
@@ -217,14 +224,118 @@ def test_latency_is_recorded_once_and_kept_on_resuming(spark, sf0001, scratch):
     assert sorted(map(str, again.collect())) == sorted(map(str, first))
 
 
-def test_command_starts_the_detector(spark, sf0001, scratch):
+def test_command_starts_and_resumes_the_detector(spark, sf0001, scratch):
     root = os.path.join(scratch, "command")
     sources, histories = W._sources(sf0001), W._histories(sf0001)
-    # Thresholds are learned at the current time, where the history holds no rows, so only the defaults apply.
-    main(["--ethereum-messages", sources[S.ETHEREUM], "--ethereum-history", histories[S.ETHEREUM], "--out", root, "--once"])
-    thresholds = {r.type for r in spark.read.parquet(Outputs(root).thresholds).collect()}
-    assert {"ethereum_anomalous_value", "ethereum_anomalous_gas_cost"} <= thresholds
-    assert sinks.read_table(spark, Outputs(root).messages).count() > 0
+    options = [f"--{c}-{what}={names[c]}" for c in (S.ETHEREUM, S.BITCOIN) for what, names in (("source", sources), ("history", histories))]
+    options += [f"--out={root}", f"--destination={scratch}/alerts"]
+    for missing in options:
+        with pytest.raises(SystemExit):
+            main([o for o in options if o != missing])
+    assert not os.path.exists(root)
+    # An earlier run learned its thresholds at the start of the messages; the command goes on with them.
+    as_of = W.default_as_of(spark, sf0001)
+    expected = sorted(r.message for r in W.detect_alerts(spark, sf0001, as_of).collect())
+    first = sorted(r.message for r in W.run_detector(spark, sf0001, as_of, root, f"{scratch}/alerts").collect())
+    main([*options, "--once"])
+    assert first == expected == sorted(r.message for r in sinks.read_alert_texts(spark, f"{scratch}/alerts").collect())
+    assert sinks.read_table(spark, Outputs(root).audit).count() == len(expected)
+
+
+def test_other_destinations_get_each_batch_once(spark, sf0001, scratch):
+    as_of, sent = W.default_as_of(spark, sf0001), []
+    streams = {c: stream_messages(spark, path) for c, path in W._sources(sf0001).items()}
+    send = lambda alerts, batch: sent.extend(r.message for r in alerts.collect())
+    q = SJ.run_detector(spark, streams[S.ETHEREUM], streams[S.BITCOIN], send, W._histories(sf0001), scratch, clock=lambda: as_of)
+    SJ.run_to_end(q)
+    assert sorted(sent) == sorted(r.message for r in W.detect_alerts(spark, sf0001, as_of).collect())
+    SJ._deliver(spark, Outputs(scratch), send, None, 0)  # a retried batch
+
+
+def test_topics_by_name():
+    from txwatch.sources.endpoints import topic_of, topic_writer
+
+    assert topic_of("kafka://a:9092,b:9092/alerts") == ("a:9092,b:9092", "alerts")
+    assert topic_of("/data/alerts") is None and topic_writer("s3://x/alerts") is None
+    with pytest.raises(ValueError):
+        topic_of("kafka://a:9092")
+
+
+def test_a_copy_published_earlier_replaces_one_that_came_first(spark, scratch):
+    """Made-up messages whose earlier copy comes in a later batch: it is not stale where the later copy was."""
+    at = dt.datetime(2024, 7, 3, 20, tzinfo=UTC)
+    folder, history, second = f"{scratch}/eth", f"{scratch}/history", int((at - dt.timedelta(hours=13)).timestamp())
+    schema = "block_timestamp timestamp, value decimal(38,0), gas_price decimal(38,0), receipt_gas_used long"
+    spark.createDataFrame([(at - dt.timedelta(days=1), Decimal(5), Decimal(1), 1)], schema).write.parquet(history)
+    row = lambda i, hours, n: (S.ETHEREUM, i, None if hours is None else at - dt.timedelta(hours=hours), _payload(n, second))
+    batches = [
+        [row("stale", 0, 1), row("fine", 2, 2), row("untimed", None, 3), row("kept", 4, 4)],
+        [row("stale", 3, 1), row("fine", 5, 2), row("untimed", 1, 3), row("kept", 1, 4)],
+        [row("fine", 6, 2), row("stale", 2, 1)],
+    ]
+    for rows in batches:
+        _write_one(spark, folder, rows)
+    published = []
+    q = SJ.start_detect_stream(
+        spark, {S.ETHEREUM: folder}, {S.ETHEREUM: history}, f"{scratch}/out", clock=lambda: at, max_files_per_trigger=1,
+        publish=lambda alerts, _: published.extend(r.hash for r in alerts.collect()),
+    )
+    SJ.run_to_end(q)
+    every = read_messages(spark, folder)
+    th = D.learned_thresholds(spark.read.parquet(history), None, at)
+    assert rows_of(_alerts_now(spark, f"{scratch}/out")) == rows_of(D.detect_chain(every, S.ETHEREUM, th).alerts)
+    # No alert is published twice, also if its message was replaced.
+    assert sorted(published) == ["0x1", "0x2", "0x3", "0x4"]
+    times = {r.item_id: r.publish_time for r in SJ.alert_rows(spark, f"{scratch}/out").collect()}
+    assert times["fine"] == (at - dt.timedelta(hours=6)).replace(tzinfo=None)
+
+    SJ.run_to_end(SJ.start_ingest_stream(spark, {S.ETHEREUM: folder}, f"{scratch}/in", max_files_per_trigger=1))
+    landed, ingested = Outputs(f"{scratch}/in"), I.ingest(every, S.ETHEREUM)
+    assert rows_of(sinks.read_current(spark, landed.dispositions, landed.replaced)) == rows_of(I.dispositions(ingested))
+    assert rows_of(sinks.read_current(spark, landed.rejects, landed.replaced)) == rows_of(ingested.rejects)
+    typed = sinks.read_current(spark, landed.transactions(S.ETHEREUM), landed.replaced, S.ETHEREUM)
+    assert rows_of(typed.select("item_id", "publish_time")) == rows_of(ingested.accepted.select("item_id", "publish_time"))
+
+
+def test_seen_ids_are_read_within_the_horizon_only(spark, scratch):
+    """A batch is not slowed down, or stopped, by what lies more than the horizon before its messages."""
+    at, out = dt.datetime(2024, 7, 3, 12, tzinfo=UTC), Outputs(scratch)
+    frame = lambda days: spark.createDataFrame([(S.ETHEREUM, "a", at + dt.timedelta(days=days), "{}")], S.MESSAGE_SCHEMA)
+    for batch, days in enumerate([0, 1, 2]):
+        assert keep_new(frame(days), out.seen, out.replaced, batch)[0].count() == 1
+    for path in Path(out.seen, f"hour={int(at.timestamp()) // 3600}").rglob("*.parquet"):
+        path.write_text("not a table")
+    assert keep_new(frame(2), out.seen, out.replaced, 3)[0].count() == 0
+    with pytest.raises(Exception):
+        keep_new(frame(0), out.seen, out.replaced, 4)[0].count()
+
+
+@pytest.mark.parametrize("files", [True, False])
+def test_empty_sources_give_empty_tables_and_thresholds(spark, sf0001, scratch, files):
+    folder = f"{scratch}/in"
+    empty = spark.createDataFrame([], S.MESSAGE_SCHEMA)
+    for table in ("eth_messages", "btc_messages"):
+        if files:
+            empty.write.parquet(f"{folder}/{table}.parquet")
+        else:
+            os.makedirs(f"{folder}/{table}.parquet")
+    for table in ("eth_history", "btc_history", "rule_thresholds"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").write.parquet(f"{folder}/{table}.parquet")
+    as_of = dt.datetime(2024, 7, 3)
+    for job in (W.detect_stream, W.alert_latency, W.run_detector, W.learned_custom_rules):
+        assert job(spark, folder, as_of).count() == 0
+    for job in (W.supplied_thresholds_stream, W.ingest_stream, W.dedup_messages_stream):
+        assert job(spark, folder).count() == 0
+    assert W.refresh_thresholds(spark, folder, as_of).count() == 3
+
+
+def test_learned_rules_of_the_caller_beside_the_built_in_ones(spark, sf001):
+    """The caller's rules against the row-at-a-time rules; the built-in alerts stay as they are."""
+    as_of = dt.datetime(2024, 7, 3)
+    own = {"ethereum_anomalous_gas_limit": (S.ETHEREUM, lambda tx: tx["gas"], 4_000_000), "bitcoin_anomalous_fee": (S.BITCOIN, lambda tx: tx["fee"], 10**8)}
+    expected = brute.alerts(spark, sf001, as_of, rules=brute.RULES | own)
+    assert len({r[2] for r in expected}) == 5
+    assert Counter(tuple(r) for r in W.learned_custom_rules(spark, sf001, as_of).collect()) == Counter(expected)
 
 
 def test_rules_of_the_caller_learn_their_thresholds(spark, sf0001, scratch):

@@ -14,23 +14,28 @@ from txwatch.streaming import jobs as SJ
 def main(argv: Sequence[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="txwatch", description="Watch message streams for anomalous transactions.")
     for chain in (S.ETHEREUM, S.BITCOIN):
-        p.add_argument(f"--{chain}-messages", help="folder or glob where Parquet files of messages arrive")
-        p.add_argument(f"--{chain}-history", help="table from which thresholds are learned")
-    p.add_argument("--out", required=True, help="folder for alerts, audit lines, rejects and the checkpoint; an earlier run's is resumed")
+        p.add_argument(f"--{chain}-source", required=True, help="where messages arrive: a folder or glob of Parquet files, or kafka://host:port/topic")
+        p.add_argument(f"--{chain}-history", required=True, help="table from which thresholds are learned")
+    p.add_argument("--destination", required=True, help="where alert texts go: a folder of this detector's own, or kafka://host:port/topic")
+    p.add_argument("--out", required=True, help="folder for audit lines, rejects, thresholds and the checkpoint; an earlier run's is resumed")
     p.add_argument("--k", type=int, default=TH.DEFAULT_K, help="history transactions at or above a threshold")
     p.add_argument("--period-in-days", type=int, default=TH.DEFAULT_P, help="days of history to learn from")
     p.add_argument("--max-files", type=int, default=100, help="files of each source in one batch")
     p.add_argument("--every", default="1 minute", help="time between batches")
-    p.add_argument("--once", action="store_true", help="stop when all present files are read")
-    args = vars(p.parse_args(argv))
-    sources = {c: args[f"{c}_messages"] for c in (S.ETHEREUM, S.BITCOIN) if args[f"{c}_messages"]}
-    histories = {c: args[f"{c}_history"] for c in sources}
-    if not sources or None in histories.values():
-        p.error("give the messages and the history of at least one chain")
-    trigger = {"availableNow": True} if args["once"] else {"processingTime": args["every"]}
-    query = SJ.start_detect_stream(
-        build_session(), sources, histories, args["out"], args["k"], args["period_in_days"],
-        trigger=trigger, max_files_per_trigger=args["max_files"], name="txwatch",
+    p.add_argument("--once", action="store_true", help="stop when all present messages are read")
+    args = p.parse_args(argv)
+    query = SJ.run_detector(
+        build_session(),
+        args.ethereum_source,
+        args.bitcoin_source,
+        args.destination,
+        {S.ETHEREUM: args.ethereum_history, S.BITCOIN: args.bitcoin_history},
+        args.out,
+        k=args.k,
+        period_in_days=args.period_in_days,
+        trigger={"availableNow": True} if args.once else {"processingTime": args.every},
+        max_files_per_trigger=args.max_files,
+        name="txwatch",
     )
     SJ.run_to_end(query)
 

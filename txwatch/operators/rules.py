@@ -78,9 +78,14 @@ def chain_rules(chain: str, rules=BUILT_IN_RULES) -> list[Rule]:
     return [r for r in rules if r.chain == chain]
 
 
-def gas_limit_rule(type_name: str = "ethereum_anomalous_gas_limit") -> Rule:
-    """A caller-defined rule: the gas limit (``gas``, not gas used) at or above a supplied threshold."""
-    return Rule(type_name, S.ETHEREUM, lambda: F.col("gas"), Decimal(0))
+def gas_limit_rule(type_name: str = "ethereum_anomalous_gas_limit", default=4_000_000) -> Rule:
+    """A rule on the gas limit (``gas``, not gas used)."""
+    return Rule(type_name, S.ETHEREUM, lambda: F.col("gas"), Decimal(default))
+
+
+def bitcoin_fee_rule(type_name: str = "bitcoin_anomalous_fee", default=10**8) -> Rule:
+    """A rule on the fee of a Bitcoin transaction, in satoshi."""
+    return Rule(type_name, S.BITCOIN, lambda: F.col("fee"), Decimal(default), month_column="block_timestamp_month")
 
 
 def with_gas_cost(df: DataFrame) -> DataFrame:

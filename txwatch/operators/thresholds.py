@@ -187,7 +187,7 @@ def rule_threshold(
     )
 
 
-def _stacked_metrics(history: DataFrame, rules: Iterable[Rule]) -> DataFrame:
+def stacked_metrics(history: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     """One row per (history row, rule): ``type, block_timestamp, month, m``; one scan for all rules.
 
     ``month`` is the value of the rule's own month column, null for a rule without one.
@@ -215,9 +215,15 @@ def rule_thresholds(
 ) -> DataFrame:
     """The thresholds of several rules of one history, in one scan, with the columns of ``rule_threshold``."""
     rules, lookback = list(rules), k if month_lookback_days is None else month_lookback_days
-    rows = _stacked_metrics(_prune_scan(trailing_days(history, as_of, period_in_days), rules, as_of, lookback), rules)
+    rows = stacked_metrics(_prune_scan(trailing_days(history, as_of, period_in_days), rules, as_of, lookback), rules)
     rows = rows.where(F.col("month").isNull() | (F.col("month") >= F.lit(month_floor(as_of, lookback))))
-    top = _top_per_group(rows.select("type", "m"), k, ["type"])
+    return reduce_rules(rows.select("type", "m"), rules, as_of, k, period_in_days)
+
+
+def reduce_rules(metrics: DataFrame, rules: Iterable[Rule], as_of, k: int, period_in_days: int) -> DataFrame:
+    """Each rule's threshold from the metrics ``type, m`` of its window, nulls among them."""
+    rules = list(rules)
+    top = _top_per_group(metrics, k, ["type"])
     own = [F.col("type") == r.type for r in rules]
     # One row, also over no rows: each rule's smallest top metric, and whether a null is among them.
     folded = top.agg(*[F.struct(F.min(F.when(o, F.col("m"))).alias("kth"), F.count_if(o & F.col("m").isNull()).alias("nulls")).alias(f"r{i}") for i, o in enumerate(own)])
@@ -242,7 +248,7 @@ def _top_per_group(rows: DataFrame, k: int, keys: list) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).drop("_rn")
 
 
-def _per_day_top(rows: DataFrame, k: int, keys: list[str]) -> DataFrame:
+def per_day_top(rows: DataFrame, k: int, keys: list[str]) -> DataFrame:
     """Top ``k`` rows of ``m`` (nulls last) per key group.
 
     Spark plans ``row_number() <= k`` with a map-side ``WindowGroupLimit``, so each
@@ -272,7 +278,7 @@ def sweep(
     k_max, p_max = ks[-1], periods[-1]
     as_of = to_utc(as_of)
     rows = _prune_scan(trailing_days(history, as_of, p_max), rules, as_of, k_max if month_lookback_days is None else month_lookback_days)
-    daily = _per_day_top(_stacked_metrics(rows, rules).withColumn("day", utc_day(F.col("block_timestamp"))), k_max, ["type", "day", "month"])
+    daily = per_day_top(stacked_metrics(rows, rules).withColumn("day", utc_day(F.col("block_timestamp"))), k_max, ["type", "day", "month"])
 
     # The grid is a fixed list of parameters; each kept row is repeated once per (k, P) cell.
     cells = [
@@ -330,9 +336,9 @@ def replay_daily(
     its threshold is null instead; without ``strict`` nulls are ignored.
     """
     rules = list(rules)
-    stacked = _stacked_metrics(history, rules).withColumn("day", utc_day(F.col("block_timestamp")))
+    stacked = stacked_metrics(history, rules).withColumn("day", utc_day(F.col("block_timestamp")))
     # A few rows for each day, written once: the span of days and all windows are read from them.
-    daily = materialize(_per_day_top(stacked, k, ["type", "day", "month"]))
+    daily = materialize(per_day_top(stacked, k, ["type", "day", "month"]))
 
     # Every history day keeps at least one row in ``daily``, so its few rows give the span.
     span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))

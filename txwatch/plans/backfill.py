@@ -155,3 +155,28 @@ def threshold_sweep(
     return parts[0].unionByName(parts[1])
 
 
+def large_senders(
+    spark: SparkSession, eth_history: DataFrame, k: int = TH.DEFAULT_K, period_in_days: int = TH.DEFAULT_P
+) -> DataFrame:
+    """Per sending address and day: what it sent in the P days that end with it, where that reaches the day's threshold.
+
+    ``split`` marks totals that no single transfer reaches. Rows of equal hash count
+    once here, though not in thresholds. Sums are taken per address and day first, so the
+    moving window sees one row for each day of an address, however much it sends. A
+    total of more than 38 digits is null and counts as reached.
+    """
+    lower = F.translate("from_address", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    sent = eth_history.select("hash", lower.alias("from_address"), TH.utc_day(F.col("block_timestamp")).alias("day"), F.coalesce("value", F.lit(0).cast(S.AMOUNT)).alias("value"))
+    once = sent.groupBy("hash", "from_address", "day").agg(F.max("value").alias("value"))
+    daily = once.groupBy("from_address", "day").agg(
+        F.try_sum("value").cast(S.AMOUNT).alias("total"), F.max("value").alias("largest"), F.count_if(F.col("value") > 0).alias("transfers")
+    )
+    w = Window.partitionBy("from_address").orderBy(F.unix_date("day")).rangeBetween(1 - period_in_days, 0)
+    # A sum skips nulls, which here stand for days that are too large to add up.
+    total = F.when(~F.bool_or(F.col("total").isNull()).over(w), F.try_sum("total").over(w).cast(S.AMOUNT))
+    moving = daily.select(
+        "day", "from_address", F.sum("transfers").over(w).alias("transfers"), total.alias("total"), F.max("largest").over(w).alias("largest")
+    )
+    thresholds = TH.replay_daily(spark, eth_history, [R.ETHEREUM_VALUE], k, period_in_days).select("day", "threshold")
+    reached = join_small(moving, thresholds, "day").where(F.col("total").isNull() | (F.col("total") >= F.col("threshold")))
+    return reached.select("day", "from_address", "transfers", "total", "largest", "threshold", (F.col("largest") < F.col("threshold")).alias("split"))

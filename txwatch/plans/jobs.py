@@ -174,6 +174,36 @@ def run_detect_batch(
     return detect_and_write(spark, chains, thresholds, out, batch_id)
 
 
+def recover_stale_alerts(
+    spark: SparkSession,
+    messages: dict[str, DataFrame],
+    thresholds: DataFrame,
+    out: Outputs,
+    batch_id,
+    rules: Sequence[R.Rule] = R.BUILT_IN_RULES,
+) -> DataFrame:
+    """Raise the alerts of messages that were rejected as stale, and publish those that no earlier recovery has.
+
+    Returns all of them, with ``publish_time``, as stored under ``batch_id`` in the table
+    ``recovered``. An alert is known by its chain, message id and text, so runs for other
+    instants, or over more messages, add only what is new to the destination.
+    """
+    parts = []
+    for chain, m in messages.items():
+        late = Dispositions(chain, ingest(m, chain).classified.where(F.col("status") == S.STALE).withColumn("status", F.lit(S.ACCEPTED)))
+        parts.append(D.detect_accepted(late.accepted, chain, thresholds, [r for r in rules if r.chain == chain], also=["publish_time"]))
+    path, key = out.table("recovered"), f"recovered-{batch_id}"
+    sinks.write_batch(D.union_alerts(*parts), path, key)
+    found = spark.read.parquet(sinks.batch_path(path, key))
+    # Batches are named by instant; a rerun of one publishes the same texts into the same folder.
+    others = spark.read.parquet(path).where(F.col("batch_id") != key).select(*[F.col(c).alias(f"_{c}") for c in ("chain", "item_id", "message")])
+    known = F.col("chain").eqNullSafe(F.col("_chain")) & F.col("item_id").eqNullSafe(F.col("_item_id")) & (F.col("message") == F.col("_message"))
+    sent = found.join(others, known, "left_anti")
+    sinks.write_alerts(sent, out.alerts, key)
+    sinks.alert_audit(sent, out.audit, key)
+    return found
+
+
 def run_detect_by_event_day(
     spark: SparkSession,
     messages: dict[str, DataFrame],

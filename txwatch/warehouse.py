@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch import schemas as S
+from txwatch.functions.decode import alert_table as _alert_table
 from txwatch.functions.encode import alert_struct, to_wire
 from txwatch.operators import rules as R
 from txwatch.operators import thresholds as TH
@@ -30,7 +31,10 @@ from txwatch.plans import backfill as B
 from txwatch.plans import detect as D
 from txwatch.plans import ingest as I
 from txwatch.plans import jobs as J
+from txwatch.plans import labels as LB
 from txwatch.plans import snapshot as SN
+from txwatch.plans import summary as SM
+from txwatch.plans import upkeep as U
 from txwatch.sources import history as H
 from txwatch.sources import sinks
 from txwatch.sources.messages import read_messages as _read_messages
@@ -189,6 +193,48 @@ def daily_alert_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     return B.daily_alert_counts(spark, _eth_history(spark, warehouse), _btc_history(spark, warehouse))
 
 
+def large_senders(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Ethereum senders that move an alert-sized amount within the window, also in transfers too small to raise an alert."""
+    return B.large_senders(spark, _eth_history(spark, warehouse))
+
+
+def daily_top_amounts(spark: SparkSession, warehouse: str, out: str | None = None) -> DataFrame:
+    """The stored summary of each history day, from which thresholds follow; a rerun with the same ``out`` reads only changed days."""
+    out = out or sinks.run_dir(spark, "summary")
+    parts = []
+    for chain, name in _HISTORY.items():
+        SM.renew(spark, table(warehouse, name), R.chain_rules(chain), f"{out}/{chain}")
+        parts.append(SM.read_summary(spark, f"{out}/{chain}"))
+    return parts[0].unionByName(parts[1])
+
+
+# ---- upkeep of history ------------------------------------------------------------------
+
+
+_HISTORY = {S.ETHEREUM: "eth_history", S.BITCOIN: "btc_history"}
+
+
+def update_history(spark: SparkSession, warehouse: str, out: str | None = None) -> DataFrame:
+    """Add the messages' new transactions to both histories, each once; returns what was added.
+
+    The histories of the folder ``out`` grow, which may be the warehouse itself; where it
+    has none, or by default a new folder, they start as copies of the warehouse's.
+    """
+    out = out or sinks.run_dir(spark, "history")
+    added = []
+    for chain, messages in _messages(spark, warehouse).items():
+        U.copy_table(spark, table(warehouse, _HISTORY[chain]), table(out, _HISTORY[chain]))
+        added.append(U.add_transactions(spark, messages, chain, table(out, _HISTORY[chain])))
+    return added[0].unionByName(added[1])
+
+
+def clean_history(spark: SparkSession, warehouse: str, out: str | None = None) -> DataFrame:
+    """Rewrite both histories into the folder ``out`` with each transaction once; returns them with their copies."""
+    out = out or sinks.run_dir(spark, "clean-history")
+    parts = [U.clean_history(spark, spark.read.parquet(table(warehouse, name)), chain, table(out, name)) for chain, name in _HISTORY.items()]
+    return parts[0].unionByName(parts[1])
+
+
 # ---- ingest -----------------------------------------------------------------------------
 
 
@@ -283,6 +329,12 @@ def attach_threshold(spark: SparkSession, warehouse: str, as_of=None, k: int = K
     return R.attach_threshold(_accepted(spark, warehouse, S.ETHEREUM), t).select("item_id", "hash", "value", "threshold")
 
 
+def label_transactions(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Accepted Ethereum transactions with the names of their parties, filled from history where a message has none."""
+    named = LB.label_transactions(_accepted(spark, warehouse, S.ETHEREUM), _eth_history(spark, warehouse))
+    return named.select("item_id", "hash", "from_address", "from_address_label", "to_address", "to_address_label")
+
+
 def encode_alerts(spark: SparkSession, warehouse: str, period_in_days: int = P, k: int = K) -> DataFrame:
     """Every accepted message of both chains encoded as a value alert of its chain."""
     parts = []
@@ -386,6 +438,21 @@ def alert_audit(spark: SparkSession, warehouse: str, as_of=None) -> DataFrame:
     return sinks.read_table(spark, J.Outputs(root).audit)
 
 
+def recover_stale_alerts(spark: SparkSession, warehouse: str, as_of=None, out_root: str | None = None) -> DataFrame:
+    """Alerts lost to an outage: those of messages that came more than 12 hours after the event, published once."""
+    as_of = _as_of(spark, warehouse, as_of)
+    th = D.learned_thresholds(_eth_history(spark, warehouse), _btc_history(spark, warehouse), as_of)
+    out = J.Outputs(out_root or sinks.run_dir(spark, "recovery"))
+    return J.recover_stale_alerts(spark, _messages(spark, warehouse), th, out, SN.snapshot_key(as_of)).select(*S.ALERT_COLUMNS, "publish_time")
+
+
+def alert_table(spark: SparkSession, warehouse: str, as_of=None) -> DataFrame:
+    """Runs the detector and reads its published texts back as a table that holds each alert once."""
+    root = sinks.run_dir(spark, "detect")
+    detect_batch(spark, warehouse, as_of, root)
+    return _alert_table(sinks.read_alert_texts(spark, J.Outputs(root).alerts))
+
+
 def supplied_thresholds(spark: SparkSession, warehouse: str) -> DataFrame:
     """Alerts of both chains against the caller's rule table instead of learned thresholds."""
     return D.detect(_messages(spark, warehouse), _supplied_thresholds(spark, warehouse)).alerts
@@ -428,11 +495,11 @@ def _histories(warehouse: str) -> dict[str, str]:
     return {S.ETHEREUM: table(warehouse, "eth_history"), S.BITCOIN: table(warehouse, "btc_history")}
 
 
-def _detect_stream(spark, warehouse, chains, as_of, name, out) -> str:
+def _detect_stream(spark, warehouse, chains, as_of, name, out, rules=R.BUILT_IN_RULES) -> str:
     """Run the detector until its sources are drained; returns its folder. An earlier run's folder is resumed."""
     as_of = _as_of(spark, warehouse, as_of)
     root = out or sinks.run_dir(spark, name)
-    q = SJ.start_detect_stream(spark, _sources(warehouse, chains), _histories(warehouse), root, clock=lambda: as_of)
+    q = SJ.start_detect_stream(spark, _sources(warehouse, chains), _histories(warehouse), root, clock=lambda: as_of, rules=rules)
     SJ.run_to_end(q)
     return root
 
@@ -456,6 +523,23 @@ def bitcoin_detect_stream(spark: SparkSession, warehouse: str, as_of=None, out:
     return _stream_alerts(spark, _detect_stream(spark, warehouse, (S.BITCOIN,), as_of, "bitcoin-stream", out))
 
 
+def learned_custom_rules(spark: SparkSession, warehouse: str, as_of=None, out: str | None = None, rules=(R.gas_limit_rule(), R.bitcoin_fee_rule())) -> DataFrame:
+    """The continuous detector with a caller's rules beside the built-in ones, all thresholds learned from history."""
+    rules = (*R.BUILT_IN_RULES, *rules)
+    return _stream_alerts(spark, _detect_stream(spark, warehouse, (S.ETHEREUM, S.BITCOIN), as_of, "own-rules-stream", out, rules))
+
+
+def run_detector(spark: SparkSession, warehouse: str, as_of=None, out: str | None = None, destination: str | None = None) -> DataFrame:
+    """The detector as one command, until its sources are drained; returns the records found in the destination."""
+    as_of = _as_of(spark, warehouse, as_of)
+    root = out or sinks.run_dir(spark, "detector")
+    destination = destination or f"{root}/destination"
+    sources = _sources(warehouse)
+    q = SJ.run_detector(spark, sources[S.ETHEREUM], sources[S.BITCOIN], destination, _histories(warehouse), root, clock=lambda: as_of)
+    SJ.run_to_end(q)
+    return sinks.read_alert_texts(spark, destination)
+
+
 def alert_latency(spark: SparkSession, warehouse: str, as_of=None, out: str | None = None) -> DataFrame:
     """Monitoring: for each alert of the continuous detector, the delay of its publication and of its detection."""
     return SJ.alert_latency(spark, _detect_stream(spark, warehouse, (S.ETHEREUM, S.BITCOIN), as_of, "alert-latency", out))
@@ -464,9 +548,7 @@ def alert_latency(spark: SparkSession, warehouse: str, as_of=None, out: str | No
 def refresh_thresholds(spark: SparkSession, warehouse: str, as_of=None) -> DataFrame:
     """The threshold table kept by a detector stream: each snapshot with the first batch it applies to."""
     as_of = _as_of(spark, warehouse, as_of)
-    root = sinks.run_dir(spark, "refresh")
-    q = SJ.start_detect_stream(spark, _sources(warehouse), _histories(warehouse), root, clock=lambda: as_of)
-    SJ.run_to_end(q)
+    root = _detect_stream(spark, warehouse, (S.ETHEREUM, S.BITCOIN), as_of, "refresh", None)
     return SN.read_snapshots(spark, J.Outputs(root).thresholds)
 
 
