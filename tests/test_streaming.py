@@ -303,7 +303,7 @@ def test_seen_ids_are_read_within_the_horizon_only(spark, scratch):
     frame = lambda days: spark.createDataFrame([(S.ETHEREUM, "a", at + dt.timedelta(days=days), "{}")], S.MESSAGE_SCHEMA)
     for batch, days in enumerate([0, 1, 2]):
         assert keep_new(frame(days), out.seen, out.replaced, batch)[0].count() == 1
-    for path in Path(out.seen, f"hour={int(at.timestamp()) // 3600}").rglob("*.parquet"):
+    for path in Path(out.seen, f"half_day={int(at.timestamp()) // 43200}").rglob("*.parquet"):
         path.write_text("not a table")
     assert keep_new(frame(2), out.seen, out.replaced, 3)[0].count() == 0
     with pytest.raises(Exception):

@@ -99,7 +99,7 @@ def test_large_senders(spark, sf001):
 
 
 def test_transfers_that_add_up_are_split_ones(spark):
-    """Made-up transfers: one sender reaches the threshold at once, one in parts within a week, one too slowly."""
+    """Made-up transfers: one sender reaches the threshold at once, one in parts within a week; day 1 no longer counts on day 8."""
     from txwatch.plans.backfill import large_senders
 
     day = lambda n: dt.datetime(2024, 7, n)
@@ -107,7 +107,7 @@ def test_transfers_that_add_up_are_split_ones(spark):
     rows += [(f"part{n}", "0xb", day(n), Decimal(30)) for n in (4, 5, 6, 7)] + [(f"slow{n}", "0xc", day(n), Decimal(60)) for n in (1, 8)]
     schema = "hash string, from_address string, block_timestamp timestamp, value decimal(38,0)"
     got = {(r.from_address, r.day.day): (r.total, r.split) for r in large_senders(spark, spark.createDataFrame(rows, schema)).collect()}
-    assert got == {("0xa", 7): (120, False), ("0xb", 7): (120, True)}
+    assert got == {("0xa", 7): (120, False), ("0xb", 7): (120, True), ("0xc", 8): (60, False)}
 
 
 def test_totals_beyond_38_digits_are_null(spark):

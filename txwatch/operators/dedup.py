@@ -12,7 +12,7 @@ id get a per-row key, so they spread over all reducers instead of piling into
 one task.
 
 Streaming: each micro-batch is deduplicated in the same way and compared with the
-record of seen ids: chain, id, publish time and batch, in one folder for each hour of
+record of seen ids: chain, id, publish time and batch, in one folder for each half day of
 publish time. A batch reads only the folders within the horizon (12 hours by default)
 of its own messages, so its cost stays level however long the stream has run. A
 message published later than a seen copy is left out; one published earlier takes its
@@ -31,7 +31,9 @@ from pyspark.sql import functions as F
 from txwatch.sources import sinks
 
 DEFAULT_HORIZON = dt.timedelta(hours=12)
-NO_HOUR = -1
+#: Publish time is filed by half days, counted from 1970; messages of a batch without any publish time go to NO_TIME.
+HALF_DAY = dt.timedelta(hours=12)
+NO_TIME = -1
 
 
 def dedup_messages(messages: DataFrame) -> DataFrame:
@@ -45,8 +47,8 @@ def dedup_messages(messages: DataFrame) -> DataFrame:
     return keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*cols)
 
 
-def _hour(time: Column) -> Column:
-    return F.floor(F.unix_seconds(time) / 3600)
+def _half_day(time: Column) -> Column:
+    return F.floor(F.unix_seconds(time) / int(HALF_DAY.total_seconds()))
 
 
 def keep_new(batch: DataFrame, seen_path: str, replaced_path: str, batch_id: int, horizon: dt.timedelta = DEFAULT_HORIZON) -> tuple[DataFrame, DataFrame | None]:
@@ -55,15 +57,15 @@ def keep_new(batch: DataFrame, seen_path: str, replaced_path: str, batch_id: int
     Records both under the batch id: ids under ``seen_path``, replaced rows (``of_batch,
     chain, item_id``) under ``replaced_path``; the latter are None if there are none.
     The messages are persisted; the caller releases them. A message without a publish
-    time comes after all copies with one, and is filed with its batch's latest hour.
+    time comes after all copies with one, and is filed with its batch's latest half day.
     """
     spark = batch.sparkSession
     new = dedup_messages(batch).persist()
-    # One value for each hour of publish time that the batch spans.
-    hours = sorted(r[0] for r in new.select(_hour(F.col("publish_time")).alias("h")).distinct().collect() if r[0] is not None)
-    reach = -(-horizon // dt.timedelta(hours=1))
-    near = sorted({h + d for h in hours for d in range(-reach, reach + 1)} | {NO_HOUR})
-    stored = sinks.read_if_any(spark, f"{seen_path}/hour={{{','.join(map(str, near))}}}", seen_path)
+    # One value for each half day that the batch spans.
+    spanned = sorted(r[0] for r in new.select(_half_day(F.col("publish_time")).alias("h")).distinct().collect() if r[0] is not None)
+    reach = -(-horizon // HALF_DAY)
+    near = sorted({h + d for h in spanned for d in range(-reach, reach + 1)} | {NO_TIME})
+    stored = sinks.read_if_any(spark, f"{seen_path}/half_day={{{','.join(map(str, near))}}}", seen_path)
     kept, replaced = new, None
     if stored is not None:
         seen = stored.where(F.col("batch_id") < batch_id).select(
@@ -78,7 +80,7 @@ def keep_new(batch: DataFrame, seen_path: str, replaced_path: str, batch_id: int
         replaced = spark.read.parquet(sinks.batch_path(replaced_path, batch_id))
         if replaced.isEmpty():
             replaced = None
-    filed = F.coalesce(_hour(F.col("publish_time")), F.lit(hours[-1] if hours else NO_HOUR))
-    ids = kept.where("item_id is not null").select("chain", "item_id", "publish_time", filed.alias("hour"), F.lit(batch_id).alias("batch_id"))
-    ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch_id").parquet(seen_path)
+    filed = F.coalesce(_half_day(F.col("publish_time")), F.lit(spanned[-1] if spanned else NO_TIME))
+    ids = kept.where("item_id is not null").select("chain", "item_id", "publish_time", filed.alias("half_day"), F.lit(batch_id).alias("batch_id"))
+    ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("half_day", "batch_id").parquet(seen_path)
     return kept, replaced
