@@ -14,18 +14,20 @@ import hashlib
 import json
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txwatch.llm.common import PartCache, kept, shuffle_partitions, slices
+from txwatch.llm.common import kept, shuffle_partitions
 
 FRAME_IDS = 1 << 18
+#: Texts are encoded together up to about this size, so that a word that occurs in many is looked up once.
+BYTES_PER_SLICE = 1 << 24
 FRAMES = "shard int, frame int, before long, n_ids long, width int, doc_ids array<long>, starts array<int>, payload binary"
 _FRAMES = pa.schema([("shard", pa.int32()), ("frame", pa.int32()), ("before", pa.int64()), ("n_ids", pa.int64()), ("width", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("starts", pa.list_(pa.int32())), ("payload", pa.binary())])
 
@@ -54,15 +56,114 @@ def unpack(payload: bytes, width: int, start: int, count: int) -> np.ndarray:
     return ((value >> shift) & np.uint64((1 << width) - 1)).astype(np.uint32)
 
 
+def slices(sizes: list[int], most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive texts of up to about ``most`` bytes together (one text at least)."""
+    begin = held = 0
+    for i, size in enumerate(sizes):
+        held += size
+        if held >= most:
+            yield begin, i + 1
+            begin, held = i + 1, 0
+    if begin < len(sizes):
+        yield begin, len(sizes)
+
+
+def is_latin(word: str) -> bool:
+    """Whether a word is composed Latin letters, of which the tokenizer changes no more than the case."""
+    return word.isalpha() and max(word) < "\u0250"
+
+
 def is_plain(word: str) -> bool:
     """Whether a word is Latin letters in lower case, which the tokenizer neither rewrites nor splits before merging."""
-    return word.isalpha() and max(word) < "\u0250" and word == word.lower()
+    return is_latin(word) and word == word.lower()
 
 
 def for_plain_words(tokenizer: str) -> str:
-    """A tokenizer's description without the steps that leave plain words as they are."""
-    bytes_only = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
-    return json.dumps(json.loads(tokenizer) | {"normalizer": None, "pre_tokenizer": bytes_only})
+    """A tokenizer's description without the steps that leave plain words as they are; it splits at spaces only."""
+    at_spaces = {"type": "Split", "pattern": {"String": " "}, "behavior": "Removed", "invert": False}
+    as_bytes = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+    steps = {"type": "Sequence", "pretokenizers": [at_spaces, as_bytes]}
+    return json.dumps(json.loads(tokenizer) | {"normalizer": None, "pre_tokenizer": steps})
+
+
+class WordEncoder:
+    """Encodes texts word by word: each distinct word once, and many words in one call.
+
+    No token spans white space, so the ids of a text are those of its words. Words met
+    before are kept, up to ``most_bytes``; beyond that only those of the current texts stay.
+    """
+
+    WORDS_PER_CALL = 2000
+    #: What a kept word takes besides its own letters and ids.
+    OVERHEAD = 200
+
+    def __init__(self, tokenizer: str, most_bytes: int = 1 << 28):
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.plain = Tokenizer.from_str(tokenizer), Tokenizer.from_str(for_plain_words(tokenizer))
+        self.comma = self.tokenizer.encode(",", add_special_tokens=False).ids[0]
+        self.known: dict[str, bytes] = {}
+        self.held, self.most_bytes = 0, most_bytes
+
+    def _together(self, encoder, words: list[str]) -> list[bytes]:
+        """The ids of words without commas, encoded in long rows with a comma after each."""
+        rows = [words[i : i + self.WORDS_PER_CALL] for i in range(0, len(words), self.WORDS_PER_CALL)]
+        out = []
+        for encoded in encoder.encode_batch_fast([" , ".join([*row, ""]).rstrip() for row in rows], add_special_tokens=False):
+            ids = np.array(encoded.ids, "<u4")
+            packed, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self.comma)).tolist()
+            out += [packed[begin:end] for begin, end in zip([0, *(e + 4 for e in ends)], ends)]
+        return out
+
+    def _encode(self, pieces: list[str]) -> dict[str, bytes]:
+        plain, joined, alone = [], [], []
+        for p in pieces:
+            (plain if is_plain(p) else joined if p and "," not in p and "<" not in p and len(p.split()) == 1 and p == p.strip() else alone).append(p)
+        singly = self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)
+        return (
+            dict(zip(plain, self._together(self.plain, plain)))
+            | dict(zip(joined, self._together(self.tokenizer, joined)))
+            | {p: np.array(e.ids, "<u4").tobytes() for p, e in zip(alone, singly)}
+        )
+
+    @staticmethod
+    def _pieces(word: str) -> list[str]:
+        """A word in lower case and its final comma or full stop: the model folds case and sets signs apart."""
+        word, sign = (word[:-1], [word[-1]]) if word[-1:] in {",", "."} and word[-2:-1].isalpha() else (word, [])
+        return [word.lower() if word.isascii() and "<" not in word or is_latin(word) else word, *sign]
+
+    def _keep(self, found: dict[str, bytes]) -> None:
+        self.known.update(found)
+        self.held += sum(map(len, found)) + sum(map(len, found.values())) + self.OVERHEAD * len(found)
+
+    def _learn(self, words: list[str]) -> None:
+        if self.held > self.most_bytes:
+            current = {w: self.known[w] for w in words if w in self.known}
+            self.known, self.held = {}, 0
+            self._keep(current)
+        new = {w: self._pieces(w) for w in set(words).difference(self.known)}
+        self._keep(self._encode(list({p for own in new.values() for p in own}.difference(self.known))))
+        known = self.known
+        self._keep({w: known[own[0]] if len(own) == 1 else known[own[0]] + known[own[1]] for w, own in new.items()})
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, each with ``end_id`` behind it, and where each text ends."""
+        lists = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = lists.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        self._learn(words)
+        ids = list(map(self.known.__getitem__, words))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), "<u4")
+        used = coded.indices.to_numpy()
+        lengths = sizes[used]
+        ends = np.cumsum(lengths)
+        # Each word's ids are copied from where its first occurrence has them.
+        places = np.repeat(starts[used] - ends + lengths, lengths)
+        places += np.arange(len(places))
+        out = flat[places]
+        stops = np.append(0, ends)[lists.offsets.to_numpy()[1:] - lists.offsets[0].as_py()]
+        return np.insert(out, stops, end_id), stops + np.arange(1, len(stops) + 1)
 
 
 def write_packed(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> None:
@@ -83,43 +184,24 @@ def write_packed(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, i
     )
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs as many tasks as there are cores.
-        tokenizer = kept("tokenizer", digest, lambda: Tokenizer.from_str(model.value))
-        letters = kept("tokenizer of plain words", digest, lambda: Tokenizer.from_str(for_plain_words(model.value)))
-        width = bits_needed(max(tokenizer.get_vocab_size(), end_id + 1))
-        end = np.array([end_id], "<u4").tobytes()
-
-        def split(part: str) -> list[str]:
-            """A word in lower case and its final comma or full stop: the model folds case and sets signs apart."""
-            word, sign = (part[:-1], [part[-1]]) if part[-1:] in {",", "."} and part[-2:-1].isalpha() else (part, [])
-            return [word.lower() if word.isascii() and "<" not in word else word, *sign]
-
-        def encode(words: list[str]) -> list[bytes]:
-            plain = [w for w in words if is_plain(w)]
-            others = list(set(words).difference(plain))
-            found = {}
-            for encoder, some in (letters, plain), (tokenizer, others):
-                found.update(zip(some, (array("I", e.ids).tobytes() for e in encoder.encode_batch_fast(some, add_special_tokens=False))))
-            return [found[w] for w in words]
-
-        # No token spans white space, so the ids of a text are those of its parts.
-        cache = kept("tokenizer's parts", digest, lambda: PartCache(split, encode))
+        encoder = kept("word encoder", digest, lambda: WordEncoder(model.value))
+        width = bits_needed(max(encoder.tokenizer.get_vocab_size(), end_id + 1))
         shard, frame, before, held, ids, doc_ids = TaskContext.get().partitionId(), 0, 0, 0, [], []
 
         def close() -> pa.RecordBatch:
-            lengths = np.array([len(x) // 4 for x in ids], np.int64)
-            packed = pack(np.frombuffer(b"".join(ids), "<u4"), width)
+            lengths = np.array([len(x) for x in ids], np.int64)
+            packed = pack(np.concatenate(ids), width)
             return pa.RecordBatch.from_pylist([{"shard": shard, "frame": frame, "before": before, "n_ids": held, "width": width, "doc_ids": doc_ids, "starts": np.cumsum(lengths) - lengths, "payload": packed}], schema=_FRAMES)
 
         for batch in batches:
-            names, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
-            for begin, stop in slices(texts):
-                for name, packed in zip(names[begin:stop], cache.ids([t.replace("\n", " ").split(" ") for t in texts[begin:stop]])):
+            names = batch["doc_id"].to_pylist()
+            for begin, stop in slices(pc.binary_length(batch["text"]).to_pylist(), BYTES_PER_SLICE):
+                found, ends = encoder.encode(batch["text"].slice(begin, stop - begin), end_id)
+                for name, own in zip(names[begin:stop], np.split(found, ends[:-1])):
                     doc_ids.append(name)
-                    ids.append(packed + end)
-                    held += len(packed) // 4 + 1
+                    ids.append(own)
+                    held += len(own)
                     if held >= FRAME_IDS:
                         yield close()
                         frame, before, held, ids, doc_ids = frame + 1, before + held, 0, [], []
