@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txwatch.llm.common import runs, saved, shuffle_partitions, slices
+from txwatch.llm.common import release_shuffles, runs, saved, shuffle_partitions, slices
 from txwatch.llm.shingles import _BASE, _INVERSE, _powers, mixed
 from txwatch.llm.suffix_array import suffix_array
 
@@ -299,6 +299,7 @@ def remove_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column
         return marks.unionByName(texts).repartition(parts, "part").sortWithinPartitions("part", "kind")
 
     met = saved(rows.mapInArrow(cut, ROW).repartition(parts, "part").sortWithinPartitions("part").mapInArrow(meet, ROW))
+    release_shuffles(docs.sparkSession)
     shown = beside_texts(met.where(F.col("kind") == DOUBTFUL)).mapInArrow(show, "shard int, name long, doc_id long, start long, piece binary")
     sorted_ = shown.repartition(parts, "shard").sortWithinPartitions("shard", "name").mapInArrow(sort, ROW)
     marks = met.where(F.col("kind") == REPEATED).unionByName(sorted_)
