@@ -40,11 +40,6 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the files of shuffles whose results are saved; it does so once the driver's memory is collected."""
-    spark.sparkContext._jvm.System.gc()
-
-
 def tokenizer_file(folder: str | None, name: str) -> str:
     """A vocabulary file of ``folder``, which defaults to the environment's TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
