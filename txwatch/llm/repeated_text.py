@@ -14,6 +14,8 @@ document with a smaller id. Finding those strings takes four steps.
    gets a suffix array, built by difference cover. Equal strings are neighbours
    in it, so comparing each suffix with the next one finds them.
 4. Each document loses the bytes that its repeated strings cover.
+
+Texts travel twice, to what is said of them; those that go to one part travel compressed together.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.llm.common import runs, saved, shuffle_partitions, slices
@@ -41,9 +44,9 @@ HOT = 100_000
 ARRAY = 1 << 22
 NO_ID = -(2**63)
 
-#: Stretches on their way: ``part`` is where a row goes, ``origin`` the shard of its names, ``kind`` what it says.
-ROW = "part int, kind int, origin int, names binary, digests binary, docs binary, starts binary, spans binary, doc_id long, text string"
-_SCHEMA = pa.schema([("part", pa.int32()), ("kind", pa.int32()), ("origin", pa.int32()), *[(c, pa.binary()) for c in ("names", "digests", "docs", "starts", "spans")], ("doc_id", pa.int64()), ("text", pa.string())])
+#: Stretches or texts on their way: ``part`` is where a row goes, ``origin`` the shard of its names, ``kind`` what it says.
+ROW = "part int, kind int, origin int, names binary, digests binary, docs binary, starts binary, spans binary, texts binary"
+_SCHEMA = pa.schema([("part", pa.int32()), ("kind", pa.int32()), ("origin", pa.int32()), *[(c, pa.binary()) for c in ("names", "digests", "docs", "starts", "spans")], ("texts", pa.binary())])
 REPEATED, DOUBTFUL, STRETCHES, TEXT = range(4)
 _DTYPES = {"names": "<u4", "digests": "<u8", "docs": "<i8", "starts": "<u4", "spans": "u1"}
 
@@ -66,13 +69,19 @@ def _batch(rows: list[dict]) -> pa.RecordBatch:
 
 
 def _part(docs: np.ndarray, parts: int) -> np.ndarray:
-    """Where what concerns a document meets its text; ``_part_column`` is the same for columns."""
+    """Where what concerns a document meets its text."""
     ids = docs.astype(np.int64)
     return (ids ^ (ids.view(np.uint64) >> np.uint64(9)).view(np.int64)) % parts
 
 
-def _part_column(doc_id: Column, parts: int) -> Column:
-    return F.pmod(doc_id.bitwiseXOR(F.shiftrightunsigned(doc_id, 9)), F.lit(parts)).cast("int")
+def _bundles(docs: np.ndarray, texts: list[bytes], parts: int) -> Iterator[dict]:
+    """The texts that go to one part in one compressed row, with their documents and where each text ends."""
+    compressor, part = zstandard.ZstdCompressor(), _part(docs, parts)
+    order = np.argsort(part, kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []:
+        together = [texts[i] for i in own.tolist()]
+        ends = np.cumsum([len(t) for t in together]).astype(_DTYPES["digests"])
+        yield {"part": int(part[own[0]]), "kind": TEXT, "origin": 0, "docs": docs[own].astype(_DTYPES["docs"]).tobytes(), "digests": ends.tobytes(), "texts": compressor.compress(b"".join(together))}
 
 
 def _eights(data: np.ndarray) -> np.ndarray:
@@ -207,7 +216,7 @@ def remove_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column
 
     def told(batches: Iterator[pa.RecordBatch], kind: int) -> Iterator[tuple[int, bytes, list[tuple[np.ndarray, ...]]]]:
         """Each document with what the rows of one kind, which come before the texts of their part, say of it."""
-        part, held, marks = None, [], None
+        part, held, marks, expander = None, [], None, zstandard.ZstdDecompressor()
         for batch in batches:
             for r in batch.to_pylist():
                 if r["part"] != part:
@@ -221,8 +230,11 @@ def remove_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column
                     marks = [np.concatenate(c) for c in zip(*held)] if held else [np.empty(0, np.int64)] * 5
                     order = np.argsort(marks[0], kind="stable")
                     marks, held = [m[order] for m in marks], []
-                begin, end = np.searchsorted(marks[0], [r["doc_id"], r["doc_id"] + 1])
-                yield r["doc_id"], r["text"].encode(), [m[begin:end] for m in marks[1:]]
+                ids, ends = np.frombuffer(r["docs"], _DTYPES["docs"]), np.frombuffer(r["digests"], _DTYPES["digests"]).tolist()
+                texts = expander.decompress(r["texts"])
+                begins, stops = np.searchsorted(marks[0], ids).tolist(), np.searchsorted(marks[0], ids, side="right").tolist()
+                for doc_id, low, high, begin, end in zip(ids.tolist(), [0, *ends], ends, begins, stops):
+                    yield doc_id, texts[low:high], [m[begin:end] for m in marks[1:]]
 
     def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The bytes of doubtful stretches, sent to the shard of their names."""
@@ -293,9 +305,13 @@ def remove_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column
                 out = []
         yield pa.RecordBatch.from_pylist(out, schema=pa.schema(fields))
 
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _batch(list(_bundles(batch["doc_id"].to_numpy(), [t.encode() for t in batch["text"].to_pylist()], parts)))
+
     def beside_texts(marks: DataFrame) -> DataFrame:
         """Marks and texts of the same documents in the same partition, marks first."""
-        texts = rows.select(_part_column(F.col("doc_id"), parts).alias("part"), F.lit(TEXT).alias("kind"), F.lit(0).alias("origin"), *[F.lit(None).cast("binary").alias(c) for c in _DTYPES], "doc_id", "text")
+        texts = rows.mapInArrow(bundle, ROW)
         return marks.unionByName(texts).repartition(parts, "part").sortWithinPartitions("part", "kind")
 
     met = saved(rows.mapInArrow(cut, ROW).repartition(parts, "part").sortWithinPartitions("part").mapInArrow(meet, ROW))
