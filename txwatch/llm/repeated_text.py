@@ -41,7 +41,7 @@ STRETCH = 200
 #: Stretches in doubt under one name beyond which their strings are compared one by one, dealt by their own hashes.
 HOT = 100_000
 #: Bytes of stretches that one suffix array takes, unless a single name has more.
-ARRAY = 1 << 21
+ARRAY = 1 << 20
 NO_ID = -(2**63)
 
 #: Stretches or texts on their way: ``part`` is where a row goes, ``origin`` the shard of its names, ``kind`` what it says.
