@@ -3,7 +3,7 @@
 UTC session time (all dates here are UTC dates), adaptive execution (runtime
 re-planning: small join sides become broadcasts after their real size is
 measured, skewed partitions are split, tiny shuffle partitions are coalesced),
-streaming state in RocksDB, and no web UI.
+and no web UI.
 """
 
 from __future__ import annotations
@@ -15,9 +15,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Streaming dedup state (12 hours of message ids) lives in RocksDB, off the JVM heap.
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Checkpointed derived tables are removed once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
