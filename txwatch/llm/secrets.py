@@ -10,6 +10,7 @@ runs as DataFrame functions.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 from re import _parser as parser
@@ -43,6 +44,8 @@ RULES = (
 BASE = ("assign", "access", "hex")
 #: Texts that one stretch of an expression may stand for before it counts as open.
 STRETCH = 64
+#: Array values that are folded together, and characters that are cut from together.
+PART, PAGE = 64, 1024
 
 
 def _texts(node) -> set[str] | None:
@@ -122,25 +125,53 @@ def candidates(index: DataFrame, queries: dict[str, list[list[frozenset[str]]]])
     return passed.groupBy("doc_id").agg(F.collect_set("kind").alias("kinds"))
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often ``body`` names it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def before_each(values: Column, fold: Callable[[Column], Column], body: Callable[[Column, Column, Column], Column]) -> Column:
+    """An array of ``body(value, position, folded)``, where ``folded`` is the fold of all values before that one.
+
+    ``fold`` takes an array and must give the same for an array as for the
+    folds of its parts. Parts of ``PART`` values are folded first, so long arrays don't take quadratic time.
+    """
+    part = lambda v, n: F.slice(v, n * PART + 1, F.lit(PART))
+
+    def with_parts(v: Column) -> Column:
+        folds = F.transform(F.sequence(F.lit(0), F.floor(F.size(v) / PART).cast("int")), lambda n: fold(part(v, n)))
+        return bound(folds, lambda f: bound(F.transform(f, lambda _, n: fold(F.slice(f, F.lit(1), n))), lambda sofar: F.transform(v, lambda x, i: body(x, i, one(v, sofar, i)))))
+
+    def one(v: Column, sofar: Column, i: Column) -> Column:
+        n = F.floor(i / PART).cast("int")
+        return fold(F.array(sofar[n], fold(F.slice(v, n * PART + 1, i - n * PART))))
+
+    return bound(values, with_parts)
+
+
+def total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0), lambda a, x: a + x)
+
+
 def matches(text: Column, rule: Rule, order: int) -> Column:
-    """All matches of a rule as an array of structs ``start, order, end, kind``, in code points.
+    """All matches of a rule as an array of structs ``start, order, end, kind, size``, in code points.
 
     The text between matches and the matches themselves, laid end to end, give the positions.
     """
     pattern = F.lit(rule.pattern)
     between = F.transform(F.split(text, rule.pattern), F.length)
     lengths = F.transform(F.regexp_extract_all(text, pattern, 0), F.length)
-    groups = F.regexp_extract_all(text, pattern, rule.group)
-    add = lambda column: F.aggregate(column, F.lit(0), lambda a, x: a + x)
+    sizes = F.transform(F.regexp_extract_all(text, pattern, rule.group), F.length)
 
     def placed(parts: Column) -> Column:
-        def one(length: Column, i: Column) -> Column:
-            start = add(F.slice(parts["between"], F.lit(1), i + 1)) + add(F.slice(parts["lengths"], F.lit(1), i))
-            return F.struct(start.alias("start"), F.lit(order).alias("order"), (start + length).alias("end"), F.lit(rule.kind).alias("kind"), F.length(parts["groups"][i]).alias("size"))
+        def one(step: Column, i: Column, earlier: Column) -> Column:
+            start = earlier + parts["between"][i]
+            return F.struct(start.alias("start"), F.lit(order).alias("order"), (start + parts["lengths"][i]).alias("end"), F.lit(rule.kind).alias("kind"), parts["sizes"][i].alias("size"))
 
-        return F.filter(F.transform(parts["lengths"], one), lambda m: m["size"] >= rule.least)
+        steps = F.transform(parts["lengths"], lambda length, i: length + parts["between"][i])
+        return F.filter(before_each(steps, total, one), lambda m: m["size"] >= rule.least)
 
-    return F.transform(F.array(F.struct(between.alias("between"), lengths.alias("lengths"), groups.alias("groups"))), placed)[0]
+    return bound(F.struct(between.alias("between"), lengths.alias("lengths"), sizes.alias("sizes")), placed)
 
 
 def scan(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -170,13 +201,24 @@ def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     Where secrets overlap, the one that starts first names the gap.
     """
     found = scan(docs, rules)
+    furthest = lambda ends: F.aggregate(ends, F.lit(0), lambda a, x: F.greatest(a, x))
+
+    def cut(parts: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            # Pages keep a cut from walking through the whole text.
+            first = F.floor(start / PAGE).cast("int")
+            near = F.array_join(F.slice(parts["pages"], first + 1, F.floor(end / PAGE).cast("int") - first + 1), "")
+            return F.when(end > start, F.substring(near, start - first * PAGE + 1, end - start)).otherwise("")
+
+        def one(end: Column, i: Column, at: Column) -> Column:
+            m = parts["secrets"][i]
+            return F.when(m["start"] >= at, F.concat(between(at, m["start"]), F.lit("["), m["kind"], F.lit("]"))).otherwise("")
 
-    def step(done: Column, m: Column) -> Column:
-        new = F.concat(done["out"], F.substring(done["text"], done["at"] + 1, m["start"] - done["at"]), F.lit("["), m["kind"], F.lit("]"))
-        return F.struct(F.when(m["start"] >= done["at"], new).otherwise(done["out"]).alias("out"), F.greatest(done["at"], m["end"]).alias("at"), done["text"].alias("text"))
+        ends = F.transform(parts["secrets"], lambda m: m["end"])
+        return F.concat(F.array_join(before_each(ends, furthest, one), ""), between(furthest(ends), parts["length"]))
 
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"), F.col("text").alias("text"))
-    clean = F.aggregate("secrets", start, step, lambda done: F.concat(done["out"], F.substring(done["text"], done["at"] + 1, F.length(done["text"]))))
+    pages = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PAGE}}}"), 0)
+    clean = bound(F.struct("secrets", pages.alias("pages"), F.length("text").alias("length")), cut)
     text = F.when(F.size("secrets") > 0, clean).otherwise(F.col("text"))
     return found.select(*[text.alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
