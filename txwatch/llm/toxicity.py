@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from txwatch.llm.common import slices
 
@@ -39,8 +40,10 @@ _CODE[0xC3:0xF5] = 27
 _CODE[97:123] = _CODE[65:91] = np.arange(1, 27)
 #: Second and later bytes of letters beyond ASCII, which stand for nothing themselves.
 _REST = (np.arange(256) >= 0x80) & (_CODE == 0)
-_SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+])(?:[ ._-](?:[^\W_]|[@$!|+])){3,}(?!\S)")
-_DISGUISED = re.compile(r"[a-z][0134578@$!|+]|[0134578@$!|+][a-z]|([a-z])\1\1|[a-z][._*-][a-z][._*-][a-z]")
+_SIGNS = re.escape("".join(READINGS))
+#: Three or more letters set apart, up to a space, punctuation or the end.
+_SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+])(?:[ ._-](?:[^\W_]|[@$!|+])){2,}(?![^\s.,;:?!\"')])")
+_DISGUISED = re.compile(rf"[a-z][{_SIGNS}]|[{_SIGNS}][a-z]|([a-z])\1\1|[a-z][._*-][a-z][._*-][a-z]")
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -78,7 +81,8 @@ class Reader:
 
     def restore(self, token: str) -> str:
         """The likeliest word behind a token in lower case: a Viterbi search over the last three symbols."""
-        best = {(0, 0, 0): (0.0, "")}
+        # Words are chains of pairs, last letter first, so that a step costs the same however long the word is.
+        best = {(0, 0, 0): (0.0, None)}
         for char, run in groupby(c for c in token if c not in " ._*-"):
             length = len(list(run))
             readings = [(char, 0.0)] if char.isalpha() else [(r, SWAPPED) for r in READINGS.get(char, "")]
@@ -92,12 +96,17 @@ class Reader:
                     state, total, text = (a, b, c), score + cost, word
                     for kept in range(1, min(length, 2) + 1):
                         total += float(self.log[((state[0] * SYMBOLS + state[1]) * SYMBOLS + state[2]) * SYMBOLS + code])
-                        state, text = (state[1], state[2], code), text + letter
+                        state, text = (state[1], state[2], code), (text, letter)
                         value = total + REPEATED * (length - kept)
                         if state not in following or following[state][0] < value:
                             following[state] = value, text
             best = following
-        return max(((s + float(self.log[((a * SYMBOLS + b) * SYMBOLS + c) * SYMBOLS]), w) for (a, b, c), (s, w) in best.items()), default=(0, ""))[1]
+        _, word = max(((score + float(self.log[((a * SYMBOLS + b) * SYMBOLS + c) * SYMBOLS]), word) for (a, b, c), (score, word) in best.items()), key=lambda end: end[0])
+        letters = []
+        while word:
+            word, letter = word
+            letters.append(letter)
+        return "".join(reversed(letters))
 
     def words(self, part: str) -> set[str]:
         """The words of a part of a text, and what they may stand for; long words count by their beginnings too."""
@@ -178,16 +187,18 @@ def held_out(doc_id) -> F.Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED, with_row: bool = False) -> DataFrame:
     """Each document's chance of being toxic: ``doc_id, held_out, score, predicted``.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``. Labels of
     held-out documents are never read. A null text is an empty one, with the
     score of a document without telling words. Rows with a null label or id
-    train nothing; rows that share an id are scored one by one.
+    train nothing; rows that share an id are scored one by one. ``with_row``
+    adds the scored row itself as the struct ``row``.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    doc_id, text = F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")
+    rows = docs.select(doc_id, text)
     counts = letter_counts(rows)
     usable = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic").where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     chosen = usable.where(~held_out(F.col("doc_id"))).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled)
@@ -207,7 +218,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST
                     known[part] = tuple(w for w in reader.words(part) if w in weights)
                 telling = set().union(*filter(None, map(known.__getitem__, parts)))
                 scores.append(1 / (1 + exp(-max(-30.0, min(30.0, slope * sum(weights[w] for w in sorted(telling)) + offset)))))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores, pa.float64())], names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores, pa.float64()), *[batch[c] for c in carried]], names=["doc_id", "score", *carried])
 
-    scored = rows.mapInArrow(score, "doc_id long, score double")
-    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    carried = ["row"] * with_row
+    scored = docs.select(doc_id, text, *[F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(c) for c in carried])
+    schema = StructType([StructField("doc_id", LongType()), StructField("score", DoubleType()), *[scored.schema[c] for c in carried]])
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.mapInArrow(score, schema).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted, *carried)
