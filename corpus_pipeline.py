@@ -17,19 +17,25 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that are not predicted to be toxic."""
+    """Keep the documents that are not predicted to be toxic, each row judged by its own text."""
     common.ship_package(spark)
-    scores = toxicity.score_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    toxic = scores.where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(COLUMNS)
+    scored = toxicity.score_toxicity(docs.select(COLUMNS), spark.read.parquet(f"{folder}/labels.parquet"), with_row=True)
+    return scored.where("predicted = 0").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest id."""
+    """Keep one document of each group of near copies: the one with the smallest id.
+
+    Rows without an id, and rows that repeat one, are documents like all others; a row with an id stays before one without.
+    """
     common.ship_package(spark)
-    groups = jaccard_join.similar_documents(docs)
-    copies = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(COLUMNS)
+    rows = common.with_row_keys(docs.select(COLUMNS))
+    groups = jaccard_join.similar_documents(rows.select("row_key", "text"), "row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    members = groups.join(rows.select("row_key", "doc_id"), "row_key")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    first = members.groupBy("component_id").agg(F.min(order)["row_key"].alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = groups.join(first, "component_id").where("row_key != first").select("row_key")
+    return rows.join(copies, "row_key", "left_anti").select(COLUMNS)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,10 +44,14 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take each document as often as the sources' target weights ask: not at all, or up to three times."""
+    """Take each document as often as the sources' target weights ask: not at all, or up to three times.
+
+    Rows without an id, and rows that repeat one, are documents like all others.
+    """
     common.ship_package(spark)
-    copies = mixing.mix(docs).where("copies > 0").select("doc_id", "copies")
-    taken = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    rows = common.with_row_keys(docs.select(COLUMNS))
+    copies = mixing.mix(rows, key_column="row_key").where("copies > 0").select(F.col("key").alias("row_key"), "copies")
+    taken = rows.join(copies, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     return taken.select(COLUMNS)
 
 

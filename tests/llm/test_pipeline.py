@@ -41,6 +41,28 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, scratch):
     assert all(r.n_tokens == len(r.token_ids) for r in kept["byte tokens"])
 
 
+def test_rows_without_an_id_or_with_a_repeated_one_are_judged_by_themselves(spark, scratch):
+    rng = random.Random(3)
+    text = lambda: " ".join(f"word{rng.randrange(3000)}" for _ in range(40))
+    rows, labels = [], []
+    for i in range(120):
+        rows.append((i, text() + (" you scoundrel and villain" if i % 2 else " fine"), "en", "a", 1))
+        labels.append((i, i % 2))
+    copy, shared, lone = text(), text(), text()
+    odd = [(None, text() + " you scoundrel and villain"), (None, lone), (None, copy), (500, copy), (600, shared), (600, shared), (600, text())]
+    write_tables(spark, scratch, rows + [(i, t, "en", "b", 1) for i, t in odd], labels)
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    clean = P.drop_toxic(spark, docs, scratch)
+    assert sorted(r.text for r in clean.collect()) == sorted([t for i, t, *_ in rows if i % 2 == 0] + [t for _, t in odd[1:]])
+    # Also where the rows do not come straight from files.
+    found = P.drop_near_copies(spark, clean, scratch).where("source = 'b'").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in found) == sorted([(0, lone), (500, copy), (600, shared), (600, odd[6][1])])
+    mixed = P.mix_sources(spark, docs, scratch).groupBy("text").count().collect()
+    times = {t: sum(t == other for _, other in odd) for _, t in odd}
+    assert all(r["count"] <= 3 * times.get(r.text, 1) for r in mixed)
+    assert {lone, odd[0][1], odd[6][1]} <= {r.text for r in mixed}
+
+
 def test_empty_tables_pass_through(spark, scratch):
     write_tables(spark, scratch, [], [])
     assert P.run(spark, scratch).count() == 0

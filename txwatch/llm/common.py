@@ -10,10 +10,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txwatch.sources.sinks import shared_dir
+from txwatch.sources.sinks import run_dir, shared_dir
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -40,6 +41,21 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def with_row_keys(docs: DataFrame, name: str = "row_key") -> DataFrame:
+    """``docs`` with a key for each row, the same whenever the rows are read again, also where ids are null or repeat.
+
+    The key is a 64-bit hash of the row's file and its place there. Rows that do not come
+    straight from Parquet files are written to the shared folder first.
+    """
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias(name)
+    try:
+        return docs.select("*", place)
+    except AnalysisException:
+        path = run_dir(docs.sparkSession, "rows")
+        docs.write.parquet(path)
+        return docs.sparkSession.read.parquet(path).select("*", place)
+
+
 def tokenizer_file(folder: str | None, name: str) -> str:
     """A vocabulary file of ``folder``, which defaults to the environment's TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -68,7 +84,7 @@ def kept(kind: str, key: str, make: Callable[[], object]):
 
 
 class PartCache:
-    """The packed ids of text parts met so far, kept under a fixed number of entries.
+    """The packed ids of text parts met so far, kept within a fixed number of bytes.
 
     ``split`` gives the pieces of a part, which are encoded apart; splitting a
     piece again must give that piece alone. ``encode`` gets the pieces that are
@@ -76,20 +92,28 @@ class PartCache:
     the parts of the current texts stay.
     """
 
-    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable[bytes]], most: int = 800_000):
-        self.split, self.encode, self.most, self.known = split, encode, most, {}
+    #: What an entry takes beside its characters and ids, in bytes.
+    ENTRY = 180
+
+    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable[bytes]], most: int = 200 << 20):
+        self.split, self.encode, self.most, self.known, self.size = split, encode, most, {}, 0
+
+    def _add(self, entries: list[tuple[str, bytes]]) -> None:
+        self.known.update(entries)
+        self.size += sum(len(p) + len(ids) for p, ids in entries) + self.ENTRY * len(entries)
 
     def ids(self, texts: list[list[str]]) -> list[bytes]:
         """The ids of each text, given as its parts."""
         parts = set().union(*texts)
-        if len(self.known) + len(parts) > self.most:
-            self.known = {p: self.known[p] for p in parts if p in self.known}
+        if self.size > self.most:
+            held, self.known, self.size = self.known, {}, 0
+            self._add([(p, held[p]) for p in parts if p in held])
         known = self.known
         new = {p: self.split(p) for p in parts.difference(known)}
         pieces = list(set().union(*new.values()).difference(known))
-        known.update(zip(pieces, self.encode(pieces)))
+        self._add(list(zip(pieces, self.encode(pieces))))
         get = known.__getitem__
-        known.update([(p, b"".join(map(get, own))) for p, own in new.items()])
+        self._add([(p, b"".join(map(get, own))) for p, own in new.items() if p not in known])
         return [b"".join(map(get, t)) for t in texts]
 
 

@@ -91,19 +91,22 @@ def whole_copies(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"source_key": group["source_key"], "size": group["size"], "n": group["n"], "copies": copies})
 
 
-def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
+def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", key_column: str | None = None) -> DataFrame:
     """How often the mix takes each document: ``doc_id, size, source_size, target, copies, taken``.
 
     A document's size is its number of words, 0 for a null text. A null source
     is a source of its own. Which of several equally long documents get one copy
     more depends on their ids alone; rows that share an id may differ in copies.
+    ``key_column`` names a column that tells such rows apart; it is returned as ``key``.
     """
+    key = [F.col(c).alias("key") for c in [key_column] if c]
     source = F.col(source_column).cast("string")
     rows = docs.select(
         F.col(id_column).cast("long").alias("doc_id"),
         source.alias("source"),
         F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("source_key"),
         F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        *key,
     )
     rows = saved(rows)
     sizes = saved(rows.groupBy("source_key", "source", "size").agg(F.count("*").alias("n")))
@@ -117,11 +120,11 @@ def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", s
     ranked = rows.join(saved(copies), ["source_key", "size"]).withColumn("part", part)
     parts = ranked.where(F.col("n") > RANKED).groupBy("source_key", "size", "part").agg(F.count("*").alias("rows"))
     earlier = parts.select("source_key", "size", "part", F.sum("rows").over(Window.partitionBy("source_key", "size").orderBy("part")).alias("up_to"), "rows")
-    rank = F.row_number().over(Window.partitionBy("source_key", "size", "part").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id")) + F.coalesce(F.col("up_to") - F.col("rows"), F.lit(0))
+    rank = F.row_number().over(Window.partitionBy("source_key", "size", "part").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id", *["key"] * len(key))) + F.coalesce(F.col("up_to") - F.col("rows"), F.lit(0))
     own = F.floor(F.col("copies") / F.col("n")) + (rank <= F.col("copies") % F.col("n")).cast("long")
     return (
         ranked.join(earlier, ["source_key", "size", "part"], "left")
         .withColumn("own", own)
         .join(targets, "source_key")
-        .select("doc_id", "size", "source_size", "target", F.col("own").alias("copies"), (F.col("own") * F.col("size")).alias("taken"))
+        .select("doc_id", "size", "source_size", "target", F.col("own").alias("copies"), (F.col("own") * F.col("size")).alias("taken"), *["key"] * len(key))
     )
