@@ -81,8 +81,8 @@ class Tree:
 def search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` best candidates of each query: ``query_id, rank, vec_id, score``.
 
-    Both tables have ``vec_id`` and ``vector``, an array of whole numbers that
-    all are equally long. Of equal scores the smaller id comes first. A query is no
+    Both tables have ``vec_id`` and ``vector``, an array of whole numbers. Vectors
+    of different lengths have no product. Of equal scores the smaller id comes first. A query is no
     candidate of its own. Rows that share an id count one by one as candidates,
     while a repeated query gets one answer for its id. Every block of queries
     meets every shard once.
@@ -97,10 +97,12 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     def meet(key: tuple, own: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         out = []
-        if len(own) and len(asked):
-            tree = Tree(own["vec_id"].to_numpy(), np.stack(own["vector"]))
-            ids = asked["query_id"].to_numpy()
-            for i, names, scores in tree.search(ids, np.stack(asked["query"]), k, asked["kth"].to_numpy()):
+        lengths, wanted = own["vector"].map(len), asked["query"].map(len)
+        for length in set(lengths) & set(wanted):
+            points, queries = own[lengths == length], asked[wanted == length]
+            tree = Tree(points["vec_id"].to_numpy(), np.stack(points["vector"]))
+            ids = queries["query_id"].to_numpy()
+            for i, names, scores in tree.search(ids, np.stack(queries["query"]), k, queries["kth"].to_numpy()):
                 out.append(pd.DataFrame({"query_id": ids[i], "vec_id": names, "score": scores.astype(np.int64)}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
 

@@ -73,11 +73,11 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.98) -> DataFrame
     ``embeddings`` has ``vec_id``, ``embedding`` and ``label``. Vectors that are
     null, empty, zero or hold null or non-finite components link with nothing; nor
     do rows without a label or an id. Rows that share an id are vectors of their own, but
-    one of them names them all. All equally labelled vectors have one length.
+    one of them names them all. Vectors of different lengths don't link.
     """
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.col("label").cast("string").alias("label"))
     takes_part = usable(F.col("embedding")) & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull() & F.col("label").isNotNull()
-    valid = rows.where(F.coalesce(takes_part, F.lit(False)))
+    valid = rows.where(F.coalesce(takes_part, F.lit(False))).withColumn("label", F.concat_ws(":", F.size("embedding").cast("string"), "label"))
     n = valid.count()
     most = int(min(MOST_PIVOTS, max(FEWEST_PIVOTS, 4 * n**0.5)))
     sample = [np.array(r.embedding, np.float64) for r in valid.orderBy(F.xxhash64("vec_id"), "vec_id").limit(most).collect()]
@@ -96,7 +96,8 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.98) -> DataFrame
             nearest = []
             for size in {len(u) for u in units}:
                 own = [i for i, u in enumerate(units) if len(u) == size]
-                known = np.stack(pivots[size]) if size in pivots else np.zeros((1, size))
+                # Vectors of a rare length share all of their pivots, so each two are compared.
+                known = np.stack([*pivots.get(size, []), *np.zeros((SHARED, size))][: max(SHARED, len(pivots.get(size, [])))])
                 order = np.argsort(-(np.stack([units[i] for i in own]) @ known.T), axis=1, kind="stable")[:, :NEAREST].astype(np.int32)
                 nearest += zip(own, order)
             nearest = [o for _, o in sorted(nearest, key=lambda x: x[0])]

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txwatch.llm.common import with_row_keys
+
 LINE = re.compile(r"\n*[^\n]+")
 UNIT = re.compile(r"\n*[^\n.!?]*[.!?]*")
 #: Neighbouring repeated sentences are removed if they have this many words together; fewer may agree by chance.
@@ -28,17 +30,17 @@ def digest(words: list[str]) -> bytes:
 
 
 def units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """One row for each unit: ``digest, doc_id, position, start, end, words, line`` (code points, end exclusive).
+    """One row for each unit: ``digest, doc_id, row_key, position, start, end, words, line`` (code points, end exclusive).
 
     ``line`` tells whether the unit is all of its line. A line of several units
     with fewer than ``least_words`` words has a row of its own too, with 0 as ``words``.
     """
-    fields = [("digest", pa.binary()), ("doc_id", pa.int64()), ("position", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32()), ("line", pa.bool_())]
+    fields = [("digest", pa.binary()), ("doc_id", pa.int64()), ("row_key", pa.int64()), ("position", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32()), ("line", pa.bool_())]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+            for doc_id, row_key, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "row_key", "text"))):
                 start = position = 0
                 for line in LINE.findall(text):
                     own = []
@@ -48,16 +50,16 @@ def units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
                             own.append((words, position, start, end))
                             position += 1
                         start = end
-                    rows += [(digest(words), doc_id, at, begin, end, len(words), len(own) == 1) for words, at, begin, end in own]
+                    rows += [(digest(words), doc_id, row_key, at, begin, end, len(words), len(own) == 1) for words, at, begin, end in own]
                     if len(own) > 1 and sum(len(words) for words, *_ in own) < least_words:
-                        rows.append((digest(line.lower().split()), doc_id, own[0][1], own[0][2], own[-1][3], 0, True))
+                        rows.append((digest(line.lower().split()), doc_id, row_key, own[0][1], own[0][2], own[-1][3], 0, True))
                 if len(rows) > 100_000:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(zip(*rows), fields)], schema=pa.schema(fields))
                     rows = []
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(zip(*rows), fields)], schema=pa.schema(fields))
 
-    return docs.mapInArrow(cut, "digest binary, doc_id long, position int, start int, end int, words int, line boolean")
+    return docs.mapInArrow(cut, "digest binary, doc_id long, row_key long, position int, start int, end int, words int, line boolean")
 
 
 def remove_repeated_units(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
@@ -65,15 +67,15 @@ def remove_repeated_units(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     ``removed`` lists the removed ranges of the original text as structs of
     ``start`` and ``end`` in code points. A null text is an empty one. A row
-    without an id ranks before all others; rows that share an id share what is
-    removed from either, as far as their texts reach.
+    without an id ranks before all others. Rows that share an id are documents
+    of their own, which rank next to each other.
     """
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    rows = with_row_keys(docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")))
     keyed = rows.withColumn("doc_id", F.coalesce("doc_id", F.lit(-(2**63))))
-    cut, place = units(keyed, least_words), F.struct("doc_id", "position")
+    cut, place = units(keyed, least_words), F.struct("doc_id", "row_key", "position")
     first = cut.groupBy("digest").agg(F.min(place).alias("first"), F.min(F.when(F.col("line"), place)).alias("first_line"), F.count("*").alias("n")).where("n > 1").drop("n")
     again = cut.join(first, "digest").where(place > F.col("first")).withColumn("line", F.col("line") & (place > F.col("first_line")))
-    removed = again.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("position", "start", "end", "words", "line"))).alias("again"))
+    removed = again.groupBy("row_key").agg(F.array_sort(F.collect_set(F.struct("position", "start", "end", "words", "line"))).alias("again"))
     fields = [("doc_id", pa.int64()), ("n_units", pa.int64()), ("n_removed", pa.int64()), ("removed", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), ("kept_text", pa.string())]
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,4 +110,4 @@ def remove_repeated_units(docs: DataFrame, id_column: str = "doc_id", text_colum
                 })
             yield pa.RecordBatch.from_pylist(out, schema=pa.schema(fields))
 
-    return keyed.join(removed, "doc_id", "left").mapInArrow(strip, "doc_id long, n_units long, n_removed long, removed array<struct<start:int,end:int>>, kept_text string")
+    return keyed.join(removed, "row_key", "left").mapInArrow(strip, "doc_id long, n_units long, n_removed long, removed array<struct<start:int,end:int>>, kept_text string")
