@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,13 +30,33 @@ def digest(words: list[str]) -> bytes:
     return hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()
 
 
+def settle(rows: list[tuple]) -> list[tuple]:
+    """Units with a last field that tells whether an earlier one among ``rows`` already shows that they repeat.
+
+    Those get a digest of their own, so that a line that stands everywhere
+    doesn't bring all of its occurrences to one task.
+    """
+    counts = Counter(r[0] for r in rows)
+    found, seen, lines = [(*r, False) for r in rows], set(), set()
+    for i in sorted((i for i, r in enumerate(rows) if counts[r[0]] > 1), key=lambda i: rows[i][1:4]):
+        name, _, row_key, position, *_, line = rows[i]
+        if name in (lines if line else seen):
+            found[i] = (row_key.to_bytes(8, "little", signed=True) + position.to_bytes(4, "little"), *rows[i][1:], True)
+            continue
+        seen.add(name)
+        if line:
+            lines.add(name)
+    return found
+
+
 def units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """One row for each unit: ``digest, doc_id, row_key, position, start, end, words, line`` (code points, end exclusive).
+    """One row for each unit: ``digest, doc_id, row_key, position, start, end, words, line, settled`` (code points, end exclusive).
 
     ``line`` tells whether the unit is all of its line. A line of several units
     with fewer than ``least_words`` words has a row of its own too, with 0 as ``words``.
+    ``settled`` units are known to repeat, see ``settle``.
     """
-    fields = [("digest", pa.binary()), ("doc_id", pa.int64()), ("row_key", pa.int64()), ("position", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32()), ("line", pa.bool_())]
+    fields = [("digest", pa.binary()), ("doc_id", pa.int64()), ("row_key", pa.int64()), ("position", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32()), ("line", pa.bool_()), ("settled", pa.bool_())]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,12 +75,12 @@ def units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
                     if len(own) > 1 and sum(len(words) for words, *_ in own) < least_words:
                         rows.append((digest(line.lower().split()), doc_id, row_key, own[0][1], own[0][2], own[-1][3], 0, True))
                 if len(rows) > 100_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(zip(*rows), fields)], schema=pa.schema(fields))
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(zip(*settle(rows)), fields)], schema=pa.schema(fields))
                     rows = []
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(zip(*rows), fields)], schema=pa.schema(fields))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(zip(*settle(rows)), fields)], schema=pa.schema(fields))
 
-    return docs.mapInArrow(cut, "digest binary, doc_id long, row_key long, position int, start int, end int, words int, line boolean")
+    return docs.mapInArrow(cut, "digest binary, doc_id long, row_key long, position int, start int, end int, words int, line boolean, settled boolean")
 
 
 def remove_repeated_units(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
@@ -73,8 +94,9 @@ def remove_repeated_units(docs: DataFrame, id_column: str = "doc_id", text_colum
     rows = with_row_keys(docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")))
     keyed = rows.withColumn("doc_id", F.coalesce("doc_id", F.lit(-(2**63))))
     cut, place = units(keyed, least_words), F.struct("doc_id", "row_key", "position")
-    first = cut.groupBy("digest").agg(F.min(place).alias("first"), F.min(F.when(F.col("line"), place)).alias("first_line"), F.count("*").alias("n")).where("n > 1").drop("n")
-    again = cut.join(first, "digest").where(place > F.col("first")).withColumn("line", F.col("line") & (place > F.col("first_line")))
+    first = cut.where("not settled").groupBy("digest").agg(F.min(place).alias("first"), F.min(F.when(F.col("line"), place)).alias("first_line"), F.count("*").alias("n")).where("n > 1").drop("n")
+    known = F.col("settled")
+    again = cut.join(first, "digest", "left").where(known | (place > F.col("first"))).withColumn("line", F.col("line") & (known | (place > F.col("first_line"))))
     removed = again.groupBy("row_key").agg(F.array_sort(F.collect_set(F.struct("position", "start", "end", "words", "line"))).alias("again"))
     fields = [("doc_id", pa.int64()), ("n_units", pa.int64()), ("n_removed", pa.int64()), ("removed", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), ("kept_text", pa.string())]
 
