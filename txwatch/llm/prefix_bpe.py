@@ -5,6 +5,7 @@ It is the one vocabulary token that ends there and stays apart from the last
 token of the prefix before it. With those last tokens stored, appending bytes
 never touches what is encoded already, and after an edit only the prefixes near
 it are worked out again.
+Many pieces are encoded together, all their prefixes of one length at a time.
 """
 
 from __future__ import annotations
@@ -111,24 +112,6 @@ class Encoder:
             pass
         return self.back(last)
 
-    def encode_all(self, pieces: set[bytes]) -> dict[bytes, list[int]]:
-        """The ids of many pieces; in sorted order, each goes on from the prefix it shares with the one before."""
-        found, before, last = {}, b"", [-1]
-        for piece in sorted(pieces):
-            if piece in self.ranks:
-                found[piece] = [self.ranks[piece]]
-                continue
-            same = 0
-            for x, y in zip(before, piece):
-                if x != y:
-                    break
-                same += 1
-            del last[same + 1 :]
-            for _ in self.extend(last, piece, same):
-                pass
-            found[piece], before = self.back(last), piece
-        return found
-
     def back(self, last: list[int]) -> list[int]:
         ids, at = [], len(last) - 1
         while at:
@@ -137,6 +120,112 @@ class Encoder:
         return ids[::-1]
 
 
+class Endings:
+    """Finds the longest token that ends at each byte, for many pieces at once.
+
+    A state stands for the longest end of what was read that some token begins
+    with. State 0 is the empty one.
+    """
+
+    def __init__(self, tokens: dict[bytes, int]):
+        states, after, shorter, longest = {b"": 0}, {}, [0], [-1]
+        next_token = np.full(max(tokens.values()) + 1, -1, np.int64)
+        for begin in sorted({token[:i] for token in tokens for i in range(1, len(token) + 1)}, key=len):
+            before, byte = states[begin[:-1]], begin[-1]
+            state = before
+            while state and (shorter[state] << 8 | byte) not in after:
+                state = shorter[state]
+            state = after[shorter[state] << 8 | byte] if state else 0
+            states[begin] = after[before << 8 | byte] = len(shorter)
+            shorter.append(state)
+            longest.append(tokens.get(begin, longest[state]))
+            if begin in tokens:
+                next_token[tokens[begin]] = longest[state]
+        #: By state, the state of the next shorter end and the longest token there; by token, the next shorter one that ends it.
+        self.shorter, self.longest, self.next_token = np.array(shorter), np.array(longest), next_token
+        keys = np.array([*after, 1 << 62])
+        order = np.argsort(keys)
+        self.keys, self.after = keys[order], np.array([*after.values(), 0])[order]
+
+    def step(self, states: np.ndarray, read: np.ndarray) -> np.ndarray:
+        """The states after one more byte each."""
+        found, todo = np.zeros(len(states), np.int64), np.arange(len(states))
+        while len(todo):
+            keys = states << 8 | read
+            at = np.searchsorted(self.keys, keys)
+            hit = self.keys[at] == keys
+            found[todo[hit]] = self.after[at[hit]]
+            more = ~hit & (states > 0)
+            todo, states, read = todo[more], self.shorter[states[more]], read[more]
+        return found
+
+
+class BatchEncoder:
+    """Encodes many pieces at once: the last tokens of all their prefixes of one length, then of the next."""
+
+    #: Longer pieces, in bytes, are encoded one by one.
+    LONG = 256
+
+    def __init__(self, encoder: Encoder):
+        self.encoder, self.endings = encoder, Endings(encoder.made)
+        self.sizes = np.zeros(max(encoder.tokens) + 1, np.int64)
+        self.sizes[list(encoder.tokens)] = [len(t) for t in encoder.tokens.values()]
+        #: Pairs of tokens met before, each at the place its hash gives; the lowest bit says whether they stay apart.
+        self.pairs = np.zeros(1 << 20, np.uint64)
+
+    def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = (left << 31 | right).astype(np.uint64)
+        places = pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)
+        known = self.pairs[places]
+        new = np.flatnonzero(known >> np.uint64(1) != pairs)
+        if len(new):
+            distinct, first, which = np.unique(pairs[new], return_index=True, return_inverse=True)
+            apart = np.fromiter(map(self.encoder.stay_apart, left[new[first]].tolist(), right[new[first]].tolist()), np.uint64, len(first))
+            entries = distinct << np.uint64(1) | apart
+            self.pairs[places[new[first]]] = entries
+            known[new] = entries[which]
+        return (known & np.uint64(1)).astype(bool)
+
+    def last_tokens(self, text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """For each byte of ``text``, the last token of its piece's prefix up to there; the pieces stand longest first."""
+        last, states = np.zeros(len(text), np.int64), np.zeros(len(sizes), np.int64)
+        for end in range(1, int(sizes[0]) + 1):
+            going = np.searchsorted(-sizes, -end, "right")
+            at = starts[:going] + end - 1
+            states = self.endings.step(states[:going], text[at])
+            tokens, begins = self.endings.longest[states], starts[:going]
+            while len(at):
+                before = at - self.sizes[tokens]
+                apart = before < begins
+                inner = np.flatnonzero(~apart)
+                apart[inner] = self.stay_apart(last[before[inner]], tokens[inner])
+                last[at[apart]] = tokens[apart]
+                at, begins, tokens = at[~apart], begins[~apart], self.endings.next_token[tokens[~apart]]
+        return last
+
+    def encode(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each piece that the split pattern gave, as little-endian 32-bit integers."""
+        ranks, found = self.encoder.ranks, {}
+        for i, piece in enumerate(pieces):
+            if piece in ranks or len(piece) > self.LONG:
+                found[i] = np.array(self.encoder.encode(piece), "<u4").tobytes()
+        rest = sorted((i for i in range(len(pieces)) if i not in found), key=lambda i: -len(pieces[i]))
+        if rest:
+            text = np.frombuffer(b"".join([pieces[i] for i in rest]), np.uint8).astype(np.int64)
+            sizes = np.array([len(pieces[i]) for i in rest])
+            starts = np.cumsum(sizes) - sizes
+            last = self.last_tokens(text, starts, sizes)
+            chosen, at, begins = np.zeros(len(text), bool), starts + sizes - 1, starts
+            while len(at):
+                chosen[at] = True
+                at = at - self.sizes[last[at]]
+                at, begins = at[at >= begins], begins[at >= begins]
+            ids = last[chosen].astype("<u4").tobytes()
+            ends = (4 * np.cumsum(chosen)[starts + sizes - 1]).tolist()
+            found.update(zip(rest, (ids[begin:end] for begin, end in zip([0, *ends], ends))))
+        return [found[i] for i in range(len(pieces))]
+
+
 class Editable:
     """A piece under edit, with its prefixes' last tokens kept up to date."""
 
@@ -194,15 +283,22 @@ def encode_and_decode(docs: DataFrame, ranks_path: str, id_column: str = "doc_id
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
 
-        encoder = kept("encoder", digest, lambda: Encoder(*shared.value))
+        encoder = kept("encoder", digest, lambda: BatchEncoder(Encoder(*shared.value)))
         pieces = regex.compile(SPLIT).findall
-        vocabulary = encoder.tokens.__getitem__
+        vocabulary = kept("decoder", digest, lambda: pa.array(map(encoder.encoder.tokens.get, range(len(encoder.sizes))), pa.large_binary()))
+
+        def split(part: str) -> list[str]:
+            """The pieces of a part; a plain word with at most a space before it is one."""
+            return [part] if part.isascii() and part.removeprefix(" ").isalpha() else pieces(part)
 
-        def encode(texts: list[str]) -> list[bytes]:
-            found = encoder.encode_all({t.encode() for t in texts})
-            return [np.array(found[t.encode()], "<u4").tobytes() for t in texts]
+        cache = kept("encoder's parts", digest, lambda: PartCache(split, lambda new: encoder.encode([p.encode() for p in new])))
 
-        cache = kept("encoder's parts", digest, lambda: PartCache(pieces, encode))
+        def decode(packed: list[bytes]) -> Iterator[memoryview]:
+            """The bytes that the ids of each text stand for."""
+            tokens = vocabulary.take(pa.array(np.frombuffer(b"".join(packed), "<u4")))
+            data, ends = memoryview(tokens.buffers()[2] or b""), np.cumsum([0] + [len(p) // 4 for p in packed])
+            bounds = np.frombuffer(tokens.buffers()[1], np.int64)[ends].tolist() if len(tokens) else [0] * len(ends)
+            return (data[begin:end] for begin, end in zip(bounds, bounds[1:]))
 
         def parts(text: str) -> list[str]:
             """Parts that the pattern would never match across: words with the space before them, and line breaks."""
@@ -217,7 +313,7 @@ def encode_and_decode(docs: DataFrame, ranks_path: str, id_column: str = "doc_id
                     pa.array(names[begin:stop], pa.int64()),
                     pa.array([len(i) for i in ids], pa.int64()),
                     pa.array([hashlib.sha256(p).hexdigest() for p in packed]),
-                    pa.array([hashlib.sha256(b"".join(map(vocabulary, i.tolist()))).hexdigest() for i in ids]),
+                    pa.array([hashlib.sha256(text).hexdigest() for text in decode(packed)]),
                 ] + [pa.array([i.astype(np.int32) for i in ids], pa.list_(pa.int32())) for _ in range(with_ids)]
                 yield pa.RecordBatch.from_arrays(columns, schema=pa.schema(fields))
 
